@@ -10,7 +10,7 @@ units.  It runs inside generated code, with no Python in the loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MOD = 1 << 32
@@ -21,19 +21,35 @@ def _signed32(c: Column) -> Column:
 
 
 def string_hash(text: Column) -> Column:
-    """Signed 32-bit JVM string hash; null for null text."""
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = F.length(hexed) / 4
-    idx = F.sequence(F.lit(0), (units - 1).cast("int"))
-    codes = F.transform(idx, lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10)
-                        .cast("bigint"))
-    folded = F.aggregate(codes, F.lit(0).cast("bigint"),
-                         lambda h, u: F.pmod(h * 31 + u, F.lit(_MOD)))
-    unsigned = F.when(units == 0, F.lit(0).cast("bigint")).otherwise(folded)
-    return F.when(text.isNotNull(), _signed32(unsigned))
+    """Signed 32-bit JVM string hash; null for null text.
+
+    The UTF-16BE bytes are written as hex once and cut into 4-digit code
+    units with one regular expression, so the fold touches each unit once.
+    """
+    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("(.{4})"), 1)
+    folded = F.aggregate(units, F.lit(0).cast("bigint"),
+                         lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"),
+                                             F.lit(_MOD)))
+    return F.when(text.isNotNull(), _signed32(folded))
 
 
 def scaled_hash(text: Column, factor: int = 23, offset: int = -10000) -> Column:
     """``string_hash(text) * factor + offset`` wrapped to a signed 32-bit INT."""
     raw = F.pmod(string_hash(text) * F.lit(factor) + F.lit(offset), F.lit(_MOD))
     return _signed32(raw).cast("int")
+
+
+def with_scaled_hash(df: DataFrame, col: str, out: str, factor: int = 23,
+                     offset: int = -10000, values: DataFrame | None = None) -> DataFrame:
+    """Add ``out = scaled_hash(col)``, computed once per distinct value.
+
+    Many rows share a value (every reading of a sensor has its id), so the
+    hash is evaluated over the distinct values and joined back; adaptive
+    execution broadcasts the small side when its measured size allows, and
+    splits a hot value's partition otherwise.  ``values`` may supply a cheaper
+    frame holding the same values (for example the table before
+    de-duplication).
+    """
+    values = (values if values is not None else df).select(col).distinct()
+    hashed = values.select(col, scaled_hash(F.col(col), factor, offset).alias(out))
+    return df.join(hashed, on=col, how="left")

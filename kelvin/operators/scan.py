@@ -131,8 +131,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
 
     ``order`` must identify a row within its key; its first column is numeric
     and decides the bucket.  ``distinct_on`` names columns whose equal values
-    mark copies of one row; copies are dropped after the shuffle, where they
-    meet, so de-duplication costs no extra exchange.  With no ``keys`` the
+    mark copies of one row, and copies must agree in every column; they are
+    dropped after the shuffle, where they meet, so de-duplication costs no
+    extra exchange.  With no ``keys`` the
     scan runs over the whole table, still split into balanced buckets.
 
     A frame that already carries a bucket column (``keep_bucket=True`` on an
@@ -147,7 +148,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
     if nb <= 1 and keys:
         parts = df
         if distinct_on:
-            parts = df.repartition(*keys).dropDuplicates(keys + list(distinct_on))
+            parts = df.repartition(*keys).distinct()
         w = Window.partitionBy(*keys).orderBy(*order)
         for fold in folds:
             frame = w.rowsBetween(Window.unboundedPreceding,
@@ -159,7 +160,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
     group = keys + [BUCKET]
     parts = bucketed
     if distinct_on:
-        parts = bucketed.repartition(*group).dropDuplicates(group + list(distinct_on))
+        parts = bucketed.repartition(*group).distinct()
 
     w = Window.partitionBy(*group).orderBy(*order)
     within = parts

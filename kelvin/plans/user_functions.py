@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from kelvin.functions import hashing, user
 from kelvin.operators import topk
 from kelvin.operators.words import split_keep_inner
-from kelvin.plans.common import READINGS_CTE, readings
+from kelvin.plans.common import READINGS_CTE, delivered, readings
 
 
 def hash_code_udf(spark: SparkSession, folder: str, factor: int = 23) -> DataFrame:
     """Each reading with ``hash_code(id)``: string hash times ``factor`` minus 10000."""
-    df = readings(spark, folder, ["seq", "id", "timestamp"])
-    return df.withColumn("hash_code", hashing.scaled_hash(F.col("id"), factor))
+    raw = delivered(spark, folder, ["seq", "id", "timestamp"])
+    out = hashing.with_scaled_hash(raw.distinct(), "id", "hash_code", factor,
+                                   values=raw)
+    return out.select("seq", "id", "timestamp", "hash_code")
 
 
 def hash_code_udf_sql(spark: SparkSession, folder: str, factor: int = 23) -> DataFrame:
     """The SQL form: the same function registered by name and called from SQL."""
     name = user.register_hash_code(spark, "hash_code", factor)
     readings(spark, folder, ["seq", "id", "timestamp"]).createOrReplaceTempView("readings")
-    return spark.sql(f"SELECT seq, id, timestamp, {name}(id) AS hash_code FROM readings")
+    return spark.sql(f"""SELECT r.seq, r.id, r.timestamp, h.hash_code FROM readings r
+        JOIN (SELECT id, {name}(id) AS hash_code FROM (SELECT DISTINCT id FROM readings)) h
+        ON r.id = h.id""")
 
 
 def split_id_lateral(spark: SparkSession, folder: str) -> DataFrame:

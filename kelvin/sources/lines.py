@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, trimmed from both ends of every field.
+_EDGE_CONTROLS = "".join(chr(c) for c in range(0x21))
 _INTEGER = r"^[+-]?[0-9]{1,19}$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -28,32 +28,42 @@ PARSED_FIELDS = ("id", "timestamp", "temperature")
 
 def control_trim(c: Column) -> Column:
     """Trim characters up to U+0020 from both ends."""
-    return F.regexp_replace(c, _EDGE_CONTROLS, "")
+    return F.btrim(c, F.lit(_EDGE_CONTROLS))
 
 
-def parse_reading(text: Column) -> Column:
-    """A struct ``(bad, id, timestamp, temperature)`` for one CSV text.
+def parse_text(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """Add ``bad, id, timestamp, temperature`` parsed from CSV text in ``text_col``.
 
-    ``bad`` is true for null text and for any text that breaks the rule; the
-    three values are null for bad text.
+    The parse runs as a chain of projections, each computing every value once
+    from the previous step's columns, so the optimizer does not copy the trims
+    and pattern tests into every place that uses them.  ``keep`` lists the
+    input columns carried through.
     """
-    fields = F.split(text, ",", -1)
-    raw_id = control_trim(F.get(fields, 0))
-    raw_ts = control_trim(F.get(fields, 1))
-    raw_temp = control_trim(F.get(fields, 2))
-    ts_value = F.when(raw_ts.rlike(_INTEGER), raw_ts.try_cast("bigint"))
-    is_nan = raw_temp == F.lit("NaN")
-    temp_value = (F.when(is_nan, F.lit(float("nan")))
-                  .when(raw_temp.rlike(_DECIMAL), raw_temp.try_cast("double")))
-    ok = (text.isNotNull() & (F.size(fields) >= 3) & (F.length(raw_id) > 0)
-          & ts_value.isNotNull() & temp_value.isNotNull())
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(
-        (~ok).alias("bad"),
-        F.when(ok, raw_id).alias("id"),
-        F.when(ok, ts_value).alias("timestamp"),
-        F.when(ok, temp_value).alias("temperature"),
-    )
+    keep = list(keep)
+    fields = F.split(F.col(text_col), ",", -1)
+    step1 = df.select(*keep, F.col(text_col).alias("_text"), fields.alias("_f"))
+    step2 = step1.select(
+        *keep, "_text", F.size("_f").alias("_n"),
+        control_trim(F.get(F.col("_f"), 0)).alias("_id"),
+        control_trim(F.get(F.col("_f"), 1)).alias("_ts"),
+        control_trim(F.get(F.col("_f"), 2)).alias("_t"))
+    step3 = step2.select(
+        *keep, "_text", "_n", "_id",
+        F.when(F.col("_ts").rlike(_INTEGER), F.col("_ts").try_cast("bigint")).alias("_tsv"),
+        F.when(F.col("_t") == F.lit("NaN"), F.lit(float("nan")))
+        .when(F.col("_t").rlike(_DECIMAL), F.col("_t").try_cast("double")).alias("_tv"))
+    ok = F.coalesce(F.col("_text").isNotNull() & (F.col("_n") >= 3)
+                    & (F.length("_id") > 0) & F.col("_tsv").isNotNull()
+                    & F.col("_tv").isNotNull(), F.lit(False))
+    step4 = step3.select(*keep, "_id", "_tsv", "_tv", ok.alias("_ok"))
+    # The parsed fields leave through a one-row ``inline``: filters on them
+    # (such as "not bad") stay above it instead of being pushed down and
+    # re-evaluating the whole parse inside the filter.
+    parsed = F.struct((~F.col("_ok")).alias("bad"),
+                      F.when(F.col("_ok"), F.col("_id")).alias("id"),
+                      F.when(F.col("_ok"), F.col("_tsv")).alias("timestamp"),
+                      F.when(F.col("_ok"), F.col("_tv")).alias("temperature"))
+    return step4.select(*keep, F.inline(F.array(parsed)))
 
 
 def parse_lines(df: DataFrame, text_col: str = "line", keep: list[str] | None = None,
@@ -63,16 +73,12 @@ def parse_lines(df: DataFrame, text_col: str = "line", keep: list[str] | None =
     ``keep`` lists input columns carried through (for example ``line_id``).
     In ``failfast`` mode the first bad line raises an error when the job runs.
     """
-    keep = list(keep or [])
-    parsed = df.select(*keep, parse_reading(F.col(text_col)).alias("_p"))
-    out = parsed.select(*keep, "_p.bad", "_p.id", "_p.timestamp", "_p.temperature")
-    if mode == "failfast":
-        out = out.withColumn(
-            "bad", F.when(F.col("bad"), F.raise_error(
-                F.concat(F.lit("malformed reading: "), F.col(text_col) if text_col in keep
-                         else F.lit("line")))).otherwise(F.col("bad")))
-    elif mode != "quarantine":
+    if mode not in ("quarantine", "failfast"):
         raise ValueError("mode is 'quarantine' or 'failfast'")
+    out = parse_text(df, text_col, list(keep or []))
+    if mode == "failfast":
+        out = out.withColumn("bad", F.when(F.col("bad"), F.raise_error(
+            F.lit("malformed reading line"))).otherwise(F.col("bad")))
     return out
 
 

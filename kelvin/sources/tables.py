@@ -94,8 +94,17 @@ def readings(spark: SparkSession, folder: str, columns: list[str] | None = None)
 
 
 def distinct_readings(df: DataFrame) -> DataFrame:
-    """One row per reading: deliveries with equal ``seq`` are identical copies."""
-    return df.dropDuplicates(["seq"])
+    """One row per reading: deliveries with equal ``seq`` are identical copies.
+
+    Since copies agree in every column, a plain ``distinct`` over the selected
+    columns (which must include ``seq``) keeps exactly one row per ``seq``.  It
+    plans as a hash aggregate with map-side combining, where
+    ``dropDuplicates(["seq"])`` would need ``first()`` over string columns and
+    fall back to sorting.
+    """
+    if "seq" not in df.columns:
+        raise ValueError("de-duplicating readings needs the seq column")
+    return df.distinct()
 
 
 def with_event_time(df: DataFrame, seconds: str = "timestamp", out: str = "ts") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.sources.lines import parse_reading
+from kelvin.sources.lines import parse_text
 
 RECORD_ID = ["partition", "offset"]
 
@@ -25,17 +25,14 @@ def utf8_text(value: Column) -> Column:
 def decode_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records with their payload decoded and parsed as a CSV reading.
 
-    Adds ``text`` and the parsed ``bad, id, timestamp, temperature``.
+    Adds ``text`` and the parsed ``bad, id, timestamp, temperature``; the
+    record's own ``timestamp`` (producer time) is kept as ``record_ts``.
     """
     keep = list(keep if keep is not None else ["partition", "offset", "timestamp"])
-    text = utf8_text(F.col("value"))
-    staged = df.select(*keep, text.alias("text"))
-    parsed = staged.select(*keep, "text", parse_reading(F.col("text")).alias("_p"))
-    cols = [c for c in keep if c != "timestamp"]
-    if "timestamp" in keep:
-        cols.append(F.col("timestamp").alias("record_ts"))
-    return parsed.select(*cols, "text", "_p.bad", "_p.id",
-                         F.col("_p.timestamp").alias("timestamp"), "_p.temperature")
+    renamed = [F.col(c).alias("record_ts") if c == "timestamp" else F.col(c) for c in keep]
+    names = ["record_ts" if c == "timestamp" else c for c in keep]
+    staged = df.select(*renamed, utf8_text(F.col("value")).alias("text"))
+    return parse_text(staged, "text", names + ["text"])
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, group_id: str,
