@@ -298,3 +298,13 @@ def session_avg_with_lateness(spark: SparkSession, folder: str, gap: int = 1, de
     out = windows.sessions(kept, gap)
     return out.withColumn("id_avg", F.concat(F.col("id"), F.lit(":"),
                                              F.col("avg_temperature").cast("string")))
+
+
+def tumbling_min_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The late output of ``tumbling_min_with_late_output``: readings too late for their window."""
+    return tumbling_min_with_late_output(spark, folder, late_output=True)
+
+
+TUMBLING_MIN_LATE_ROWS_SQL = f"""WITH {READINGS_CTE}, {_WATERMARK_CTE.format(delay=3)}
+SELECT seq, id, timestamp, temperature, watermark FROM marked
+WHERE watermark >= timestamp - timestamp % 15 + 75"""

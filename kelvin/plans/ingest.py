@@ -222,3 +222,24 @@ TOPIC_DEDUP_RETRIES_SQL = """SELECT min_rec.partition AS partition, min_rec."off
     key, value, timestamp FROM (
     SELECT key, value, timestamp, min({'partition': partition, 'offset': "offset"}) AS min_rec
     FROM sensor_messages GROUP BY key, value, timestamp)"""
+
+
+def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine output of landed lines: every bad line with where it came from."""
+    parsed = parsed_lines(spark, folder, ["line_id", "file", "line_no", "line"])
+    return line_parser.quarantined(parsed)
+
+
+LINE_QUARANTINE_SQL = f"""WITH {PARSED_LINES_CTE}
+SELECT line_id, file, line_no, line FROM parsed_typed WHERE bad"""
+
+
+def topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine output of topic records: every bad record and its payload."""
+    src = tables.read_table(spark, folder, "sensor_messages", ["partition", "offset", "value"])
+    recs = topic.decode_records(src, ["partition", "offset", "value"])
+    return recs.where(F.col("bad")).select("partition", "offset", "value")
+
+
+TOPIC_QUARANTINE_SQL = f"""WITH {DECODED_RECORDS_CTE}
+SELECT partition, "offset", value FROM records_typed WHERE bad"""
