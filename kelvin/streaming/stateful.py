@@ -16,7 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType)
+from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
+                               StructType)
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -51,7 +53,13 @@ class RunningCount(StatefulProcessor):
 
 
 class JumpAlert(StatefulProcessor):
-    """Alert when a key's value differs from its previous one by more than a threshold."""
+    """Alert when a key's value differs from its previous one by more than a threshold.
+
+    State per key is the last value and the last order number applied.  Rows
+    at or below that number are copies of readings already applied (first
+    deliveries arrive in order), so the processor drops re-deliveries itself
+    and the stream needs no separate de-duplication state.
+    """
 
     def __init__(self, threshold: float, key: str = "id", value: str = "temperature",
                  order: str = "seq"):
@@ -59,17 +67,24 @@ class JumpAlert(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState(
-            "last", StructType([StructField("value", DoubleType())]))
+            "last", StructType([StructField("value", DoubleType()),
+                                StructField("order", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        pdf = pdf.drop_duplicates(self.order)
+        seen_value, seen_order = (self.last.get() if self.last.exists()
+                                  else (np.nan, np.iinfo("int64").min))
+        pdf = pdf[pdf[self.order].to_numpy() > seen_order]
         if pdf.empty:
             return
         values = pdf[self.value].to_numpy(dtype="float64")
         prev = np.empty_like(values)
         prev[1:] = values[:-1]
-        prev[0] = self.last.get()[0] if self.last.exists() else np.nan
-        self.last.update((float(values[-1]),))
+        prev[0] = seen_value
+        self.last.update((float(values[-1]), int(pdf[self.order].iloc[-1])))
         hit = ~np.isnan(prev) & (np.abs(values - prev) > self.threshold)
         if hit.any():
             yield pd.DataFrame({self.order: pdf[self.order].to_numpy()[hit], self.key: key[0],
@@ -79,10 +94,58 @@ class JumpAlert(StatefulProcessor):
         pass
 
 
-def running_count_stream(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Streaming running count per key, one output row per input row."""
+class BucketedRunningCount(StatefulProcessor):
+    """Running count per word, with words grouped into hash buckets as state keys.
+
+    Each bucket's counts are one state value (parallel arrays of words and
+    counts), read and written once per micro-batch; the batch's occurrences
+    are numbered with a vectorised group count.  This keeps the number of
+    state keys, and the per-key cost of Python state, independent of the
+    vocabulary size.
+    """
+
+    def __init__(self, word: str, order: list[str], out: str = "count"):
+        self.word, self.order, self.out = word, order, out
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getValueState("counts", StructType([
+            StructField("words", ArrayType(StringType())),
+            StructField("counts", ArrayType(LongType()))]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.order)
+        if pdf.empty:
+            return
+        known: dict[str, int] = {}
+        if self.counts.exists():
+            words, counts = self.counts.get()
+            known = dict(zip(words, counts))
+        base = pdf[self.word].map(known).fillna(0).astype("int64").to_numpy()
+        counts = base + pdf.groupby(self.word, sort=False).cumcount().to_numpy() + 1
+        last = pd.Series(counts, index=pdf[self.word].to_numpy()).groupby(level=0).max()
+        known.update({w: int(c) for w, c in last.items()})
+        self.counts.update((list(known.keys()), list(known.values())))
+        yield pd.DataFrame({self.word: pdf[self.word].to_numpy(), self.out: counts,
+                            **{c: pdf[c].to_numpy() for c in self.order}})
+
+    def close(self) -> None:
+        pass
+
+
+def running_count_stream(df: DataFrame, key: str, order: list[str],
+                         buckets: int | None = None) -> DataFrame:
+    """Streaming running count per key, one output row per input row.
+
+    With ``buckets`` the keys are grouped into that many hash buckets of
+    state (for keys with a large vocabulary, such as words).
+    """
     fields = [StructField(key, StringType()), StructField("count", LongType())]
     fields += [f for f in df.schema.fields if f.name in order]
+    if buckets:
+        staged = df.withColumn("_state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        return staged.groupBy("_state_bucket").transformWithStateInPandas(
+            statefulProcessor=BucketedRunningCount(key, order),
+            outputStructType=StructType(fields), outputMode="Append", timeMode="None")
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=RunningCount(key, order), outputStructType=StructType(fields),
         outputMode="Append", timeMode="None")
