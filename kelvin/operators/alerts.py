@@ -69,28 +69,25 @@ def rising_alerts(df: DataFrame, interval_seconds: int = 5, key: str = "id",
     pieces = running(marks.withColumn("_open", opens.cast("int")), [key], [order],
                      [Fold("_gaps", "sum", "_open")], buckets=nb, **scan)
 
-    # A fall belongs to the piece it ends: the falls count before it.
+    # A fall belongs to the piece it ends (the falls counted before it) and to
+    # that piece's last chain of rises, whose running gap count it shares; so
+    # one aggregation per (key, piece, chain) gathers the rise times and the
+    # fall that may cancel the chain's last timer.
     piece_no = F.when(F.col("_fall"), F.col("_falls") - 1).otherwise(F.col("_falls"))
-    keyed = pieces.withColumn("_piece", piece_no)
-    rises = keyed.where(F.col("_rise")).groupBy(key, "_piece", "_gaps").agg(
-        F.sort_array(F.collect_list("_t")).alias("_times"))
-    ends = keyed.where(F.col("_fall")).groupBy(key, "_piece").agg(
-        F.min("_t").alias("_fall_t"))
+    groups = pieces.withColumn("_piece", piece_no).where(F.col("_rise") | F.col("_fall"))
+    chains = groups.groupBy(key, "_piece", "_gaps").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_rise"), F.col("_t")))).alias("_times"),
+        F.min(F.when(F.col("_fall"), F.col("_t"))).alias("_fall_t"))
 
     chain = F.aggregate(
         "_times", F.array().cast("array<bigint>"),
         lambda acc, t: F.when(
             (F.size(acc) == 0) | (t > F.element_at(acc, -1) + F.lit(interval)),
             F.concat(acc, F.array(t))).otherwise(acc))
-    armed = rises.select(key, "_piece", "_gaps", chain.alias("_armed"))
-    # Only the piece's last chain can meet the fall that ends the piece.
-    last_gap = armed.groupBy(key, "_piece").agg(F.max("_gaps").alias("_last_gap"))
-    timers = (armed.join(last_gap, [key, "_piece"])
-              .select(key, "_piece", (F.col("_gaps") == F.col("_last_gap")).alias("_is_last"),
-                      F.posexplode("_armed").alias("_i", "_at"), F.size("_armed").alias("_k")))
-    timers = timers.join(ends, [key, "_piece"], "left")
-    cancelled = (F.col("_is_last") & (F.col("_i") == F.col("_k") - 1)
-                 & F.col("_fall_t").isNotNull()
+    armed = chains.select(key, "_fall_t", chain.alias("_armed"))
+    timers = armed.select(key, "_fall_t", F.size("_armed").alias("_k"),
+                          F.posexplode("_armed").alias("_i", "_at"))
+    cancelled = ((F.col("_i") == F.col("_k") - 1) & F.col("_fall_t").isNotNull()
                  & (F.col("_fall_t") <= F.col("_at") + F.lit(interval)))
     fired = timers.where(~cancelled)
     return fired.select(key, F.timestamp_micros("_at").alias("armed_at"),

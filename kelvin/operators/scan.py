@@ -68,6 +68,21 @@ def _agg(fold: Fold, order: list[str]) -> Column:
     return F.max(F.struct(*[F.col(c) for c in order], value.alias("v")))
 
 
+def _over(fold: Fold, order: list[str], w) -> Column:
+    """The in-partition running value of ``fold`` for window ``w`` (ordered, no frame).
+
+    ``last`` needs no aggregate: up to and including a row it is the row
+    itself, and up to the row before it is ``lag``; both are cheaper than a
+    running ``max`` over a growing frame.
+    """
+    if fold.op == "last":
+        current = F.struct(*[F.col(c) for c in order], fold.column().alias("v"))
+        return current if fold.inclusive else F.lag(current).over(w)
+    frame = w.rowsBetween(Window.unboundedPreceding,
+                          Window.currentRow if fold.inclusive else -1)
+    return _agg(fold, order).over(frame)
+
+
 def _prefix(fold: Fold, total: Column) -> Column:
     if fold.op in ("sum", "count"):
         return F.sum(total)
@@ -151,9 +166,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
             parts = df.repartition(*keys).distinct()
         w = Window.partitionBy(*keys).orderBy(*order)
         for fold in folds:
-            frame = w.rowsBetween(Window.unboundedPreceding,
-                                  Window.currentRow if fold.inclusive else -1)
-            parts = parts.withColumn(fold.name, _finish(fold, _agg(fold, order).over(frame)))
+            parts = parts.withColumn(fold.name, _finish(fold, _over(fold, order, w)))
         return parts
 
     bucketed = df if reuse else add_bucket(df, order[0], max(nb, 1))
@@ -165,9 +178,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
     w = Window.partitionBy(*group).orderBy(*order)
     within = parts
     for i, fold in enumerate(folds):
-        frame = w.rowsBetween(Window.unboundedPreceding,
-                              Window.currentRow if fold.inclusive else -1)
-        within = within.withColumn(f"_within_{i}", _agg(fold, order).over(frame))
+        within = within.withColumn(f"_within_{i}", _over(fold, order, w))
 
     totals = parts.groupBy(*group).agg(
         *[_agg(fold, order).alias(f"_total_{i}") for i, fold in enumerate(folds)])
