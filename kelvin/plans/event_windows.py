@@ -308,3 +308,44 @@ def tumbling_min_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 TUMBLING_MIN_LATE_ROWS_SQL = f"""WITH {READINGS_CTE}, {_WATERMARK_CTE.format(delay=3)}
 SELECT seq, id, timestamp, temperature, watermark FROM marked
 WHERE watermark >= timestamp - timestamp % 15 + 75"""
+
+
+def _kept_view(spark: SparkSession, folder: str, delay: int, size: int | None,
+               view: str) -> None:
+    """Register readings not dropped as late (per-reading watermark) as ``view``."""
+    marked = _marked(spark, folder, delay, ["seq", "id", "timestamp", "temperature"])
+    if size is None:
+        kept = marked.where(F.col("watermark").isNull()
+                            | (F.col("timestamp") > F.col("watermark")))
+    else:
+        kept = lateness.classify_tumbling(marked, size, 0).where(
+            F.col("outcome") == lateness.ON_TIME)
+    kept.select("seq", "id", "temperature", F.timestamp_seconds("timestamp").alias("ts")) \
+        .createOrReplaceTempView(view)
+
+
+def table_tumbling_count_avg_sql(spark: SparkSession, folder: str, delay: int = 1) -> DataFrame:
+    """The SQL form of ``table_tumbling_count_avg``: ``GROUP BY window(ts, ...)``."""
+    _kept_view(spark, folder, delay, 10, "kept_readings")
+    return spark.sql("""
+        SELECT id, window.end AS window_end, count(*) AS cnt,
+               CAST(sum(CAST(CASE WHEN NOT isnan(temperature) THEN temperature END
+                        AS DECIMAL(38,6))) AS DOUBLE)
+               / count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS avg_temp
+        FROM kept_readings GROUP BY id, window(ts, '10 seconds')""")
+
+
+def table_over_rows_avg_sql(spark: SparkSession, folder: str, delay: int = 1) -> DataFrame:
+    """The SQL form of ``table_over_rows_avg``, with a named window.
+
+    A plain window per sensor: the table-expression form is the one that
+    spreads a hot sensor over many tasks.
+    """
+    _kept_view(spark, folder, delay, None, "kept_rows")
+    return spark.sql("""
+        SELECT seq, id, ts, count(*) OVER w AS cnt,
+               CAST(sum(CAST(CASE WHEN NOT isnan(temperature) THEN temperature END
+                        AS DECIMAL(38,6))) OVER w AS DOUBLE)
+               / count(CASE WHEN NOT isnan(temperature) THEN temperature END) OVER w AS avg_temp
+        FROM kept_rows
+        WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)""")

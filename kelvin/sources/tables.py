@@ -110,3 +110,12 @@ def distinct_readings(df: DataFrame) -> DataFrame:
 def with_event_time(df: DataFrame, seconds: str = "timestamp", out: str = "ts") -> DataFrame:
     """Add the epoch-seconds field as a UTC instant, usable as event time."""
     return df.withColumn(out, F.timestamp_seconds(F.col(seconds)))
+
+
+def literal_readings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A readings table from literal ``(id, timestamp, temperature)`` rows.
+
+    Rows are numbered in the given order as ``seq``, the arrival order.
+    """
+    numbered = [(i + 1, *row) for i, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, T.StructType(READINGS_SCHEMA.fields[:4]))

@@ -117,6 +117,11 @@ CASES = {
                                  event_windows.TABLE_TUMBLING_COUNT_AVG_SQL),
     "table_over_rows_avg": (event_windows.table_over_rows_avg,
                             event_windows.TABLE_OVER_ROWS_AVG_SQL),
+    "table_over_rows_avg_sql": (event_windows.table_over_rows_avg_sql,
+                                event_windows.TABLE_OVER_ROWS_AVG_SQL),
+    "table_tumbling_count_avg_sql": (event_windows.table_tumbling_count_avg_sql,
+                                     event_windows.TABLE_TUMBLING_COUNT_AVG_SQL),
+    "hash_code_udf_sql": (user_functions.hash_code_udf_sql, None),
     "streaming_window_final_results": (streams.streaming_window_final_results,
                                        event_windows.STREAMING_WINDOW_FINAL_RESULTS_SQL),
     "sensor_ingest_quality": (reports.sensor_ingest_quality, reports.SENSOR_INGEST_QUALITY_SQL),
@@ -137,7 +142,18 @@ def con(sf01):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf01, con, name):
     job, sql = CASES[name]
+    if sql is None:
+        pytest.skip("compared with its table-expression form below")
     got = job(spark, sf01)
     cols, expected = duck_rows(con, sql)
     assert got.columns == cols
     assert spark_rows(got) == expected
+
+
+def test_sql_forms_equal_expression_forms(spark, sf01):
+    assert spark_rows(user_functions.hash_code_udf_sql(spark, sf01)) == \
+        spark_rows(user_functions.hash_code_udf(spark, sf01))
+    a = user_functions.avg_temperature_udf_sql(spark, sf01)
+    b = user_functions.avg_temperature_udf(spark, sf01)
+    assert {r.id: round(r.avg_temp, 6) if r.avg_temp is not None else None for r in a.collect()} \
+        == {r.id: round(r.avg_temp, 6) if r.avg_temp is not None else None for r in b.collect()}
