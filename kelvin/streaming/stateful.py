@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType)
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -160,3 +160,127 @@ def jump_alert_stream(df: DataFrame, threshold: float = 10.0, key: str = "id",
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=JumpAlert(threshold, key, value, order), outputStructType=schema,
         outputMode="Append", timeMode="None")
+
+
+class TopK(StatefulProcessor):
+    """The ``k`` highest values per key, re-emitted as a retract/add changelog.
+
+    State is at most ``k`` values per key.  When a batch changes a key's top
+    list, the old rows are retracted (``is_add`` false) and the new ones added,
+    each with a per-key change number, so applying the changes in order
+    leaves the current top ``k``.
+    """
+
+    def __init__(self, k: int, key: str = "id", value: str = "temperature",
+                 order: str = "seq"):
+        self.k, self.key, self.value, self.order = k, key, value, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.top = handle.getValueState("top", StructType([
+            StructField("values", ArrayType(DoubleType())),
+            StructField("changes", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        old, changes = (self.top.get() if self.top.exists() else ([], 0))
+        old = list(old)
+        candidates = np.concatenate([np.asarray(old, dtype="float64"),
+                                     pdf[self.value].to_numpy(dtype="float64")])
+        new = sorted(candidates.tolist(), reverse=True)[:self.k]
+        if new == old:
+            return
+        out = [(False, rank + 1, v) for rank, v in enumerate(old)]
+        out += [(True, rank + 1, v) for rank, v in enumerate(new)]
+        numbers = np.arange(changes + 1, changes + 1 + len(out), dtype="int64")
+        self.top.update((new, int(numbers[-1])))
+        yield pd.DataFrame({self.key: key[0], "change_no": numbers,
+                            "is_add": [o[0] for o in out],
+                            "rank": np.array([o[1] for o in out], dtype="int32"),
+                            self.value: [o[2] for o in out]})
+
+    def close(self) -> None:
+        pass
+
+
+class CountChangelog(StatefulProcessor):
+    """Retract/add changelog of a running count per key, one change pair per row."""
+
+    def __init__(self, key: str = "id", order: str = "seq"):
+        self.key, self.order = key, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        start = self.count.get()[0] if self.count.exists() else 0
+        n = start + np.arange(1, len(pdf) + 1, dtype="int64")
+        self.count.update((int(n[-1]),))
+        adds = pd.DataFrame({"change_no": 2 * n - 1, "is_add": True, "cnt": n})
+        retracts = pd.DataFrame({"change_no": 2 * n - 2, "is_add": False, "cnt": n - 1})
+        out = pd.concat([retracts[n > 1], adds], ignore_index=True)
+        out.insert(0, self.key, key[0])
+        yield out
+
+    def close(self) -> None:
+        pass
+
+
+class EventTimers(StatefulProcessor):
+    """Registers an event-time timer ``delay`` seconds after each reading.
+
+    Timers with the same key and time coalesce, and each fires once, when the
+    watermark passes it, emitting ``(key, fire_at)``.
+    """
+
+    def __init__(self, delay: int, key: str = "id", seconds: str = "timestamp"):
+        self.delay, self.key, self.seconds = delay, key, seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            for t in np.unique(pdf[self.seconds].to_numpy(dtype="int64")):
+                self.handle.registerTimer(int(t + self.delay) * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fire_ms = expiredTimerInfo.getExpiryTimeInMs()
+        yield pd.DataFrame({self.key: [key[0]], "fire_at": [fire_ms // 1000]})
+
+    def close(self) -> None:
+        pass
+
+
+def top_k_stream(df: DataFrame, k: int = 2, key: str = "id", value: str = "temperature",
+                 order: str = "seq") -> DataFrame:
+    """Streaming top ``k`` per key as a changelog (``change_no, is_add, rank, value``)."""
+    schema = StructType([StructField(key, StringType()), StructField("change_no", LongType()),
+                         StructField("is_add", BooleanType()),
+                         StructField("rank", IntegerType()), StructField(value, DoubleType())])
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=TopK(k, key, value, order), outputStructType=schema,
+        outputMode="Append", timeMode="None")
+
+
+def count_changelog_stream(df: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+    """Streaming retract/add changelog of the count per key."""
+    schema = StructType([StructField(key, StringType()), StructField("change_no", LongType()),
+                         StructField("is_add", BooleanType()), StructField("cnt", LongType())])
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=CountChangelog(key, order), outputStructType=schema,
+        outputMode="Append", timeMode="None")
+
+
+def event_timer_stream(df: DataFrame, delay: int = 60, key: str = "id",
+                       seconds: str = "timestamp") -> DataFrame:
+    """Streaming keyed event-time timers; ``df`` needs a watermark on its event time."""
+    schema = StructType([StructField(key, StringType()), StructField("fire_at", LongType())])
+    return df.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=EventTimers(delay, key, seconds), outputStructType=schema,
+        outputMode="Append", timeMode="EventTime")
