@@ -36,7 +36,7 @@ def split_keep_inner(line: Column, sep: str = " ") -> Column:
 
 def split_non_empty(line: Column, sep: str = " ") -> Column:
     """Tokens of ``line`` with every empty token removed."""
-    return F.filter(F.split(line, _quoted(sep), -1), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(line, _quoted(sep), -1), "")
 
 
 def tokens(df: DataFrame, line: str = "line", keep: list[str] | None = None,
