@@ -46,7 +46,7 @@ def rising_alerts(df: DataFrame, interval_seconds: int = 5, key: str = "id",
     scan = dict(scan)
     distinct_on = scan.pop("distinct_on", None)
     nb = scan.pop("buckets", None) or bucket_count(
-        df, scan.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET))
+        df, scan.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET), rows=scan.pop("rows", None))
     micros = F.unix_micros(F.col(clock))
     interval = interval_seconds * 1_000_000
 

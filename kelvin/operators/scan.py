@@ -108,9 +108,15 @@ def _finish(fold: Fold, value: Column) -> Column:
 
 
 def bucket_count(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 min_buckets: int = 1) -> int:
-    """Buckets needed to keep each at about ``rows_per_bucket`` rows."""
-    rows = df.count()
+                 min_buckets: int = 1, rows: int | None = None) -> int:
+    """Buckets needed to keep each at about ``rows_per_bucket`` rows.
+
+    ``rows`` may give an upper bound known without a pass over ``df`` (such as
+    the source table's row count from file footers); otherwise ``df`` is
+    counted.
+    """
+    if rows is None:
+        rows = df.count()
     return max(int(min_buckets), math.ceil(rows / max(1, rows_per_bucket)), 1)
 
 
@@ -141,7 +147,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
             distinct_on: list[str] | None = None,
             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
             min_buckets: int = 1, buckets: int | None = None,
-            keep_bucket: bool = False) -> DataFrame:
+            keep_bucket: bool = False, rows: int | None = None) -> DataFrame:
     """Add one column per fold: the running aggregate per key in ``order``.
 
     ``order`` must identify a row within its key; its first column is numeric
@@ -159,7 +165,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
     order = list(order)
     reuse = BUCKET in df.columns
     nb = 2 if reuse else (buckets if buckets is not None
-                          else bucket_count(df, rows_per_bucket, min_buckets))
+                          else bucket_count(df, rows_per_bucket, min_buckets, rows))
     if nb <= 1 and keys:
         parts = df
         if distinct_on:

@@ -81,7 +81,7 @@ def sessions(df: DataFrame, gap: int = 1, key: str = "id", seconds: str = "times
     scan = dict(scan)
     distinct_on = scan.pop("distinct_on", None)
     nb = scan.pop("buckets", None) or bucket_count(
-        df, scan.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET))
+        df, scan.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET), rows=scan.pop("rows", None))
     marked = running(df, [key], [seconds, order],
                      [Fold("_prev", "last", seconds, inclusive=False)],
                      distinct_on=distinct_on, buckets=nb, keep_bucket=True, **scan)

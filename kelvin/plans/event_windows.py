@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kelvin.operators import lateness, topk, windows
 from kelvin.operators.windows import exact_avg, last_arrival, min_real
 from kelvin.plans.common import READINGS_CTE, delivered, readings
+from kelvin.sources import tables
 
 _AVG_SQL = ("CAST(sum(CAST(CASE WHEN NOT isnan(temperature) THEN temperature END "
             "AS DECIMAL(38,6))) AS DOUBLE) / count(CASE WHEN NOT isnan(temperature) "
@@ -58,6 +59,7 @@ FROM w GROUP BY id, ws"""
 def session_average(spark: SparkSession, folder: str, gap: int = 1, **scan) -> DataFrame:
     """Event-time sessions per sensor (gap ``gap`` s): size and average temperature."""
     df = delivered(spark, folder, ["seq", "id", "timestamp", "temperature"])
+    scan.setdefault("rows", tables.row_count(spark, folder, "sensor_readings"))
     return windows.sessions(df, gap, distinct_on=["seq"], **scan)
 
 
@@ -129,7 +131,8 @@ WHERE rank <= 2"""
 
 def _marked(spark: SparkSession, folder: str, delay: int, cols: list[str]) -> DataFrame:
     df = delivered(spark, folder, cols)
-    return lateness.with_watermark(df, delay, distinct_on=["seq"])
+    return lateness.with_watermark(df, delay, distinct_on=["seq"],
+                                   rows=tables.row_count(spark, folder, "sensor_readings"))
 
 
 def late_row_classification(spark: SparkSession, folder: str, delay: int = 3,
@@ -233,6 +236,7 @@ def table_over_rows_avg(spark: SparkSession, folder: str, delay: int = 1,
     marked = _marked(spark, folder, delay, ["seq", "id", "timestamp", "temperature"])
     kept = marked.where(F.col("watermark").isNull()
                         | (F.col("timestamp") > F.col("watermark")))
+    scan.setdefault("rows", tables.row_count(spark, folder, "sensor_readings"))
     numbered = running(kept, ["id"], ["timestamp", "seq"], [Fold("_n", "count", F.lit(1))],
                        **scan)
     fanned = numbered.select("id", "seq", "timestamp", "temperature", "_n",
@@ -295,7 +299,7 @@ def session_avg_with_lateness(spark: SparkSession, folder: str, gap: int = 1, de
         return marked.where(too_late).select("seq", "id", "timestamp", "temperature",
                                              "watermark")
     kept = marked.where(~too_late).drop("watermark")
-    out = windows.sessions(kept, gap)
+    out = windows.sessions(kept, gap, rows=tables.row_count(spark, folder, "sensor_readings"))
     return out.withColumn("id_avg", F.concat(F.col("id"), F.lit(":"),
                                              F.col("avg_temperature").cast("string")))
 

@@ -188,6 +188,7 @@ def topic_jump_alerts(spark: SparkSession, folder: str, **scan) -> DataFrame:
     staged = recs.withColumn("_t", F.unix_micros("record_ts"))
     from kelvin.operators.scan import Fold, running
 
+    scan.setdefault("rows", tables.row_count(spark, folder, "sensor_messages"))
     marked = running(staged, ["id"], ["_t", "partition", "offset"],
                      [Fold("_prev", "last", "temperature", inclusive=False)], **scan)
     jump = F.abs(F.col("temperature") - F.col("_prev")) > 10

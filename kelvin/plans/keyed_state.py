@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from kelvin.operators import alerts, running, timers
 from kelvin.plans.common import READINGS_CTE, delivered
+from kelvin.sources import tables
 
 DEDUP = {"distinct_on": ["seq"]}
 
 
+def _sized(spark: SparkSession, folder: str, scan: dict) -> dict:
+    """Scan options with the bucket count sized from the stored row count."""
+    out = dict(DEDUP, **scan)
+    out.setdefault("rows", tables.row_count(spark, folder, "sensor_readings"))
+    return out
+
+
 def _real(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
     return running.real_temperature(delivered(spark, folder, cols))
 
@@ -24,7 +32,7 @@ def _real(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
 def running_min_by(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """For each reading, the whole reading with the lowest temperature so far."""
     df = _real(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    return running.running_min_by(df, **DEDUP, **scan)
+    return running.running_min_by(df, **_sized(spark, folder, scan))
 
 
 RUNNING_MIN_BY_SQL = f"""WITH {READINGS_CTE}, r AS (
@@ -39,7 +47,7 @@ SELECT seq, id, best.s AS min_seq, best.ts AS timestamp, best.t AS temperature F
 def running_reduce(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Lowest temperature so far with the latest arrival's timestamp."""
     df = _real(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    return running.running_reduce(df, **DEDUP, **scan)
+    return running.running_reduce(df, **_sized(spark, folder, scan))
 
 
 RUNNING_REDUCE_SQL = f"""WITH {READINGS_CTE}, r AS (
@@ -53,7 +61,7 @@ FROM r"""
 def running_reduce_next_ts(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """As ``running_reduce``, with timestamp + 1 after a sensor's first reading."""
     df = _real(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    return running.running_reduce(df, next_ts=True, **DEDUP, **scan)
+    return running.running_reduce(df, next_ts=True, **_sized(spark, folder, scan))
 
 
 RUNNING_REDUCE_NEXT_TS_SQL = f"""WITH {READINGS_CTE}, r AS (
@@ -69,7 +77,7 @@ FROM r"""
 def value_state_per_sensor(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Readings seen so far per sensor and the previous reading's temperature."""
     df = delivered(spark, folder, ["seq", "id", "temperature"])
-    return running.value_state(df, **DEDUP, **scan)
+    return running.value_state(df, **_sized(spark, folder, scan))
 
 
 VALUE_STATE_PER_SENSOR_SQL = f"""WITH {READINGS_CTE}
@@ -81,7 +89,7 @@ FROM readings"""
 def running_average_per_sensor(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Running mean temperature per sensor (and the ``id:avg`` text)."""
     df = _real(spark, folder, ["seq", "id", "temperature"])
-    return running.running_average(df, **DEDUP, **scan).drop("id_avg")
+    return running.running_average(df, **_sized(spark, folder, scan)).drop("id_avg")
 
 
 RUNNING_AVERAGE_PER_SENSOR_SQL = f"""WITH {READINGS_CTE}, r AS (
@@ -96,7 +104,7 @@ FROM r WINDOW w AS (PARTITION BY id ORDER BY seq
 def count_changelog_retract(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Retract/add changelog of the running count per sensor."""
     df = delivered(spark, folder, ["seq", "id"])
-    return running.count_changelog(df, **DEDUP, **scan)
+    return running.count_changelog(df, **_sized(spark, folder, scan))
 
 
 COUNT_CHANGELOG_RETRACT_SQL = f"""WITH {READINGS_CTE}, n AS (
@@ -112,7 +120,7 @@ def recent_temperature_history(spark: SparkSession, folder: str, k: int = 3,
     """The sensor's last ``k`` temperatures with each reading (NaN kept, null skipped)."""
     df = delivered(spark, folder, ["seq", "id", "temperature"]).where(
         F.col("temperature").isNotNull())
-    return running.recent_history(df, k, **DEDUP, **scan)
+    return running.recent_history(df, k, **_sized(spark, folder, scan))
 
 
 RECENT_TEMPERATURE_HISTORY_SQL = f"""WITH {READINGS_CTE}
@@ -124,7 +132,7 @@ FROM readings WHERE temperature IS NOT NULL"""
 def count_window_min(spark: SparkSession, folder: str, size: int = 10, **scan) -> DataFrame:
     """Every ``size`` readings of a sensor: lowest temperature and last timestamp."""
     df = delivered(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    return running.count_windows(df, size, **DEDUP, **scan)
+    return running.count_windows(df, size, **_sized(spark, folder, scan))
 
 
 COUNT_WINDOW_MIN_SQL = f"""WITH {READINGS_CTE}, n AS (
@@ -168,7 +176,7 @@ KEYED_EVENT_TIMERS_SQL = """SELECT DISTINCT id, timestamp + 60 AS fire_at FROM s
 def jump_alerts(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Jumps of more than 10 degrees between a sensor's consecutive readings."""
     df = _real(spark, folder, ["seq", "id", "temperature"])
-    return alerts.jump_alerts(df, 10.0, **DEDUP, **scan)
+    return alerts.jump_alerts(df, 10.0, **_sized(spark, folder, scan))
 
 
 JUMP_ALERTS_SQL = f"""WITH {READINGS_CTE}, r AS (
@@ -182,7 +190,7 @@ WHERE prev_temperature IS NOT NULL AND abs(temperature - prev_temperature) > 10"
 def rising_temperature_alert(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Timers armed by a rise that no fall cancelled within 5 s of arrival time."""
     df = _real(spark, folder, ["seq", "id", "temperature", "arrival_ts"])
-    return alerts.rising_alerts(df, 5, **DEDUP, **scan)
+    return alerts.rising_alerts(df, 5, **_sized(spark, folder, scan))
 
 
 RISING_TEMPERATURE_ALERT_SQL = f"""WITH RECURSIVE {READINGS_CTE}, r AS (

@@ -14,6 +14,7 @@ from kelvin.sources import tables
 def sensor_ingest_quality(spark: SparkSession, folder: str, **scan) -> DataFrame:
     """Per sensor: readings, re-deliveries, missing values, disorder and time range."""
     df = delivered(spark, folder, ["seq", "id", "timestamp", "temperature"])
+    scan.setdefault("rows", tables.row_count(spark, folder, "sensor_readings"))
     return quality.ingest_quality(df, **scan)
 
 

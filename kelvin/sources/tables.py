@@ -88,6 +88,11 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path)
 
 
+def row_count(spark: SparkSession, folder: str, name: str) -> int:
+    """Rows stored in a table; a column-less count is answered from Parquet footers."""
+    return spark.read.parquet(table_path(folder, name)).count()
+
+
 def readings(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Delivered readings, re-deliveries included."""
     return read_table(spark, folder, "sensor_readings", columns)
