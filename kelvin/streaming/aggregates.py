@@ -47,3 +47,16 @@ def session_stream(df: DataFrame, gap: str, aggs: list[Column], key: str = "id",
     return out.select(key, F.col("s.start").alias("session_start"),
                       F.col("s.end").alias("session_end"),
                       *[c for c in out.columns if c not in (key, "s")])
+
+
+def corrected_window_stream(df: DataFrame, size: str, aggs: list[Column], delay_seconds: int,
+                            lateness_seconds: int, key: str = "id",
+                            seconds: str = "timestamp") -> DataFrame:
+    """Windows that keep accepting late rows for ``lateness_seconds`` after they fire.
+
+    Run it in ``update`` mode: each window is emitted when it changes, so a
+    late row within the allowed lateness re-emits its window with the
+    corrected result; rows later than that are dropped with the window state.
+    """
+    timed = event_time(df, seconds, "ts", f"{delay_seconds + lateness_seconds} seconds")
+    return window_stream(timed, size, aggs, key)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
-                               StringType, StructField, StructType)
+                               StringType, StructField, StructType, TimestampType)
 
 
 def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
@@ -284,3 +284,95 @@ def event_timer_stream(df: DataFrame, delay: int = 60, key: str = "id",
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=EventTimers(delay, key, seconds), outputStructType=schema,
         outputMode="Append", timeMode="EventTime")
+
+
+class RisingAlert(StatefulProcessor):
+    """Rising-temperature timers per key on the arrival clock.
+
+    State per key: the last temperature, the last order number applied (to
+    drop re-delivered copies) and the pending timer's arming time.  A rise
+    with no pending timer arms one due ``interval`` later; a fall cancels it.
+    Readings are applied in order, and a timer already due before a reading
+    fires first, so a reading exactly at the deadline still counts.  Timers are
+    registered with Spark (in milliseconds, rounded up from the microsecond
+    clock), so they fire when the watermark of the clock passes them, even if
+    the sensor sends nothing more.
+    """
+
+    def __init__(self, interval_us: int, key: str = "id", value: str = "temperature",
+                 clock_us: str = "clock_us", order: str = "seq"):
+        self.interval, self.key, self.value = interval_us, key, value
+        self.clock, self.order = clock_us, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("state", StructType([
+            StructField("last", DoubleType()), StructField("order", LongType()),
+            StructField("armed", LongType())]))
+
+    def _due_ms(self, armed_us: int) -> int:
+        return -(-(armed_us + self.interval) // 1000)
+
+    def _emit(self, key, armed: list[int]) -> pd.DataFrame:
+        at = np.array(armed, dtype="int64")
+        return pd.DataFrame({self.key: key[0],
+                             "armed_at": pd.to_datetime(at, unit="us", utc=True),
+                             "fired_at": pd.to_datetime(at + self.interval, unit="us",
+                                                        utc=True)})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        pdf = pdf.drop_duplicates(self.order)
+        last, seen, armed = (self.state.get() if self.state.exists()
+                             else (None, np.iinfo("int64").min, None))
+        fired = []
+        registered = armed
+        for order, temp, t in zip(pdf[self.order].to_numpy(), pdf[self.value].to_numpy(),
+                                  pdf[self.clock].to_numpy()):
+            if order <= seen:
+                continue
+            seen = int(order)
+            if armed is not None and armed + self.interval < t:
+                fired.append(armed)
+                armed = None
+            if last is not None:
+                if temp < last:
+                    armed = None
+                elif temp > last and armed is None:
+                    armed = int(t)
+            last = float(temp)
+        if registered is not None and registered != armed:
+            self.handle.deleteTimer(self._due_ms(registered))
+        if armed is not None and armed != registered:
+            self.handle.registerTimer(self._due_ms(armed))
+        self.state.update((last, seen, armed))
+        if fired:
+            yield self._emit(key, fired)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, seen, armed = self.state.get()
+        if armed is not None and self._due_ms(armed) == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((last, seen, None))
+            yield self._emit(key, [armed])
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alert_stream(df: DataFrame, interval_seconds: int = 5, key: str = "id",
+                        value: str = "temperature", clock: str = "arrival_ts",
+                        order: str = "seq") -> DataFrame:
+    """Streaming rising-temperature alerts; ``df`` needs a watermark on ``clock``.
+
+    Emits ``key, armed_at, fired_at`` for every timer that fires.
+    """
+    schema = StructType([StructField(key, StringType()),
+                         StructField("armed_at", TimestampType()),
+                         StructField("fired_at", TimestampType())])
+    staged = df.withColumn("clock_us", F.unix_micros(F.col(clock)))
+    return staged.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=RisingAlert(interval_seconds * 1_000_000, key, value, "clock_us",
+                                      order),
+        outputStructType=schema, outputMode="Append", timeMode="EventTime")

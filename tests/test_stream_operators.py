@@ -89,3 +89,23 @@ def test_windows_and_counts_stream(spark, sf001, scratch):
     _run(aggregates.window_stream(timed, "10 seconds", [F.count(F.lit(1)).alias("cnt")]), wins)
     out = spark.read.parquet(wins)
     assert out.count() == out.select("id", "window_start").distinct().count()
+
+
+def test_rising_alert_stream_matches_table_form(spark, sf001, scratch):
+    from kelvin.operators.alerts import rising_alerts
+
+    src = _stream(spark, sf001, scratch, dedup=False).where(
+        F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    clocked = src.withWatermark("arrival_ts", "0 seconds")
+    out = os.path.join(scratch, "rising")
+    _run(stateful.rising_alert_stream(clocked.select("seq", "id", "temperature", "arrival_ts")),
+         out)
+    streamed = {(r.id, r.armed_at) for r in spark.read.parquet(out).collect()}
+    table = running.real_temperature(tables.readings(
+        spark, sf001, ["seq", "id", "temperature", "arrival_ts"]))
+    expected = {(r.id, r.armed_at, r.fired_at) for r in
+                rising_alerts(table, 5, distinct_on=["seq"]).collect()}
+    last_arrival = table.agg(F.max("arrival_ts")).first()[0]
+    # Timers due after the last arrival fire only when the clock moves on.
+    due = {(i, a) for i, a, f in expected if f <= last_arrival}
+    assert due <= streamed <= {(i, a) for i, a, f in expected}
