@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
@@ -376,3 +376,124 @@ def rising_alert_stream(df: DataFrame, interval_seconds: int = 5, key: str = "id
         statefulProcessor=RisingAlert(interval_seconds * 1_000_000, key, value, "clock_us",
                                       order),
         outputStructType=schema, outputMode="Append", timeMode="EventTime")
+
+
+_REAL, _NAN, _NULL = 0, 1, 2
+
+
+def _kind(temp: Column) -> Column:
+    """0 for a real temperature, 1 for NaN, 2 for null.
+
+    Arrow hands both null and NaN to pandas as NaN and turns NaN back into
+    null, so processors carry this code beside each temperature.
+    """
+    return (F.when(temp.isNull(), F.lit(_NULL)).when(F.isnan(temp), F.lit(_NAN))
+            .otherwise(F.lit(_REAL)))
+
+
+def _unkind(value: Column, kind: Column) -> Column:
+    return F.when(kind == _NAN, F.lit(float("nan"))).otherwise(value)
+
+
+class ReadingState(StatefulProcessor):
+    """Per-sensor keyed state over readings in arrival order, in every state shape.
+
+    * value state: readings seen, the previous temperature, the running
+      minimum (with the reading that holds it) and the running sum and count
+      of real temperatures (a reducing and an aggregating fold);
+    * list state: the last ``k`` non-null temperatures;
+    * map state: event hour -> latest temperature in that hour.
+
+    Each reading emits one row with the state after applying it.  Copies of a
+    reading already applied (order number not above the last one) are skipped.
+    Temperatures travel with a kind code (real, NaN, null).
+    """
+
+    def __init__(self, k: int = 3, key: str = "id", order: str = "seq"):
+        self.k, self.key, self.order = k, key, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.value = handle.getValueState("value", StructType([
+            StructField("n", LongType()), StructField("last", DoubleType()),
+            StructField("last_kind", IntegerType()), StructField("seen", LongType()),
+            StructField("min_t", DoubleType()), StructField("min_seq", LongType()),
+            StructField("min_ts", LongType()), StructField("sum", DoubleType()),
+            StructField("cnt", LongType())]))
+        self.recent = handle.getListState("recent", StructType([
+            StructField("t", DoubleType()), StructField("kind", IntegerType())]))
+        self.hours = handle.getMapState("hours", StructType([StructField("hour", LongType())]),
+                                        StructType([StructField("t", DoubleType()),
+                                                    StructField("kind", IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty:
+            return
+        n, last, last_kind, seen, min_t, min_seq, min_ts, total, cnt = (
+            self.value.get() if self.value.exists()
+            else (0, None, _NULL, np.iinfo("int64").min, None, None, None, 0.0, 0))
+        recent = [(r[0], r[1]) for r in self.recent.get()]
+        out = []
+        for seq, ts, temp, kind in zip(pdf[self.order].to_numpy(), pdf["timestamp"].to_numpy(),
+                                       pdf["temperature"].to_numpy(),
+                                       pdf["temp_kind"].to_numpy()):
+            if seq <= seen:
+                continue
+            seen, kind = int(seq), int(kind)
+            prev, prev_kind = last, last_kind
+            n += 1
+            value = float(temp) if kind == _REAL else None
+            if kind != _NULL:
+                recent = (recent + [(value, kind)])[-self.k:]
+                self.hours.updateValue((int(ts) - int(ts) % 3600,), (value, kind))
+            if kind == _REAL:
+                if min_t is None or value < min_t:
+                    min_t, min_seq, min_ts = value, int(seq), int(ts)
+                total += value
+                cnt += 1
+            last, last_kind = value, kind
+            out.append((seen, n, prev, prev_kind, [r[0] for r in recent],
+                        [r[1] for r in recent], min_seq, min_ts, min_t,
+                        total / cnt if cnt else None))
+        if not out:
+            return
+        self.value.update((n, last, last_kind, seen, min_t, min_seq, min_ts, total, cnt))
+        self.recent.clear()
+        if recent:
+            self.recent.put(recent)
+        cols = list(zip(*out))
+        yield pd.DataFrame({self.order: cols[0], self.key: key[0], "n": cols[1],
+                            "last_value": cols[2], "last_kind": cols[3],
+                            "history_values": cols[4], "history_kinds": cols[5],
+                            "min_seq": cols[6], "min_timestamp": cols[7],
+                            "min_temperature": cols[8], "avg_temperature": cols[9]})
+
+    def close(self) -> None:
+        pass
+
+
+def reading_state_stream(df: DataFrame, k: int = 3, key: str = "id",
+                         order: str = "seq") -> DataFrame:
+    """Streaming per-sensor state: one row per reading (see ``ReadingState``).
+
+    Columns: ``order, key, n, last_temperature, history, min_seq,
+    min_timestamp, min_temperature, avg_temperature``.
+    """
+    schema = StructType([
+        StructField(order, LongType()), StructField(key, StringType()),
+        StructField("n", LongType()), StructField("last_value", DoubleType()),
+        StructField("last_kind", IntegerType()),
+        StructField("history_values", ArrayType(DoubleType())),
+        StructField("history_kinds", ArrayType(IntegerType())),
+        StructField("min_seq", LongType()),
+        StructField("min_timestamp", LongType()), StructField("min_temperature", DoubleType()),
+        StructField("avg_temperature", DoubleType())])
+    staged = df.withColumn("temp_kind", _kind(F.col("temperature")))
+    out = staged.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=ReadingState(k, key, order), outputStructType=schema,
+        outputMode="Append", timeMode="None")
+    history = F.zip_with("history_values", "history_kinds", lambda v, c: _unkind(v, c))
+    return out.select(order, key, "n",
+                      _unkind(F.col("last_value"), F.col("last_kind")).alias("last_temperature"),
+                      history.alias("history"), "min_seq", "min_timestamp", "min_temperature",
+                      "avg_temperature")

@@ -109,3 +109,32 @@ def test_rising_alert_stream_matches_table_form(spark, sf001, scratch):
     # Timers due after the last arrival fire only when the clock moves on.
     due = {(i, a) for i, a, f in expected if f <= last_arrival}
     assert due <= streamed <= {(i, a) for i, a, f in expected}
+
+
+def test_reading_state_stream_matches_table_forms(spark, sf001, scratch):
+    src = _stream(spark, sf001, scratch, dedup=False)
+    out = os.path.join(scratch, "state")
+    _run(stateful.reading_state_stream(src.select("seq", "id", "timestamp", "temperature")), out)
+    got = {r.seq: r for r in spark.read.parquet(out).collect()}
+    readings = tables.readings(spark, sf001, ["seq", "id", "timestamp", "temperature"])
+    value = {r.seq: r for r in running.value_state(readings, distinct_on=["seq"]).collect()}
+    assert set(got) == set(value)
+    for seq, r in value.items():
+        g = got[seq]
+        assert g.n == r.n
+        assert (g.last_temperature == r.last_temperature
+                or (g.last_temperature is None and r.last_temperature is None)
+                or (g.last_temperature != g.last_temperature
+                    and r.last_temperature != r.last_temperature))
+    real = running.real_temperature(readings)
+    mins = {r.seq: r for r in running.running_min_by(real, distinct_on=["seq"]).collect()}
+    avgs = {r.seq: r.avg_temperature for r in
+            running.running_average(real, distinct_on=["seq"]).collect()}
+    for seq, r in mins.items():
+        assert (got[seq].min_seq, got[seq].min_temperature) == (r.min_seq, r.temperature)
+        assert abs(got[seq].avg_temperature - avgs[seq]) < 1e-9
+    hist = {r.seq: r.history for r in running.recent_history(
+        readings.where(F.col("temperature").isNotNull()), 3, distinct_on=["seq"]).collect()}
+    for seq, h in hist.items():
+        assert [round(x, 9) if x == x else "nan" for x in got[seq].history] == \
+            [round(x, 9) if x == x else "nan" for x in h]
