@@ -135,7 +135,10 @@ def add_bucket(df: DataFrame, order_col: str, buckets: int,
     probe = df.select(F.col(order_col).cast("double").alias("_o"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = probe.approxQuantile("_o", probs, 1.0 / (4 * buckets))
-    splits = [-math.inf] + sorted({c for c in cuts if not math.isnan(c)}) + [math.inf]
+    inner = sorted({c for c in cuts if not math.isnan(c)})
+    if not inner:  # no rows, or one order value only
+        return df.withColumn(out, F.lit(0))
+    splits = [-math.inf] + inner + [math.inf]
     tmp = "_order_as_double"
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out,

@@ -124,8 +124,9 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
                           out_dir: str | None = None) -> DataFrame:
     """Hand every reading to a per-partition callback that writes it out; read the result back.
 
-    The callback writes one JSON-lines file per partition; the job returns what
-    the callbacks received, read back from those files.
+    The callback opens one JSON-lines file per partition through
+    ``pyarrow.fs``, so the folder may be local or on a distributed file system,
+    and the job returns what the callbacks received, read back from there.
     """
     from kelvin.session import run_dir
     from kelvin.streaming.callbacks import foreach_partition
@@ -134,13 +135,16 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
     df = readings(spark, folder, ["seq", "id", "timestamp", "temperature"])
 
     def open_file():
-        path = os.path.join(target.removeprefix("file:"), f"part-{uuid.uuid4().hex}.jsonl")
-        return open(path, "w", encoding="utf-8")
+        from pyarrow import fs
+        uri = target if "://" in target else "file://" + os.path.abspath(
+            target.removeprefix("file:"))
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        return filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.jsonl")
 
-    def handle(handle_file, row):
+    def handle(stream, row):
         import json
-        handle_file.write(json.dumps(row.asDict()) + "\n")
+        stream.write((json.dumps(row.asDict()) + "\n").encode("utf-8"))
 
-    foreach_partition(df, open_file, handle, lambda f: f.close())
+    foreach_partition(df, open_file, handle, lambda s: s.close())
     return spark.read.schema("seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE") \
         .json(target)

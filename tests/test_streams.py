@@ -92,3 +92,12 @@ def test_hourly_files_hold_the_lines(spark, sf001, scratch):
 def test_final_windows_table_form(spark, sf001):
     out = event_windows.streaming_window_final_results(spark, sf001)
     assert out.count() == out.select("id", "window_start").distinct().count()
+
+
+def test_final_windows_stream_equals_table_form(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    _split(sf001, "sensor_readings", data, 4)
+    out = streams.streaming_window_final_results(spark, data, run=os.path.join(scratch, "fw"),
+                                                 max_files_per_trigger=1)
+    assert spark_rows(out) == spark_rows(event_windows.streaming_window_final_results(spark,
+                                                                                      sf001))
