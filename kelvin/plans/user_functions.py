@@ -120,6 +120,27 @@ def rich_map_setup_teardown(spark: SparkSession, folder: str) -> DataFrame:
         df, _Converter, _to_fahrenheit, "seq BIGINT, id STRING, fahrenheit DOUBLE")
 
 
+class _LineWriter:
+    """Buffers text lines and writes them to an output stream in large chunks."""
+
+    def __init__(self, stream, chunk: int = 10_000):
+        self.stream, self.chunk, self.lines = stream, chunk, []
+
+    def add(self, line: str) -> None:
+        self.lines.append(line)
+        if len(self.lines) >= self.chunk:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.lines:
+            self.stream.write(("\n".join(self.lines) + "\n").encode("utf-8"))
+            self.lines = []
+
+    def close(self) -> None:
+        self.flush()
+        self.stream.close()
+
+
 def foreach_callback_sink(spark: SparkSession, folder: str,
                           out_dir: str | None = None) -> DataFrame:
     """Hand every reading to a per-partition callback that writes it out; read the result back.
@@ -139,12 +160,12 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
         uri = target if "://" in target else "file://" + os.path.abspath(
             target.removeprefix("file:"))
         filesystem, base = fs.FileSystem.from_uri(uri)
-        return filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.jsonl")
+        return _LineWriter(filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.jsonl"))
 
-    def handle(stream, row):
+    def handle(writer, row):
         import json
-        stream.write((json.dumps(row.asDict()) + "\n").encode("utf-8"))
+        writer.add(json.dumps(row.asDict()))
 
-    foreach_partition(df, open_file, handle, lambda s: s.close())
+    foreach_partition(df, open_file, handle, lambda w: w.close())
     return spark.read.schema("seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE") \
         .json(target)

@@ -36,32 +36,46 @@ _FAR_FUTURE = 253402300799  # 9999-12-31 23:59:59 UTC
 
 
 class PerReadingLateFilter:
-    """``foreachBatch`` function keeping the readings that are not late."""
+    """``foreachBatch`` function keeping the readings that are not late.
+
+    Beside the kept readings it records, per batch, the greatest event time
+    and the greatest ``seq``.  First deliveries arrive in ``seq`` order, so a
+    reading whose ``seq`` is not above the greatest of earlier batches is a
+    re-delivered copy and is dropped without any de-duplication state.
+    """
 
     def __init__(self, base: str, size: int, delay: int):
         self.base, self.size, self.delay = base, size, delay
 
-    def _earlier_max(self, spark: SparkSession, batch_id: int):
+    def _earlier(self, spark: SparkSession, batch_id: int) -> tuple:
         try:
-            maxes = spark.read.schema("batch BIGINT, max_ts BIGINT").parquet(
+            maxes = spark.read.schema("batch BIGINT, max_ts BIGINT, max_seq BIGINT").parquet(
                 f"{self.base}/maxes")
         except AnalysisException:
-            return None
-        return maxes.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+            return None, None
+        row = maxes.where(F.col("batch") < batch_id).agg(
+            F.max("max_ts"), F.max("max_seq")).first()
+        return row[0], row[1]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        earlier_ts, earlier_seq = self._earlier(spark, batch_id)
         rows = batch.select("seq", "id", "timestamp", "temperature")
-        earlier = self._earlier_max(spark, batch_id)
-        marked = lateness.with_watermark(rows, 0, distinct_on=["seq"], out="_before")
-        seen = F.greatest(F.col("_before"), F.lit(earlier).cast("bigint"))
-        end = lateness.tumbling_start(F.col("timestamp"), self.size) + self.size
-        late = F.coalesce(seen - self.delay >= end, F.lit(False))
-        kept = marked.where(~late).drop("_before")
-        kept.write.mode("overwrite").parquet(f"{self.base}/kept/batch={batch_id:012d}")
-        top = rows.agg(F.max("timestamp").alias("max_ts")).withColumn(
-            "batch", F.lit(batch_id).cast("bigint"))
-        top.write.mode("overwrite").parquet(f"{self.base}/maxes/batch={batch_id:012d}")
+        if earlier_seq is not None:
+            rows = rows.where(F.col("seq") > F.lit(earlier_seq))
+        rows = rows.distinct().persist()
+        try:
+            marked = lateness.with_watermark(rows, 0, out="_before")
+            seen = F.greatest(F.col("_before"), F.lit(earlier_ts).cast("bigint"))
+            end = lateness.tumbling_start(F.col("timestamp"), self.size) + self.size
+            late = F.coalesce(seen - self.delay >= end, F.lit(False))
+            kept = marked.where(~late).drop("_before")
+            kept.write.mode("overwrite").parquet(f"{self.base}/kept/batch={batch_id:012d}")
+            top = rows.agg(F.max("timestamp").alias("max_ts"), F.max("seq").alias("max_seq"))
+            top.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+                .parquet(f"{self.base}/maxes/batch={batch_id:012d}")
+        finally:
+            rows.unpersist()
 
 
 def final_windows(spark: SparkSession, source: DataFrame, base: str, size: int = 10,
