@@ -39,3 +39,21 @@ def write_parquet(df: DataFrame, path: str, checkpoint: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start(path)
+
+
+def with_end_marker(spark, source: DataFrame, folder: str, marker: dict) -> DataFrame:
+    """``source`` followed by one marker row, for bounded runs of event-time jobs.
+
+    The marker (for example a far-future event time with a null key) moves
+    the watermark past every open window and pending timer once the input is
+    consumed, so they are emitted; jobs drop the marker's own output.  The
+    marker is written once to ``folder`` and read as a second stream.
+    """
+    import os
+
+    row = [tuple(marker.get(f.name) for f in source.schema.fields)]
+    marker_dir = f"{folder}/end-of-input"
+    if not os.path.exists(marker_dir.removeprefix("file:")) or "://" in folder:
+        spark.createDataFrame(row, source.schema).write.mode("ignore").parquet(marker_dir)
+    tail = spark.readStream.schema(source.schema).parquet(marker_dir)
+    return source.unionByName(tail)

@@ -93,6 +93,8 @@ CASES = {
     "jump_alert_checkpointed": (streams.jump_alert_checkpointed, keyed_state.JUMP_ALERTS_SQL),
     "rising_temperature_alert": (keyed_state.rising_temperature_alert,
                                  keyed_state.RISING_TEMPERATURE_ALERT_SQL),
+    "rising_temperature_alert_stream": (streams.rising_temperature_alert,
+                                        keyed_state.RISING_TEMPERATURE_ALERT_SQL),
     "dedup_redeliveries": (streams.dedup_redeliveries, reports.DEDUP_REDELIVERIES_SQL),
     "dedup_redeliveries_table": (reports.dedup_redeliveries, reports.DEDUP_REDELIVERIES_SQL),
     "sliding_min_10s_every_5s": (event_windows.sliding_min_10s_every_5s,
