@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# Re-delivered copies of a reading repeat its arrival time; copies within this
-# bound are matched in state, older ones are behind the watermark and dropped.
-DEDUP_BOUND = "1 hour"
+# Re-delivered copies of a reading repeat its arrival time, and first
+# deliveries arrive in order: a copy is either still in state (within this
+# bound of the latest arrival) or behind the arrival watermark and dropped as
+# late.  The bound only has to cover disorder between input files, and it
+# sizes the state: about this much arrival time of keys.
+DEDUP_BOUND = "5 minutes"
 
 
 def finish(*queries: StreamingQuery) -> None:
