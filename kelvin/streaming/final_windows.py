@@ -18,7 +18,8 @@ form.  Two streaming queries do it:
 
 For a bounded run, ``flush`` adds one far-future marker row after the input
 is consumed; it moves the watermark past every open window, which is then
-emitted, and its own window never closes.
+emitted, and its own window never closes.  Readings dropped as late are
+written beside the kept ones, as the job's late output.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ class PerReadingLateFilter:
     re-delivered copy and is dropped without any de-duplication state.
     """
 
-    def __init__(self, base: str, size: int, delay: int):
-        self.base, self.size, self.delay = base, size, delay
+    def __init__(self, base: str, size: int, delay: int, lateness: int = 0):
+        self.base, self.size, self.delay, self.lateness = base, size, delay, lateness
 
     def _earlier(self, spark: SparkSession, batch_id: int) -> tuple:
         try:
@@ -68,9 +69,12 @@ class PerReadingLateFilter:
             marked = lateness.with_watermark(rows, 0, out="_before")
             seen = F.greatest(F.col("_before"), F.lit(earlier_ts).cast("bigint"))
             end = lateness.tumbling_start(F.col("timestamp"), self.size) + self.size
-            late = F.coalesce(seen - self.delay >= end, F.lit(False))
+            late = F.coalesce(seen - self.delay >= end + self.lateness, F.lit(False))
             kept = marked.where(~late).drop("_before")
             kept.write.mode("overwrite").parquet(f"{self.base}/kept/batch={batch_id:012d}")
+            too_late = marked.where(late).withColumn("watermark", seen - self.delay)
+            too_late.drop("_before").write.mode("overwrite").parquet(
+                f"{self.base}/late/batch={batch_id:012d}")
             top = rows.agg(F.max("timestamp").alias("max_ts"), F.max("seq").alias("max_seq"))
             top.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
                 .parquet(f"{self.base}/maxes/batch={batch_id:012d}")
@@ -78,11 +82,18 @@ class PerReadingLateFilter:
             rows.unpersist()
 
 
+def late_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The late output of a run: readings too late for their window, with the watermark."""
+    return spark.read.schema(KEPT_SCHEMA + ", watermark BIGINT").option(
+        "recursiveFileLookup", "true").parquet(f"{base}/late")
+
+
 def final_windows(spark: SparkSession, source: DataFrame, base: str, size: int = 10,
                   delay: int = 1, flush: bool = True) -> DataFrame:
     """Run both stages over ``source`` (a readings stream) and return the emitted windows.
 
-    Output: ``id, window_start, cnt, avg_temp``.
+    Output: ``id, window_start, cnt, avg_temp``; ``late_rows(spark, base)``
+    gives the readings dropped as late.
     """
     stage = PerReadingLateFilter(base, size, delay)
     first = (source.writeStream.option("checkpointLocation", f"{base}/chk-kept")

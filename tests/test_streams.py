@@ -101,3 +101,19 @@ def test_final_windows_stream_equals_table_form(spark, sf001, scratch):
                                                  max_files_per_trigger=1)
     assert spark_rows(out) == spark_rows(event_windows.streaming_window_final_results(spark,
                                                                                       sf001))
+
+
+def test_final_windows_late_output(spark, sf001, scratch):
+    from kelvin.streaming.final_windows import late_rows
+    from kelvin.operators import lateness
+    from kelvin.sources import tables
+
+    data = os.path.join(scratch, "data")
+    _split(sf001, "sensor_readings", data, 3)
+    run = os.path.join(scratch, "fw")
+    streams.streaming_window_final_results(spark, data, run=run, max_files_per_trigger=1)
+    late = {r.seq for r in late_rows(spark, run).collect()}
+    marked = lateness.classify_tumbling(lateness.with_watermark(
+        tables.readings(spark, sf001, ["seq", "id", "timestamp"]), 1, distinct_on=["seq"]), 10, 0)
+    expected = {r.seq for r in marked.where("outcome <> 'on_time'").collect()}
+    assert late == expected
