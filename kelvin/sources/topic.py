@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from kelvin.sources.lines import parse_text
 
-RECORD_ID = ["partition", "offset"]
-
 
 def utf8_text(value: Column) -> Column:
     """The payload as UTF-8 text; null when it is null or not valid UTF-8."""
