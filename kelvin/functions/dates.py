@@ -38,6 +38,23 @@ def _pad(c: Column, width: int) -> Column:
     return F.lpad(c.cast("string"), width, "0")
 
 
+def utc_parts(seconds: Column) -> dict[str, Column]:
+    """Calendar fields of epoch seconds in UTC, whatever the session time zone."""
+    day = F.floor(seconds / 86400).cast("int")
+    date = F.date_from_unix_date(day)
+    of_day = F.pmod(seconds, F.lit(86400))
+    return {"date": date, "year": F.year(date), "month": F.month(date),
+            "day": F.dayofmonth(date), "hour": (of_day / 3600).cast("int"),
+            "minute": (F.pmod(of_day, F.lit(3600)) / 60).cast("int"),
+            "second": F.pmod(of_day, F.lit(60)).cast("int")}
+
+
+def utc_hour_text(seconds: Column, separator: str = "--") -> Column:
+    """``yyyy-MM-dd<separator>HH`` of epoch seconds in UTC."""
+    parts = utc_parts(seconds)
+    return F.concat(parts["date"].cast("string"), F.lit(separator), _pad(parts["hour"], 2))
+
+
 def format_epoch(value: Column, pattern: Column | str | None = None) -> Column:
     """Epoch-seconds text to a date string; ``""`` for null, ``"null"`` or invalid.
 
@@ -46,11 +63,11 @@ def format_epoch(value: Column, pattern: Column | str | None = None) -> Column:
     """
     seconds = F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
     in_range = seconds.between(_MIN_EPOCH, _MAX_EPOCH)
-    ts = F.timestamp_seconds(F.when(in_range, seconds))
+    parts = utc_parts(F.when(in_range, seconds))
     text = _pattern(pattern)
-    for token, part in (("yyyy", _pad(F.year(ts), 4)), ("MM", _pad(F.month(ts), 2)),
-                        ("dd", _pad(F.dayofmonth(ts), 2)), ("HH", _pad(F.hour(ts), 2)),
-                        ("mm", _pad(F.minute(ts), 2)), ("ss", _pad(F.second(ts), 2))):
+    for token, part in (("yyyy", _pad(parts["year"], 4)), ("MM", _pad(parts["month"], 2)),
+                        ("dd", _pad(parts["day"], 2)), ("HH", _pad(parts["hour"], 2)),
+                        ("mm", _pad(parts["minute"], 2)), ("ss", _pad(parts["second"], 2))):
         text = F.replace(text, F.lit(token), part)
     return F.when(in_range, text).otherwise(F.lit(""))
 

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.session import ship_package
+
 # The JVM string hash of ``s`` folded over UTF-16 code units, unsigned.
 _HASH_BODY = """CASE WHEN s IS NULL THEN NULL ELSE (
     CASE WHEN length(hex(encode(s, 'UTF-16BE'))) = 0 THEN CAST(0 AS BIGINT)
@@ -100,6 +102,7 @@ def register_pandas_aggregate(spark: SparkSession, name: str,
                               fn: Callable[[pd.Series], float],
                               return_type: str = "double") -> str:
     """Register a grouped-aggregate pandas UDF ``name(col)`` for SQL."""
+    ship_package(spark)
     udf = F.pandas_udf(fn, return_type)
     spark.udf.register(name, udf)
     return name
@@ -121,6 +124,8 @@ def map_partitions_with_setup(df: DataFrame, setup: Callable[[], object],
     after the last, even when ``fn`` fails.  ``fn`` may return fewer rows
     (a filter) or more (a flat map) than it receives.
     """
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = setup()
         try:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.functions import formatting
+from kelvin.functions.dates import utc_parts
 from kelvin.operators import quality, windows
 from kelvin.operators.windows import exact_avg, min_real
 from kelvin.plans.common import (DECODED_RECORDS_CTE, PARSED_LINES_CTE, decoded_records,
@@ -98,7 +99,7 @@ def landed_lines_hourly_stats(spark: SparkSession, folder: str,
         F.max(windows.real(t)).alias("max_temp"), exact_avg(t).alias("avg_temp")])
     out = out.withColumnRenamed("window_start", "hour_start").drop("window_end")
     if out_path:
-        (out.withColumn("day", F.date_format("hour_start", "yyyy-MM-dd"))
+        (out.withColumn("day", utc_parts(F.unix_seconds("hour_start"))["date"])
          .write.mode("overwrite").partitionBy("day").parquet(out_path))
     return out
 

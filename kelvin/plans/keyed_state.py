@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvin.functions import dates
 from kelvin.operators import alerts, running, timers
 from kelvin.plans.common import READINGS_CTE, delivered
 from kelvin.sources import tables
@@ -152,7 +153,7 @@ def map_state_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     parallel; ``contains``/``get`` are lookups on ``(id, sub_key)``.
     """
     df = delivered(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    sub_key = F.date_format(F.timestamp_seconds("timestamp"), "yyyy-MM-dd HH")
+    sub_key = dates.utc_hour_text(F.col("timestamp"), " ")
     entries = df.groupBy("id", sub_key.alias("sub_key")).agg(
         F.max_by(F.struct("temperature", "seq"), F.col("seq")).alias("_e"))
     return entries.select("id", "sub_key", F.col("_e.temperature").alias("value"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.functions import formatting
+from kelvin.functions import dates, formatting
 from kelvin.plans.common import READINGS_CTE, delivered, double_text_sql, readings
 from kelvin.sinks import files, stores
 from kelvin.sources import tables
@@ -109,7 +109,7 @@ SELECT id, timestamp, temperature FROM readings"""
 def reading_lines_by_hour(df: DataFrame) -> DataFrame:
     """``seq, bucket, line``: each reading's record text under its arrival hour."""
     return df.select(
-        "seq", F.date_format("arrival_ts", "yyyy-MM-dd--HH").alias("bucket"),
+        "seq", dates.utc_hour_text(F.unix_seconds("arrival_ts")).alias("bucket"),
         formatting.java_record(F.col("id"), F.col("timestamp"), F.col("temperature"))
         .alias("line"))
 

@@ -82,3 +82,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package's functions and classes usable in Python workers.
+
+    Operators that run Python outside the driver (stateful stream
+    processors, per-task maps, callbacks, pandas aggregates) refer to classes
+    in this package.  They are serialised by value, so executors and stream
+    runners need not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])

@@ -17,6 +17,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelvin.session import ship_package
+
 
 class HashClient(Protocol):
     def hset_many(self, name: str, mapping: dict[str, str]) -> None: ...
@@ -62,6 +64,7 @@ def write_hash(df: DataFrame, name: str, client_factory: Callable[[], HashClient
     def send(client, chunk):
         client.hset_many(name, {r[field]: r[value] for r in chunk})
 
+    ship_package(df.sparkSession)
     df.select(field, value).foreachPartition(
         lambda rows: _send(rows, client_factory, send, batch))
 
@@ -84,4 +87,5 @@ def write_index(df: DataFrame, index: str, client_factory: Callable[[], IndexCli
             docs.append(doc)
         client.bulk(index, docs)
 
+    ship_package(df.sparkSession)
     df.foreachPartition(lambda rows: _send(rows, client_factory, send, batch))

@@ -13,11 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
+from kelvin.session import ship_package
+
 
 def foreach_partition(df: DataFrame, open_fn: Callable[[], object],
                       process: Callable[[object, Row], None],
                       close_fn: Callable[[object], None] | None = None) -> None:
     """Run ``process(resource, row)`` for every row, one resource per partition."""
+    ship_package(df.sparkSession)
+
     def run(rows):
         resource = open_fn()
         try:

@@ -19,6 +19,22 @@ from pyspark.sql.streaming import StreamingQuery
 DEDUP_BOUND = "5 minutes"
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def ensure_state_store(spark) -> None:
+    """Use the RocksDB state store, which keyed state processors need.
+
+    Only a session still on the default in-memory store is switched; a store
+    chosen by the cluster is left alone.
+    """
+    current = spark.conf.get(_STATE_STORE, None)
+    if current in (None, "", _DEFAULT_STORE):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for bounded queries to end and surface any failure."""
     for q in queries:

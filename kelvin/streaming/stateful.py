@@ -16,6 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from kelvin.session import ship_package
+from kelvin.streaming.runner import ensure_state_store
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
@@ -139,6 +142,8 @@ def running_count_stream(df: DataFrame, key: str, order: list[str],
     With ``buckets`` the keys are grouped into that many hash buckets of
     state (for keys with a large vocabulary, such as words).
     """
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     fields = [StructField(key, StringType()), StructField("count", LongType())]
     fields += [f for f in df.schema.fields if f.name in order]
     if buckets:
@@ -154,6 +159,8 @@ def running_count_stream(df: DataFrame, key: str, order: list[str],
 def jump_alert_stream(df: DataFrame, threshold: float = 10.0, key: str = "id",
                       value: str = "temperature", order: str = "seq") -> DataFrame:
     """Streaming jump alerts per key; state is the key's last value."""
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([StructField(order, LongType()), StructField(key, StringType()),
                          StructField("prev_temperature", DoubleType()),
                          StructField(value, DoubleType())])
@@ -260,6 +267,8 @@ class EventTimers(StatefulProcessor):
 def top_k_stream(df: DataFrame, k: int = 2, key: str = "id", value: str = "temperature",
                  order: str = "seq") -> DataFrame:
     """Streaming top ``k`` per key as a changelog (``change_no, is_add, rank, value``)."""
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([StructField(key, StringType()), StructField("change_no", LongType()),
                          StructField("is_add", BooleanType()),
                          StructField("rank", IntegerType()), StructField(value, DoubleType())])
@@ -270,6 +279,8 @@ def top_k_stream(df: DataFrame, k: int = 2, key: str = "id", value: str = "tempe
 
 def count_changelog_stream(df: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
     """Streaming retract/add changelog of the count per key."""
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([StructField(key, StringType()), StructField("change_no", LongType()),
                          StructField("is_add", BooleanType()), StructField("cnt", LongType())])
     return df.groupBy(key).transformWithStateInPandas(
@@ -280,6 +291,8 @@ def count_changelog_stream(df: DataFrame, key: str = "id", order: str = "seq") -
 def event_timer_stream(df: DataFrame, delay: int = 60, key: str = "id",
                        seconds: str = "timestamp") -> DataFrame:
     """Streaming keyed event-time timers; ``df`` needs a watermark on its event time."""
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([StructField(key, StringType()), StructField("fire_at", LongType())])
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=EventTimers(delay, key, seconds), outputStructType=schema,
@@ -368,6 +381,8 @@ def rising_alert_stream(df: DataFrame, interval_seconds: int = 5, key: str = "id
 
     Emits ``key, armed_at, fired_at`` for every timer that fires.
     """
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([StructField(key, StringType()),
                          StructField("armed_at", TimestampType()),
                          StructField("fired_at", TimestampType())])
@@ -479,6 +494,8 @@ def reading_state_stream(df: DataFrame, k: int = 3, key: str = "id",
     Columns: ``order, key, n, last_temperature, history, min_seq,
     min_timestamp, min_temperature, avg_temperature``.
     """
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
     schema = StructType([
         StructField(order, LongType()), StructField(key, StringType()),
         StructField("n", LongType()), StructField("last_value", DoubleType()),
