@@ -90,3 +90,18 @@ def test_token_cutting(spark):
     assert dropped == [["a", "b"], ["a"], [], [], ["x\ty,z"]]
     commas = [r[0] for r in df.select(split_non_empty(F.col("line"), ",")).collect()]
     assert commas[-1] == ["x\ty", "z"]
+
+
+def test_dates_ignore_the_session_zone(spark):
+    rows = [("1598952485", None), ("0", "yyyy/MM/dd HH:mm"), ("-62135596800", None)]
+    df = spark.createDataFrame(rows, "value STRING, pattern STRING")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = [r[0] for r in df.select(dates.format_epoch(F.col("value"), "pattern")).collect()]
+        hours = [r[0] for r in df.select(dates.utc_hour_text(F.col("value").cast("bigint")))
+                 .collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2020-09-01 09:28:05", "1970/01/01 00:00", "0001-01-01 00:00:00"]
+    assert hours == ["2020-09-01--09", "1970-01-01--00", "0001-01-01--00"]
