@@ -32,7 +32,7 @@ def test_hash_matches_jvm_rule(spark):
     assert got[None] is None
     for s in IDS:
         assert got[s] == _scaled(s), s
-    # Values stated with the original jobs' readings.
+    # Known values for common sensor ids.
     assert got["sensor_1"] == -1036134876
     assert got["sensor_10"] == -2055108980
     assert got[""] == -10000

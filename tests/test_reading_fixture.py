@@ -1,4 +1,4 @@
-"""Operators on the eight readings the original jobs ship with, against worked results."""
+"""Operators on eight sample readings of four sensors, against worked results."""
 
 from __future__ import annotations
 
