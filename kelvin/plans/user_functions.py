@@ -23,6 +23,31 @@ def hash_code_udf(spark: SparkSession, folder: str, factor: int = 23) -> DataFra
     return out.select("seq", "id", "timestamp", "hash_code")
 
 
+# The JVM string hash over UTF-16 code units (a character above U+FFFF is two
+# units, a surrogate pair), times 23 minus 10000, wrapped to signed 32 bits.
+HASH_CODE_UDF_SQL = f"""WITH {READINGS_CTE}, units AS (
+    SELECT seq, id, timestamp,
+        flatten(list_transform(string_split(id, ''), lambda c:
+            CASE WHEN unicode(c) > 65535
+                 THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+                 ELSE [unicode(c)] END)) AS u
+    FROM readings
+), folded AS (
+    SELECT seq, id, timestamp,
+        CASE WHEN id = '' THEN 0
+             ELSE list_reduce(list_prepend(0::BIGINT, u), lambda h, x: (h * 31 + x) % 4294967296)
+        END AS h
+    FROM units
+), scaled AS (
+    SELECT seq, id, timestamp,
+        (((CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) * 23 - 10000)
+            % 4294967296 + 4294967296) % 4294967296 AS v
+    FROM folded)
+SELECT seq, id, timestamp,
+    CAST(CASE WHEN v >= 2147483648 THEN v - 4294967296 ELSE v END AS INTEGER) AS hash_code
+FROM scaled"""
+
+
 def hash_code_udf_sql(spark: SparkSession, folder: str, factor: int = 23) -> DataFrame:
     """The SQL form: the same function registered by name and called from SQL."""
     name = user.register_hash_code(spark, "hash_code", factor)

@@ -105,3 +105,18 @@ def test_dates_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2020-09-01 09:28:05", "1970/01/01 00:00", "0001-01-01 00:00:00"]
     assert hours == ["2020-09-01--09", "1970-01-01--00", "0001-01-01--00"]
+
+
+def test_hash_reference_sql_on_odd_ids():
+    import duckdb
+
+    from kelvin.plans.user_functions import HASH_CODE_UDF_SQL
+
+    con = duckdb.connect()
+    # Made-up ids for the test: empty, accented, CJK and a character above U+FFFF.
+    ids = ["sensor_1", "", "température", "温度", "😀 emoji", "a" * 40]
+    con.execute("CREATE TABLE sensor_readings (seq BIGINT, id VARCHAR, timestamp BIGINT)")
+    con.executemany("INSERT INTO sensor_readings VALUES (?, ?, 0)",
+                    [(i, s) for i, s in enumerate(ids)])
+    got = dict(con.execute(f"SELECT id, hash_code FROM ({HASH_CODE_UDF_SQL})").fetchall())
+    assert got == {s: _scaled(s) for s in ids}

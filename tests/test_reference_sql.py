@@ -123,7 +123,8 @@ CASES = {
                                 event_windows.TABLE_OVER_ROWS_AVG_SQL),
     "table_tumbling_count_avg_sql": (event_windows.table_tumbling_count_avg_sql,
                                      event_windows.TABLE_TUMBLING_COUNT_AVG_SQL),
-    "hash_code_udf_sql": (user_functions.hash_code_udf_sql, None),
+    "hash_code_udf": (user_functions.hash_code_udf, user_functions.HASH_CODE_UDF_SQL),
+    "hash_code_udf_sql": (user_functions.hash_code_udf_sql, user_functions.HASH_CODE_UDF_SQL),
     "streaming_window_final_results": (streams.streaming_window_final_results,
                                        event_windows.STREAMING_WINDOW_FINAL_RESULTS_SQL),
     "sensor_ingest_quality": (reports.sensor_ingest_quality, reports.SENSOR_INGEST_QUALITY_SQL),
