@@ -66,6 +66,8 @@ CASES = {
                               projections.READINGS_WITH_ROWTIME_SQL),
     "format_reading_strings": (projections.format_reading_strings,
                                projections.FORMAT_READING_STRINGS_SQL),
+    "reading_json_documents": (projections.reading_json_documents,
+                               projections.READING_JSON_DOCUMENTS_SQL),
     "split_id_lateral": (user_functions.split_id_lateral, user_functions.SPLIT_ID_LATERAL_SQL),
     "split_id_lateral_sql": (user_functions.split_id_lateral_sql,
                              user_functions.SPLIT_ID_LATERAL_SQL),
