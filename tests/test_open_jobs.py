@@ -84,3 +84,49 @@ def test_session_lateness_splits_every_reading(spark, sf001):
     total = tables.distinct_readings(tables.readings(spark, sf001, ["seq"])).count()
     assert kept.agg(F.sum("cnt")).first()[0] + late.count() == total
     assert kept.where(~F.col("id_avg").startswith(F.concat(F.col("id"), F.lit(":")))).count() == 0
+
+
+def test_callback_sink_round_trip(spark, sf001):
+    got = user_functions.foreach_callback_sink(spark, sf001)
+    expected = tables.distinct_readings(tables.readings(
+        spark, sf001, ["seq", "id", "timestamp", "temperature"]))
+    def key(r):
+        return r.seq
+
+    a = sorted(got.collect(), key=key)
+    b = sorted(expected.collect(), key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert (x.seq, x.id, x.timestamp) == (y.seq, y.id, y.timestamp)
+        assert x.temperature == y.temperature or (x.temperature is None and y.temperature is None) \
+            or (math.isnan(x.temperature) and math.isnan(y.temperature))
+
+
+def test_session_lateness_against_direct_walk(spark, sf001):
+    rows = sorted(tables.distinct_readings(tables.readings(
+        spark, sf001, ["seq", "id", "timestamp", "temperature"])).collect(), key=lambda r: r.seq)
+    gap, delay, late = 1, 1, 60
+    kept, seen = [], None
+    for r in rows:
+        wm = None if seen is None else seen - delay
+        if wm is None or wm < r.timestamp + gap + late:
+            kept.append(r)
+        seen = r.timestamp if seen is None else max(seen, r.timestamp)
+    sessions = {}
+    by_id = {}
+    for r in kept:
+        by_id.setdefault(r.id, []).append(r)
+    for sensor, rs in by_id.items():
+        rs.sort(key=lambda r: (r.timestamp, r.seq))
+        start = prev = rs[0].timestamp
+        count = 1
+        for r in rs[1:]:
+            if r.timestamp - prev > gap:
+                sessions[(sensor, start)] = (prev + gap, count)
+                start, count = r.timestamp, 0
+            count += 1
+            prev = r.timestamp
+        sessions[(sensor, start)] = (prev + gap, count)
+    got = {(r.id, int(r.session_start.timestamp())): (int(r.session_end.timestamp()), r.cnt)
+           for r in event_windows.session_avg_with_lateness(spark, sf001).collect()}
+    assert got == sessions
