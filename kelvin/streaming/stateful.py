@@ -514,3 +514,88 @@ def reading_state_stream(df: DataFrame, k: int = 3, key: str = "id",
                       _unkind(F.col("last_value"), F.col("last_kind")).alias("last_temperature"),
                       history.alias("history"), "min_seq", "min_timestamp", "min_temperature",
                       "avg_temperature")
+
+
+class OverRows(StatefulProcessor):
+    """Count and mean over each reading and the ``rows - 1`` before it, in event-time order.
+
+    Readings are buffered in list state and released when the event-time
+    watermark passes them; no later reading can then sort before them, so they
+    are emitted in ``(time, order)`` order with the last ``rows - 1`` released
+    values kept as state.  Means are exact sums of six-decimal values divided
+    once, like the table form.
+    """
+
+    def __init__(self, rows: int = 3, key: str = "id", order: str = "seq"):
+        self.rows, self.key, self.order = rows, key, order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", StructType([
+            StructField("ts", LongType()), StructField("order", LongType()),
+            StructField("t", DoubleType()), StructField("kind", IntegerType())]))
+        self.recent = handle.getListState("recent", StructType([
+            StructField("t", DoubleType()), StructField("kind", IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, [self.order])
+        if pdf.empty or key[0] is None:
+            return iter(())
+        batch = [(int(ts), int(o), None if k != _REAL else float(t), int(k))
+                 for ts, o, t, k in zip(pdf["timestamp"], pdf[self.order], pdf["temperature"],
+                                        pdf["temp_kind"])]
+        self.pending.put(batch)
+        for ts in sorted({b[0] for b in batch}):
+            self.handle.registerTimer(ts * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        from decimal import Decimal
+
+        upto = expiredTimerInfo.getExpiryTimeInMs() // 1000
+        pending = sorted(set(tuple(p) for p in self.pending.get()))
+        ready = [p for p in pending if p[0] <= upto]
+        if not ready:
+            return
+        keep = [p for p in pending if p[0] > upto]
+        self.pending.clear()
+        if keep:
+            self.pending.put(keep)
+        recent = [(r[0], r[1]) for r in self.recent.get()]
+        out = []
+        for ts, order, t, kind in ready:
+            frame = (recent + [(t, kind)])[-self.rows:]
+            real = [Decimal(repr(v)).quantize(Decimal("0.000001")) for v, k in frame
+                    if k == _REAL]
+            avg = float(sum(real)) / len(real) if real else None
+            out.append((order, ts, len(frame), avg))
+            recent = frame[-(self.rows - 1):] if self.rows > 1 else []
+        self.recent.clear()
+        if recent:
+            self.recent.put(recent)
+        cols = list(zip(*out))
+        yield pd.DataFrame({self.order: cols[0], self.key: key[0],
+                            "ts": pd.to_datetime(np.array(cols[1], dtype="int64"), unit="s",
+                                                 utc=True),
+                            "cnt": np.array(cols[2], dtype="int64"), "avg_temp": cols[3]})
+
+    def close(self) -> None:
+        pass
+
+
+def over_rows_stream(df: DataFrame, rows: int = 3, key: str = "id",
+                     order: str = "seq") -> DataFrame:
+    """Streaming frame of each reading and the ``rows - 1`` before it in event time.
+
+    ``df`` carries ``timestamp`` (epoch seconds), ``temperature`` and a
+    watermarked event-time column; output ``order, key, ts, cnt, avg_temp``.
+    """
+    ensure_state_store(df.sparkSession)
+    ship_package(df.sparkSession)
+    schema = StructType([StructField(order, LongType()), StructField(key, StringType()),
+                         StructField("ts", TimestampType()), StructField("cnt", LongType()),
+                         StructField("avg_temp", DoubleType())])
+    staged = df.withColumn("temp_kind", _kind(F.col("temperature")))
+    return staged.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=OverRows(rows, key, order), outputStructType=schema,
+        outputMode="Append", timeMode="EventTime")

@@ -117,3 +117,11 @@ def test_final_windows_late_output(spark, sf001, scratch):
         tables.readings(spark, sf001, ["seq", "id", "timestamp"]), 1, distinct_on=["seq"]), 10, 0)
     expected = {r.seq for r in marked.where("outcome <> 'on_time'").collect()}
     assert late == expected
+
+
+def test_over_rows_stream_equals_table_form(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    _split(sf001, "sensor_readings", data, 3)
+    out = streams.table_over_rows_avg_stream(spark, data, run=os.path.join(scratch, "or"),
+                                             max_files_per_trigger=1)
+    assert spark_rows(out) == spark_rows(event_windows.table_over_rows_avg(spark, sf001))
