@@ -39,9 +39,10 @@ _FAR_FUTURE = 253402300799  # 9999-12-31 23:59:59 UTC
 class PerReadingLateFilter:
     """``foreachBatch`` function keeping the readings that are not late.
 
-    With ``size`` a reading is late when the watermark has reached its
-    tumbling window's end (plus ``lateness``); without it, when the watermark
-    has reached the reading's own event time.
+    With ``size`` a reading is late when the watermark has reached the end of
+    the last window holding it (tumbling, or sliding by ``slide``) plus
+    ``lateness``; without it, when the watermark has reached the reading's own
+    event time.
 
     Beside the kept readings it records, per batch, the greatest event time
     and the greatest ``seq``.  First deliveries arrive in ``seq`` order, so a
@@ -49,8 +50,10 @@ class PerReadingLateFilter:
     re-delivered copy and is dropped without any de-duplication state.
     """
 
-    def __init__(self, base: str, size: int | None, delay: int, lateness: int = 0):
+    def __init__(self, base: str, size: int | None, delay: int, lateness: int = 0,
+                 slide: int | None = None):
         self.base, self.size, self.delay, self.lateness = base, size, delay, lateness
+        self.slide = slide or size
 
     def _earlier(self, spark: SparkSession, batch_id: int) -> tuple:
         try:
@@ -76,7 +79,8 @@ class PerReadingLateFilter:
                 # Row rule: a reading at or behind the watermark is late.
                 end = F.col("timestamp")
             else:
-                end = lateness.tumbling_start(F.col("timestamp"), self.size) + self.size
+                # The last window holding the reading ends latest.
+                end = lateness.tumbling_start(F.col("timestamp"), self.slide) + self.size
             late = F.coalesce(seen - self.delay >= end + self.lateness, F.lit(False))
             kept = marked.where(~late).drop("_before")
             kept.write.mode("overwrite").parquet(f"{self.base}/kept/batch={batch_id:012d}")

@@ -125,3 +125,11 @@ def test_over_rows_stream_equals_table_form(spark, sf001, scratch):
     out = streams.table_over_rows_avg_stream(spark, data, run=os.path.join(scratch, "or"),
                                              max_files_per_trigger=1)
     assert spark_rows(out) == spark_rows(event_windows.table_over_rows_avg(spark, sf001))
+
+
+def test_sliding_late_output_stream_equals_table_form(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    _split(sf001, "sensor_readings", data, 3)
+    out = streams.late_rows_side_output_stream(spark, data, run=os.path.join(scratch, "ls"),
+                                               max_files_per_trigger=1)
+    assert spark_rows(out) == spark_rows(event_windows.late_rows_side_output(spark, sf001))
