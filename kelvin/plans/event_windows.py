@@ -353,3 +353,19 @@ def table_over_rows_avg_sql(spark: SparkSession, folder: str, delay: int = 1) ->
                / count(CASE WHEN NOT isnan(temperature) THEN temperature END) OVER w AS avg_temp
         FROM kept_rows
         WINDOW w AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)""")
+
+
+SESSION_AVG_WITH_LATENESS_SQL = f"""WITH {READINGS_CTE}, {_WATERMARK_CTE.format(delay=1)},
+kept AS (SELECT * FROM marked WHERE watermark IS NULL OR watermark < timestamp + 1 + 60),
+o AS (
+    SELECT *, CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp, seq)
+        <= 1 THEN 0 ELSE 1 END AS opens
+    FROM kept
+), s AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY timestamp, seq
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM o),
+g AS (
+    SELECT id, to_timestamp(min(timestamp)) AS session_start,
+        to_timestamp(max(timestamp) + 1) AS session_end, count(*) AS cnt,
+        {_AVG_SQL} AS avg_temperature
+    FROM s GROUP BY id, session)
+SELECT *, id || ':' || CAST(avg_temperature AS VARCHAR) AS id_avg FROM g"""

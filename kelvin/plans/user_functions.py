@@ -194,3 +194,11 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
     foreach_partition(df, open_file, handle, lambda w: w.close())
     return spark.read.schema("seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE") \
         .json(target)
+
+
+RICH_MAP_SETUP_TEARDOWN_SQL = f"""WITH {READINGS_CTE}
+SELECT seq, id, temperature * 9.0 / 5.0 + 32.0 AS fahrenheit FROM readings
+WHERE temperature IS NOT NULL AND NOT isnan(temperature)"""
+
+FOREACH_CALLBACK_SINK_SQL = f"""WITH {READINGS_CTE}
+SELECT seq, id, timestamp, temperature FROM readings"""

@@ -75,6 +75,12 @@ CASES = {
                             user_functions.AVG_TEMPERATURE_UDF_SQL),
     "top2_temperature_udf": (user_functions.top2_temperature_udf,
                              user_functions.TOP2_TEMPERATURE_UDF_SQL),
+    "rich_map_setup_teardown": (user_functions.rich_map_setup_teardown,
+                                user_functions.RICH_MAP_SETUP_TEARDOWN_SQL),
+    "foreach_callback_sink": (user_functions.foreach_callback_sink,
+                              user_functions.FOREACH_CALLBACK_SINK_SQL),
+    "session_avg_with_lateness": (event_windows.session_avg_with_lateness,
+                                  event_windows.SESSION_AVG_WITH_LATENESS_SQL),
     "running_min_by": (keyed_state.running_min_by, keyed_state.RUNNING_MIN_BY_SQL),
     "running_reduce": (keyed_state.running_reduce, keyed_state.RUNNING_REDUCE_SQL),
     "running_reduce_next_ts": (keyed_state.running_reduce_next_ts,
