@@ -101,25 +101,31 @@ def late_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def final_windows(spark: SparkSession, source: DataFrame, base: str, size: int = 10,
-                  delay: int = 1, flush: bool = True) -> DataFrame:
+                  delay: int = 1, flush: bool = True, lateness: int = 0,
+                  aggs: list | None = None) -> DataFrame:
     """Run both stages over ``source`` (a readings stream) and return the emitted windows.
 
-    Output: ``id, window_start, cnt, avg_temp``; ``late_rows(spark, base)``
-    gives the readings dropped as late.
+    Output: ``id, window_start`` and the aggregates (by default ``cnt`` and
+    ``avg_temp``); ``late_rows(spark, base)`` gives the readings dropped as
+    late.  With ``lateness`` a window accepts late updates for that long after
+    it fires and is emitted once, with its corrected content, when that time
+    has passed.
     """
-    stage = PerReadingLateFilter(base, size, delay)
+    stage = PerReadingLateFilter(base, size, delay, lateness)
     first = (source.writeStream.option("checkpointLocation", f"{base}/chk-kept")
              .foreachBatch(stage).trigger(availableNow=True).start())
     runner.finish(first)
     if flush:
-        spark.createDataFrame([(None, None, _FAR_FUTURE, None)], KEPT_SCHEMA) \
+        spark.createDataFrame([(-1, None, _FAR_FUTURE, None)], KEPT_SCHEMA) \
             .write.mode("overwrite").parquet(f"{base}/kept/end-of-input")
     kept = (spark.readStream.schema(KEPT_SCHEMA).option("recursiveFileLookup", "true")
             .parquet(f"{base}/kept"))
     timed = kept.withColumn("ts", F.timestamp_seconds("timestamp")) \
-        .withWatermark("ts", f"{delay} seconds")
-    windows = timed.groupBy("id", F.window("ts", f"{size} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("cnt"), exact_avg(F.col("temperature")).alias("avg_temp"))
-    out = windows.select("id", F.col("w.start").alias("window_start"), "cnt", "avg_temp")
+        .withWatermark("ts", f"{delay + lateness} seconds")
+    if aggs is None:
+        aggs = [F.count(F.lit(1)).alias("cnt"), exact_avg(F.col("temperature")).alias("avg_temp")]
+    windows = timed.groupBy("id", F.window("ts", f"{size} seconds").alias("w")).agg(*aggs)
+    out = windows.select("id", F.col("w.start").alias("window_start"),
+                         *[c for c in windows.columns if c not in ("id", "w")])
     runner.finish(runner.write_parquet(out, f"{base}/out", f"{base}/chk-out"))
     return spark.read.parquet(f"{base}/out").where(F.col("id").isNotNull())

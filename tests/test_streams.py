@@ -133,3 +133,17 @@ def test_sliding_late_output_stream_equals_table_form(spark, sf001, scratch):
     out = streams.late_rows_side_output_stream(spark, data, run=os.path.join(scratch, "ls"),
                                                max_files_per_trigger=1)
     assert spark_rows(out) == spark_rows(event_windows.late_rows_side_output(spark, sf001))
+
+
+def test_tumbling_with_lateness_stream_equals_table_form(spark, sf001, scratch):
+    from kelvin.streaming.final_windows import late_rows
+
+    data = os.path.join(scratch, "data")
+    _split(sf001, "sensor_readings", data, 3)
+    run = os.path.join(scratch, "tl")
+    out = streams.tumbling_min_with_late_output_stream(spark, data, run=run,
+                                                       max_files_per_trigger=1)
+    assert spark_rows(out) == spark_rows(event_windows.tumbling_min_with_late_output(spark,
+                                                                                     sf001))
+    assert spark_rows(late_rows(spark, run)) == spark_rows(
+        event_windows.tumbling_min_late_rows(spark, sf001))
