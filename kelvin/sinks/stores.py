@@ -89,3 +89,23 @@ def write_index(df: DataFrame, index: str, client_factory: Callable[[], IndexCli
 
     ship_package(df.sparkSession)
     df.foreachPartition(lambda rows: _send(rows, client_factory, send, batch))
+
+
+def upsert_documents_stream(df: DataFrame, index: str, client_factory: Callable[[], IndexClient],
+                            key: str, checkpoint: str, available_now: bool = True):
+    """Keep one JSON document per key of an updating aggregate in an index.
+
+    The query runs in ``update`` mode: each micro-batch carries the changed
+    rows, which are written under their key, replacing the stored document.
+    A replayed batch writes the same documents again.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        docs = batch.select(F.col(key).cast("string").alias("doc_id"),
+                            F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("doc"))
+        write_index(docs, index, client_factory)
+
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(upsert))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -82,3 +82,44 @@ def test_csv_overwrite_replaces_earlier_files(spark, scratch):
     files.write_csv(spark.range(2).selectExpr("'y' AS id", "id AS ts", "2.0 AS t"), target)
     back = files.read_csv_table(spark, target, "id STRING, timestamp BIGINT, temperature DOUBLE")
     assert sorted(r.id for r in back.collect()) == ["y", "y"]
+
+
+def test_upsert_documents_stream_keeps_latest_per_key(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    from kelvin.plans import ingest
+    from kelvin.sources import lines as line_parser
+    from kelvin.sources import tables
+    from kelvin.streaming import runner
+
+    table = pq.read_table(os.path.join(sf001, "sensor_lines.parquet"))
+    target = os.path.join(scratch, "data", "sensor_lines.parquet")
+    os.makedirs(target)
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), os.path.join(target, f"p{i}.parquet"))
+    src = tables.stream_table(spark, os.path.join(scratch, "data"), "sensor_lines", 1)
+    good = line_parser.valid_readings(line_parser.parse_lines(src, keep=["line_id"]))
+    counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    out = os.path.join(scratch, "index")
+    os.makedirs(out)
+    q = stores.upsert_documents_stream(counts, "sensor", lambda: FileIndexClient(out), "id",
+                                       os.path.join(scratch, "chk"))
+    runner.finish(q)
+    final = {}
+    for part in sorted(_read_all_by_time(out), key=lambda p: p[0]):
+        for doc in part[1]:
+            final[doc["_id"]] = json.loads(doc["_source"]["doc"])
+    expected = {r.id: r["count"] for r in ingest.count_per_sensor_upsert_index(spark, sf001)
+                .collect()}
+    assert {k: v["count"] for k, v in final.items()} == expected
+    assert all(v["id"] == k for k, v in final.items())
+
+
+def _read_all_by_time(folder):
+    out = []
+    for f in os.listdir(folder):
+        path = os.path.join(folder, f)
+        with open(path, encoding="utf-8") as fh:
+            out.append((os.path.getmtime(path), json.load(fh)))
+    return out
