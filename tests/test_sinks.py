@@ -123,3 +123,16 @@ def _read_all_by_time(folder):
         with open(path, encoding="utf-8") as fh:
             out.append((os.path.getmtime(path), json.load(fh)))
     return out
+
+
+def test_append_only_table_refuses_updating_stream(spark, sf001, scratch):
+    from kelvin.sources import tables
+    from kelvin.streaming import aggregates
+
+    src = tables.stream_table(spark, sf001, "sensor_readings")
+    counts = aggregates.group_count_stream(src)
+    with pytest.raises(Exception):
+        q = files.insert_into_csv_table(counts, os.path.join(scratch, "t"), ["id", "cnt"],
+                                        checkpoint=os.path.join(scratch, "chk"))
+        q.awaitTermination(60)
+        q.stop()
