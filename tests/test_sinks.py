@@ -136,3 +136,11 @@ def test_append_only_table_refuses_updating_stream(spark, sf001, scratch):
                                         checkpoint=os.path.join(scratch, "chk"))
         q.awaitTermination(60)
         q.stop()
+
+
+def test_console_output_is_labelled(spark, capsys):
+    from kelvin.sinks.console import show_labeled
+
+    show_labeled(spark.createDataFrame([("sensor_1", 35.8)], "id STRING, t DOUBLE"), "high")
+    printed = capsys.readouterr().out
+    assert "label" in printed and "high" in printed and "sensor_1" in printed
