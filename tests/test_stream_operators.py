@@ -138,3 +138,26 @@ def test_reading_state_stream_matches_table_forms(spark, sf001, scratch):
     for seq, h in hist.items():
         assert [round(x, 9) if x == x else "nan" for x in got[seq].history] == \
             [round(x, 9) if x == x else "nan" for x in h]
+
+
+def test_session_stream_equals_table_sessions(spark, sf001, scratch):
+    import datetime
+
+    from kelvin.operators import windows
+
+    src = tables.stream_table(spark, sf001, "sensor_readings")
+    end = datetime.datetime(2200, 1, 1, tzinfo=datetime.timezone.utc)
+    marked = runner.with_end_marker(spark, src, scratch, {"seq": -1, "timestamp": 7_258_118_400,
+                                                          "arrival_ts": end})
+    timed = aggregates.event_time(marked, delay="1 second").dropDuplicatesWithinWatermark(["seq"])
+    out = os.path.join(scratch, "sessions")
+    _run(aggregates.session_stream(timed, "1 second", [
+        F.count(F.lit(1)).alias("cnt"),
+        windows.exact_avg(F.col("temperature")).alias("avg_temperature")]), out)
+    got = spark.read.parquet(out).where("id IS NOT NULL")
+    table = windows.sessions(tables.readings(spark, sf001, ["seq", "id", "timestamp",
+                                                            "temperature"]), 1,
+                             distinct_on=["seq"])
+    key = ["id", "session_start", "session_end", "cnt"]
+    assert sorted(map(tuple, got.select(*key).collect())) == \
+        sorted(map(tuple, table.select(*key).collect()))
