@@ -90,7 +90,8 @@ def landed_lines_hourly_stats(spark: SparkSession, folder: str,
                               out_path: str | None = None) -> DataFrame:
     """Valid lines per sensor and event hour: count, min, max and average.
 
-    With ``out_path`` the table is also written as Parquet, partitioned by day.
+    With ``out_path`` (a folder that must not exist yet) the table is also
+    written as Parquet, partitioned by day.
     """
     good = line_parser.valid_readings(parsed_lines(spark, folder, []))
     t = F.col("temperature")
@@ -100,7 +101,7 @@ def landed_lines_hourly_stats(spark: SparkSession, folder: str,
     out = out.withColumnRenamed("window_start", "hour_start").drop("window_end")
     if out_path:
         (out.withColumn("day", utc_parts(F.unix_seconds("hour_start"))["date"])
-         .write.mode("overwrite").partitionBy("day").parquet(out_path))
+         .write.mode("errorifexists").partitionBy("day").parquet(out_path))
     return out
 
 

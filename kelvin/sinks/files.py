@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headerless CSV; ``overwrite`` replaces whatever an earlier run left there."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Headerless CSV.  ``mode="overwrite"``, on request, replaces what an earlier run left there."""
     df.write.mode(mode).option("header", "false").csv(path)
 
 

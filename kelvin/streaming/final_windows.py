@@ -10,7 +10,8 @@ form.  Two streaming queries do it:
    greatest event time of earlier batches (one number per batch, kept in a
    small table beside the output) combined with the prefix scan inside the
    batch.  The batch's kept readings and its greatest event time are written
-   under the batch id, so a replayed batch overwrites its own output.
+   under the batch id; a batch replayed after a failure rewrites only the
+   folders of that batch, which this job wrote itself.
 2. A streaming window aggregation over the kept readings, in ``append`` mode.
    Its own watermark never passes the per-reading one, so it drops none of
    the kept readings, and a window it emits can receive no later kept reading:
@@ -117,7 +118,7 @@ def final_windows(spark: SparkSession, source: DataFrame, base: str, size: int =
     runner.finish(first)
     if flush:
         spark.createDataFrame([(-1, None, _FAR_FUTURE, None)], KEPT_SCHEMA) \
-            .write.mode("overwrite").parquet(f"{base}/kept/end-of-input")
+            .write.mode("ignore").parquet(f"{base}/kept/end-of-input")
     kept = (spark.readStream.schema(KEPT_SCHEMA).option("recursiveFileLookup", "true")
             .parquet(f"{base}/kept"))
     timed = kept.withColumn("ts", F.timestamp_seconds("timestamp")) \

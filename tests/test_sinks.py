@@ -79,7 +79,8 @@ def test_csv_table_refuses_updating_results(spark, scratch):
 def test_csv_overwrite_replaces_earlier_files(spark, scratch):
     target = os.path.join(scratch, "out")
     files.write_csv(spark.range(5).selectExpr("'x' AS id", "id AS ts", "1.0 AS t"), target)
-    files.write_csv(spark.range(2).selectExpr("'y' AS id", "id AS ts", "2.0 AS t"), target)
+    files.write_csv(spark.range(2).selectExpr("'y' AS id", "id AS ts", "2.0 AS t"), target,
+                    mode="overwrite")
     back = files.read_csv_table(spark, target, "id STRING, timestamp BIGINT, temperature DOUBLE")
     assert sorted(r.id for r in back.collect()) == ["y", "y"]
 
