@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import (benchmark_leaks, languages, main_text, nearest, ngram_scores, packing,
-                        pseudonyms, shards, url_filter)
+from kelvin.llm import (benchmark_leaks, languages, main_text, near_copies, nearest, ngram_scores,
+                        packing, pseudonyms, shards, url_filter)
 from kelvin.llm.url_filter import Rule
 from kelvin.sources.tables import read_table
 
@@ -103,3 +103,13 @@ def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of the benchmark, with the passage's place."""
     return benchmark_leaks.find_leaks(read_table(spark, folder, "documents", ["doc_id", "text"]),
                                       read_table(spark, folder, "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of similar documents."""
+    documents = read_table(spark, folder, "documents", ["doc_id", "text"])
+    copies = near_copies.find_copies(documents)
+    found = near_copies.classes(copies).join(near_copies.link_counts(copies), "doc_id")
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("links", F.lit(0)).alias("links"))
