@@ -44,6 +44,7 @@ FINER = (3, 8)
 COMPARED_AT_ONCE = 25
 TOLERANCE = 1e-5
 BLOCK = 256
+BROADCAST_ROWS = 1_000_000
 
 _FACTORS = (mix(np.arange(1, VALUES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(
     np.uint32) | np.uint32(1)
@@ -126,6 +127,19 @@ def _staged(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _only(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is in the staged ``ids``.  A short list of ids (at most 8 MB) goes to
+    every executor, so the rows stay where they are; with a longer one, both sides are shuffled."""
+    if ids.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    return rows.join(ids.toDF(key), key, "left_semi")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Every group that is part of a pair."""
+    return _staged(pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "ends")
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
     """``key, set_a, set_b, signature`` for every text with words."""
 
@@ -230,11 +244,11 @@ def find_copies(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Co
         return pa.array(plausible(*(_rows(x, np.uint32, VALUES) for x in (left, right))))
 
     signature = groups.select("group", "signature")
-    pairs = (_candidates(signature)
-             .join(signature.toDF("a", "left"), "a").join(signature.toDF("b", "right"), "b")
-             .where(F.arrow_udf(likely, T.BooleanType())("left", "right")).select("a", "b"))
-    pairs = _staged(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    pairs = _staged(_candidates(signature), "candidates")
+    near = _only(signature, _ends(pairs), "group")
+    pairs = _staged(pairs.join(near.toDF("a", "left"), "a").join(near.toDF("b", "right"), "b")
+                    .where(F.arrow_udf(likely, T.BooleanType())("left", "right"))
+                    .select("a", "b"), "pairs")
 
     def read(column: pa.Array) -> pa.Array:
         hasher = WordHasher()
@@ -245,9 +259,9 @@ def find_copies(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Co
         return pa.array([similar(*(np.frombuffer(x, np.uint64) for x in pair)) for pair in
                          zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
-    sets = _staged(source.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select(
-        F.col("key").alias("group"), F.arrow_udf(read, T.BinaryType())("text").alias("runs")),
-        "sets")
+    sets = _staged(_only(source, _ends(pairs), "key").select(
+        F.col("key").alias("group"), F.arrow_udf(read, T.BinaryType())("text").alias("runs"))
+        .groupBy("group").agg(F.min("runs").alias("runs")), "sets")
     links = _staged(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                     .where(F.arrow_udf(verify, T.BooleanType())("left", "right"))
                     .select("a", "b"), "links")
