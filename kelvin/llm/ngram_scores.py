@@ -36,7 +36,7 @@ SCALE = 1.5
 HASHES = 5
 BITS_PER_ENTRY = 8
 SEGMENT_BYTES = 1 << 18
-TASK_TOKENS = 4_000_000
+TASK_TOKENS = 1_000_000
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
