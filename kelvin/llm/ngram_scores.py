@@ -37,6 +37,7 @@ HASHES = 5
 BITS_PER_ENTRY = 8
 SEGMENT_BYTES = 1 << 18
 TASK_TOKENS = 1_000_000
+PORTION = 500_000
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -128,7 +129,7 @@ def _count(texts: DataFrame, text: str) -> DataFrame:
                         "key": pa.array(keys[part].view(np.int64)), "n": pa.array(n[part])})
 
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(0)):
+            for _, _, data, offsets in chunks(batch.column(0), PORTION):
                 tokens, before, _ = sequences(data, offsets, hasher)
                 held.append((tokens, pair_keys(before, tokens)))
                 if sum(len(x[0]) for x in held) >= TASK_TOKENS:
@@ -227,7 +228,7 @@ def score(texts: DataFrame, model: NgramModel, text: str = "text",
         hasher = WordHasher()
         out = np.zeros((len(column), 4))
         rare_of, rare = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for first, end, data, offsets in chunks(column):
+        for first, end, data, offsets in chunks(column, PORTION):
             tokens, before, begins = sequences(data, offsets, hasher)
             at = np.minimum(np.searchsorted(known.common, tokens), max(len(known.common) - 1, 0))
             exact = known.common[at] == tokens if len(known.common) else np.zeros(len(at), bool)
