@@ -98,7 +98,7 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20,
     pairs = (_tiles(candidates.select("vec_id", "vector"), tile_rows, "c")
              .crossJoin(_tiles(queries.select("vec_id", "vector"), tile_rows, "q"))
              .where(F.col("c_size") == F.col("q_size")))
-    none = np.iinfo(np.int64).min
+    none = -np.iinfo(np.int64).max
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
