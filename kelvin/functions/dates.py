@@ -61,7 +61,7 @@ def format_epoch(value: Column, pattern: Column | str | None = None) -> Column:
     Valid text is an optional minus sign and ASCII digits, fits 64 bits and
     names an instant in years 1 to 9999.
     """
-    seconds = F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
+    seconds = F.when(value.rlike(r"^-?[0-9]+\z"), value.try_cast("bigint"))
     in_range = seconds.between(_MIN_EPOCH, _MAX_EPOCH)
     parts = utc_parts(F.when(in_range, seconds))
     text = _pattern(pattern)

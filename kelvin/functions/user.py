@@ -93,7 +93,7 @@ def _real(c: Column) -> Column:
 
 # Mean of the real (not null, not NaN) values; null when there are none.
 average = ColumnAggregate(
-    fields={"sum": lambda c: F.sum(_real(c).cast("decimal(38,6)")),
+    fields={"sum": lambda c: F.sum(_real(c).cast("decimal(38,18)")),
             "count": lambda c: F.count(_real(c))},
     result=lambda acc: acc["sum"].cast("double") / acc["count"])
 

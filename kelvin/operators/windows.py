@@ -26,7 +26,7 @@ def real(temp: Column) -> Column:
 def exact_avg(temp: Column) -> Column:
     """Mean of the real values of ``temp``; null when there are none."""
     value = real(temp)
-    return F.sum(value.cast("decimal(38,6)")).cast("double") / F.count(value)
+    return F.sum(value.cast("decimal(38,18)")).cast("double") / F.count(value)
 
 
 def min_real(temp: Column) -> Column:

@@ -120,5 +120,6 @@ def reading_lines_by_hour(df: DataFrame) -> DataFrame:
 READINGS_TO_HOURLY_FILES_SQL = f"""WITH {READINGS_CTE}
 SELECT seq, strftime(arrival_ts, '%Y-%m-%d--%H') AS bucket,
     'SensorReading1{{id=''' || id || ''', timestamp=' || CAST(timestamp AS VARCHAR)
-        || ', temperature=' || ({double_text_sql('temperature')}) || '}}' AS line
+        || ', temperature=' || coalesce({double_text_sql('temperature')}, 'null')
+        || '}}' AS line
 FROM readings"""

@@ -9,6 +9,7 @@ rerunning with the same folder resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Re-delivered copies of a reading repeat its arrival time, and first
@@ -50,6 +51,29 @@ def dedup_stream(df: DataFrame, key: str = "seq", clock: str = "arrival_ts",
     return df.withWatermark(clock, bound).dropDuplicatesWithinWatermark([key])
 
 
+def write_once(df: DataFrame, path: str, checkpoint: str, key: str = "seq",
+               clock: str = "arrival_ts") -> StreamingQuery:
+    """Append a stream to Parquet files, leaving out rows whose ``key`` is there already.
+
+    Copies of a row share its ``clock``, so each micro-batch is compared with
+    the rows written for its own hours only.  No row is late: files may arrive
+    in any order.  A batch that is repeated after a restart adds what is missing.
+    """
+    schema = df.schema.add("hour", "long")
+    df.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
+        "hour").parquet(path)
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = batch.distinct().withColumn(
+            "hour", F.floor(F.unix_seconds(clock) / 3600).cast("long"))
+        written = batch.sparkSession.read.schema(schema).parquet(path).select("hour", key)
+        (rows.join(written, ["hour", key], "left_anti").select(*schema.names)
+         .write.mode("append").partitionBy("hour").parquet(path))
+
+    return (df.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def write_parquet(df: DataFrame, path: str, checkpoint: str,
                   partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to Parquet files, exactly once per committed micro-batch."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow.parquet as pq
 
@@ -147,3 +148,18 @@ def test_tumbling_with_lateness_stream_equals_table_form(spark, sf001, scratch):
                                                                                      sf001))
     assert spark_rows(late_rows(spark, run)) == spark_rows(
         event_windows.tumbling_min_late_rows(spark, sf001))
+
+
+def test_deduplication_accepts_files_in_any_order(spark, sf001, scratch):
+    """Four part files, the middle two swapped, one per micro-batch: no reading is lost."""
+    table = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
+    edges = table.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    part = sum((table.seq > e).cast("int") for e in edges)
+    target = os.path.join(scratch, "sensor_readings.parquet")
+    for i in (0, 2, 1, 3):
+        table.where(part == i).coalesce(1).write.mode("append").parquet(target)
+        time.sleep(1.1)  # Spark orders new files by their modification time
+    clean = streams.dedup_redeliveries(spark, scratch, run=os.path.join(scratch, "run"),
+                                       max_files_per_trigger=1)
+    assert sorted(r.seq for r in clean.select("seq").collect()) == sorted(
+        r.seq for r in table.select("seq").distinct().collect())
