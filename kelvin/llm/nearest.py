@@ -96,14 +96,16 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20,
     """
     ship_package(queries.sparkSession)
     pairs = (_tiles(candidates.select("vec_id", "vector"), tile_rows, "c")
-             .crossJoin(_tiles(queries.select("vec_id", "vector"), tile_rows, "q"))
-             .where(F.col("c_size") == F.col("q_size")))
+             .crossJoin(_tiles(queries.select("vec_id", "vector"), tile_rows, "q")))
     none = -np.iinfo(np.int64).max
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for pair in batch.to_pylist():
+                # Compared here: as a join condition it would send all tiles to one task.
+                if pair["q_size"] != pair["c_size"]:
+                    continue
                 own, ids = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "c_ids"))
                 left, right = (np.frombuffer(pair[c], np.int64).reshape(-1, pair["q_size"])
                                for c in ("q_matrix", "c_matrix"))
