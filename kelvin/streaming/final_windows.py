@@ -6,10 +6,11 @@ late when the greatest event time among *all earlier readings* (in arrival
 order) minus the delay has reached its window's end, exactly as in the table
 form.  Two streaming queries do it:
 
-1. ``foreachBatch`` applies the per-reading rule to each micro-batch: the
+1. The readings that landed since the last run form one batch (see
+   ``ordered``), to which the per-reading rule is applied in ``seq`` order: the
    greatest event time of earlier batches (one number per batch, kept in a
    small table beside the output) combined with the prefix scan inside the
-   batch.  The batch's kept readings and its greatest event time are written
+   batch.  A reading that lands in a later run is judged by what came before.  The batch's kept readings and its greatest event time are written
    under the batch id; a batch replayed after a failure rewrites only the
    folders of that batch, which this job wrote itself.
 2. A streaming window aggregation over the kept readings, in ``append`` mode.
@@ -25,15 +26,15 @@ written beside the kept ones, as the job's late output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators import lateness
 from kelvin.operators.windows import exact_avg
-from kelvin.streaming import runner
+from kelvin.streaming import ordered, runner
 
 KEPT_SCHEMA = "seq BIGINT, id STRING, timestamp BIGINT, temperature DOUBLE"
+_MAXES = "batch BIGINT, max_ts BIGINT"
 _FAR_FUTURE = 253402300799  # 9999-12-31 23:59:59 UTC
 
 
@@ -45,10 +46,7 @@ class PerReadingLateFilter:
     ``lateness``; without it, when the watermark has reached the reading's own
     event time.
 
-    Beside the kept readings it records, per batch, the greatest event time
-    and the greatest ``seq``.  First deliveries arrive in ``seq`` order, so a
-    reading whose ``seq`` is not above the greatest of earlier batches is a
-    re-delivered copy and is dropped without any de-duplication state.
+    Beside the kept readings it records the greatest event time of each batch.
     """
 
     def __init__(self, base: str, size: int | None, delay: int, lateness: int = 0,
@@ -56,23 +54,15 @@ class PerReadingLateFilter:
         self.base, self.size, self.delay, self.lateness = base, size, delay, lateness
         self.slide = slide or size
 
-    def _earlier(self, spark: SparkSession, batch_id: int) -> tuple:
-        try:
-            maxes = spark.read.schema("batch BIGINT, max_ts BIGINT, max_seq BIGINT").parquet(
-                f"{self.base}/maxes")
-        except AnalysisException:
-            return None, None
-        row = maxes.where(F.col("batch") < batch_id).agg(
-            F.max("max_ts"), F.max("max_seq")).first()
-        return row[0], row[1]
+    def _earlier(self, spark: SparkSession, batch_id: int) -> int | None:
+        maxes = f"{self.base}/maxes"
+        spark.createDataFrame([], _MAXES).write.mode("append").parquet(f"{maxes}/none")
+        found = spark.read.schema(_MAXES).option("recursiveFileLookup", "true").parquet(maxes)
+        return found.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier_ts, earlier_seq = self._earlier(spark, batch_id)
-        rows = batch.select("seq", "id", "timestamp", "temperature")
-        if earlier_seq is not None:
-            rows = rows.where(F.col("seq") > F.lit(earlier_seq))
-        rows = rows.distinct().persist()
+        earlier_ts = self._earlier(batch.sparkSession, batch_id)
+        rows = batch.select("seq", "id", "timestamp", "temperature").persist()
         try:
             marked = lateness.with_watermark(rows, 0, out="_before")
             seen = F.greatest(F.col("_before"), F.lit(earlier_ts).cast("bigint"))
@@ -88,9 +78,9 @@ class PerReadingLateFilter:
             too_late = marked.where(late).withColumn("watermark", seen - self.delay)
             too_late.drop("_before").write.mode("overwrite").parquet(
                 f"{self.base}/late/batch={batch_id:012d}")
-            top = rows.agg(F.max("timestamp").alias("max_ts"), F.max("seq").alias("max_seq"))
-            top.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
-                .parquet(f"{self.base}/maxes/batch={batch_id:012d}")
+            rows.agg(F.lit(batch_id).cast("bigint").alias("batch"),
+                     F.max("timestamp").alias("max_ts")).write.mode("append").parquet(
+                f"{self.base}/maxes/{batch_id:012d}")
         finally:
             rows.unpersist()
 
@@ -112,10 +102,7 @@ def final_windows(spark: SparkSession, source: DataFrame, base: str, size: int =
     it fires and is emitted once, with its corrected content, when that time
     has passed.
     """
-    stage = PerReadingLateFilter(base, size, delay, lateness)
-    first = (source.writeStream.option("checkpointLocation", f"{base}/chk-kept")
-             .foreachBatch(stage).trigger(availableNow=True).start())
-    runner.finish(first)
+    ordered.each_run(source, base, PerReadingLateFilter(base, size, delay, lateness))
     if flush:
         spark.createDataFrame([(-1, None, _FAR_FUTURE, None)], KEPT_SCHEMA) \
             .write.mode("ignore").parquet(f"{base}/kept/end-of-input")

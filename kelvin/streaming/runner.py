@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-# Re-delivered copies of a reading repeat its arrival time, and first
-# deliveries arrive in order: a copy is either still in state (within this
-# bound of the latest arrival) or behind the arrival watermark and dropped as
-# late.  The bound only has to cover disorder between input files, and it
-# sizes the state: about this much arrival time of keys.
-DEDUP_BOUND = "5 minutes"
-
+from pyspark.sql.types import LongType, StructField, StructType
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,10 +38,9 @@ def finish(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
 
-def dedup_stream(df: DataFrame, key: str = "seq", clock: str = "arrival_ts",
-                 bound: str = DEDUP_BOUND) -> DataFrame:
-    """Drop re-delivered copies, keeping dedup state bounded by arrival time."""
-    return df.withWatermark(clock, bound).dropDuplicatesWithinWatermark([key])
+def with_hour(schema: StructType) -> StructType:
+    """The columns of the files that ``write_once`` makes."""
+    return StructType([*schema.fields, StructField("hour", LongType())])
 
 
 def write_once(df: DataFrame, path: str, checkpoint: str, key: str = "seq",
@@ -59,7 +51,7 @@ def write_once(df: DataFrame, path: str, checkpoint: str, key: str = "seq",
     the rows written for its own hours only.  No row is late: files may arrive
     in any order.  A batch that is repeated after a restart adds what is missing.
     """
-    schema = df.schema.add("hour", "long")
+    schema = with_hour(df.schema)
     df.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
         "hour").parquet(path)
 

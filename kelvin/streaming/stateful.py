@@ -4,8 +4,8 @@ Each processor keeps per-key state in the checkpointed state store (RocksDB),
 so a restarted query resumes with the state it had and neither loses nor
 repeats output.  A key's rows of one micro-batch arrive in Arrow batches in no
 particular order; processors gather and sort them by the order column first.
-Rows of later micro-batches are later in that order, which the sources here
-guarantee (files and topic partitions are read in arrival order).
+A later micro-batch counts as later in that order.  ``ordered.landed`` gives
+processors such a stream, without repeated rows, whatever order files arrive in.
 """
 
 from __future__ import annotations
@@ -32,143 +32,6 @@ def _gather(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pdf.sort_values(order, kind="stable")
 
 
-class RunningCount(StatefulProcessor):
-    """Count per key so far, emitted with every input row in order."""
-
-    def __init__(self, key: str, order: list[str], out: str = "count"):
-        self.key, self.order, self.out = key, order, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        if pdf.empty:
-            return
-        start = self.count.get()[0] if self.count.exists() else 0
-        counts = start + np.arange(1, len(pdf) + 1, dtype="int64")
-        self.count.update((int(counts[-1]),))
-        yield pd.DataFrame({self.key: key[0], self.out: counts,
-                            **{c: pdf[c].to_numpy() for c in self.order}})
-
-    def close(self) -> None:
-        pass
-
-
-class JumpAlert(StatefulProcessor):
-    """Alert when a key's value differs from its previous one by more than a threshold.
-
-    State per key is the last value and the last order number applied.  Rows
-    at or below that number are copies of readings already applied (first
-    deliveries arrive in order), so the processor drops re-deliveries itself
-    and the stream needs no separate de-duplication state.
-    """
-
-    def __init__(self, threshold: float, key: str = "id", value: str = "temperature",
-                 order: str = "seq"):
-        self.threshold, self.key, self.value, self.order = threshold, key, value, order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState(
-            "last", StructType([StructField("value", DoubleType()),
-                                StructField("order", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, [self.order])
-        if pdf.empty:
-            return
-        pdf = pdf.drop_duplicates(self.order)
-        seen_value, seen_order = (self.last.get() if self.last.exists()
-                                  else (np.nan, np.iinfo("int64").min))
-        pdf = pdf[pdf[self.order].to_numpy() > seen_order]
-        if pdf.empty:
-            return
-        values = pdf[self.value].to_numpy(dtype="float64")
-        prev = np.empty_like(values)
-        prev[1:] = values[:-1]
-        prev[0] = seen_value
-        self.last.update((float(values[-1]), int(pdf[self.order].iloc[-1])))
-        hit = ~np.isnan(prev) & (np.abs(values - prev) > self.threshold)
-        if hit.any():
-            yield pd.DataFrame({self.order: pdf[self.order].to_numpy()[hit], self.key: key[0],
-                                "prev_temperature": prev[hit], self.value: values[hit]})
-
-    def close(self) -> None:
-        pass
-
-
-class BucketedRunningCount(StatefulProcessor):
-    """Running count per word, with words grouped into hash buckets as state keys.
-
-    Each bucket's counts are one state value (parallel arrays of words and
-    counts), read and written once per micro-batch; the batch's occurrences
-    are numbered with a vectorised group count.  This keeps the number of
-    state keys, and the per-key cost of Python state, independent of the
-    vocabulary size.
-    """
-
-    def __init__(self, word: str, order: list[str], out: str = "count"):
-        self.word, self.order, self.out = word, order, out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getValueState("counts", StructType([
-            StructField("words", ArrayType(StringType())),
-            StructField("counts", ArrayType(LongType()))]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows, self.order)
-        if pdf.empty:
-            return
-        known: dict[str, int] = {}
-        if self.counts.exists():
-            words, counts = self.counts.get()
-            known = dict(zip(words, counts))
-        base = pdf[self.word].map(known).fillna(0).astype("int64").to_numpy()
-        counts = base + pdf.groupby(self.word, sort=False).cumcount().to_numpy() + 1
-        last = pd.Series(counts, index=pdf[self.word].to_numpy()).groupby(level=0).max()
-        known.update({w: int(c) for w, c in last.items()})
-        self.counts.update((list(known.keys()), list(known.values())))
-        yield pd.DataFrame({self.word: pdf[self.word].to_numpy(), self.out: counts,
-                            **{c: pdf[c].to_numpy() for c in self.order}})
-
-    def close(self) -> None:
-        pass
-
-
-def running_count_stream(df: DataFrame, key: str, order: list[str],
-                         buckets: int | None = None) -> DataFrame:
-    """Streaming running count per key, one output row per input row.
-
-    With ``buckets`` the keys are grouped into that many hash buckets of
-    state (for keys with a large vocabulary, such as words).
-    """
-    ensure_state_store(df.sparkSession)
-    ship_package(df.sparkSession)
-    fields = [StructField(key, StringType()), StructField("count", LongType())]
-    fields += [f for f in df.schema.fields if f.name in order]
-    if buckets:
-        staged = df.withColumn("_state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        return staged.groupBy("_state_bucket").transformWithStateInPandas(
-            statefulProcessor=BucketedRunningCount(key, order),
-            outputStructType=StructType(fields), outputMode="Append", timeMode="None")
-    return df.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=RunningCount(key, order), outputStructType=StructType(fields),
-        outputMode="Append", timeMode="None")
-
-
-def jump_alert_stream(df: DataFrame, threshold: float = 10.0, key: str = "id",
-                      value: str = "temperature", order: str = "seq") -> DataFrame:
-    """Streaming jump alerts per key; state is the key's last value."""
-    ensure_state_store(df.sparkSession)
-    ship_package(df.sparkSession)
-    schema = StructType([StructField(order, LongType()), StructField(key, StringType()),
-                         StructField("prev_temperature", DoubleType()),
-                         StructField(value, DoubleType())])
-    return df.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=JumpAlert(threshold, key, value, order), outputStructType=schema,
-        outputMode="Append", timeMode="None")
-
-
 class TopK(StatefulProcessor):
     """The ``k`` highest values per key, re-emitted as a retract/add changelog.
 
@@ -302,8 +165,7 @@ def event_timer_stream(df: DataFrame, delay: int = 60, key: str = "id",
 class RisingAlert(StatefulProcessor):
     """Rising-temperature timers per key on the arrival clock.
 
-    State per key: the last temperature, the last order number applied (to
-    drop re-delivered copies) and the pending timer's arming time.  A rise
+    State per key: the last temperature and the pending timer's arming time.  A rise
     with no pending timer arms one due ``interval`` later; a fall cancels it.
     Readings are applied in order, and a timer already due before a reading
     fires first, so a reading exactly at the deadline still counts.  Timers are
@@ -320,8 +182,7 @@ class RisingAlert(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("state", StructType([
-            StructField("last", DoubleType()), StructField("order", LongType()),
-            StructField("armed", LongType())]))
+            StructField("last", DoubleType()), StructField("armed", LongType())]))
 
     def _due_ms(self, armed_us: int) -> int:
         return -(-(armed_us + self.interval) // 1000)
@@ -338,15 +199,10 @@ class RisingAlert(StatefulProcessor):
         if pdf.empty:
             return
         pdf = pdf.drop_duplicates(self.order)
-        last, seen, armed = (self.state.get() if self.state.exists()
-                             else (None, np.iinfo("int64").min, None))
+        last, armed = self.state.get() if self.state.exists() else (None, None)
         fired = []
         registered = armed
-        for order, temp, t in zip(pdf[self.order].to_numpy(), pdf[self.value].to_numpy(),
-                                  pdf[self.clock].to_numpy()):
-            if order <= seen:
-                continue
-            seen = int(order)
+        for temp, t in zip(pdf[self.value].to_numpy(), pdf[self.clock].to_numpy()):
             if armed is not None and armed + self.interval < t:
                 fired.append(armed)
                 armed = None
@@ -360,14 +216,14 @@ class RisingAlert(StatefulProcessor):
             self.handle.deleteTimer(self._due_ms(registered))
         if armed is not None and armed != registered:
             self.handle.registerTimer(self._due_ms(armed))
-        self.state.update((last, seen, armed))
+        self.state.update((last, armed))
         if fired:
             yield self._emit(key, fired)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        last, seen, armed = self.state.get()
+        last, armed = self.state.get()
         if armed is not None and self._due_ms(armed) == expiredTimerInfo.getExpiryTimeInMs():
-            self.state.update((last, seen, None))
+            self.state.update((last, None))
             yield self._emit(key, [armed])
 
     def close(self) -> None:
@@ -419,8 +275,7 @@ class ReadingState(StatefulProcessor):
     * list state: the last ``k`` non-null temperatures;
     * map state: event hour -> latest temperature in that hour.
 
-    Each reading emits one row with the state after applying it.  Copies of a
-    reading already applied (order number not above the last one) are skipped.
+    Each reading emits one row with the state after applying it.
     Temperatures travel with a kind code (real, NaN, null).
     """
 
@@ -430,7 +285,7 @@ class ReadingState(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.value = handle.getValueState("value", StructType([
             StructField("n", LongType()), StructField("last", DoubleType()),
-            StructField("last_kind", IntegerType()), StructField("seen", LongType()),
+            StructField("last_kind", IntegerType()),
             StructField("min_t", DoubleType()), StructField("min_seq", LongType()),
             StructField("min_ts", LongType()), StructField("sum", DoubleType()),
             StructField("cnt", LongType())]))
@@ -444,17 +299,15 @@ class ReadingState(StatefulProcessor):
         pdf = _gather(rows, [self.order])
         if pdf.empty:
             return
-        n, last, last_kind, seen, min_t, min_seq, min_ts, total, cnt = (
+        n, last, last_kind, min_t, min_seq, min_ts, total, cnt = (
             self.value.get() if self.value.exists()
-            else (0, None, _NULL, np.iinfo("int64").min, None, None, None, 0.0, 0))
+            else (0, None, _NULL, None, None, None, 0.0, 0))
         recent = [(r[0], r[1]) for r in self.recent.get()]
         out = []
         for seq, ts, temp, kind in zip(pdf[self.order].to_numpy(), pdf["timestamp"].to_numpy(),
                                        pdf["temperature"].to_numpy(),
                                        pdf["temp_kind"].to_numpy()):
-            if seq <= seen:
-                continue
-            seen, kind = int(seq), int(kind)
+            kind = int(kind)
             prev, prev_kind = last, last_kind
             n += 1
             value = float(temp) if kind == _REAL else None
@@ -467,12 +320,12 @@ class ReadingState(StatefulProcessor):
                 total += value
                 cnt += 1
             last, last_kind = value, kind
-            out.append((seen, n, prev, prev_kind, [r[0] for r in recent],
+            out.append((int(seq), n, prev, prev_kind, [r[0] for r in recent],
                         [r[1] for r in recent], min_seq, min_ts, min_t,
                         total / cnt if cnt else None))
         if not out:
             return
-        self.value.update((n, last, last_kind, seen, min_t, min_seq, min_ts, total, cnt))
+        self.value.update((n, last, last_kind, min_t, min_seq, min_ts, total, cnt))
         self.recent.clear()
         if recent:
             self.recent.put(recent)

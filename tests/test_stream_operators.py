@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from kelvin.operators import running, topk
 from kelvin.sources import tables
-from kelvin.streaming import aggregates, runner, stateful
+from kelvin.streaming import aggregates, ordered, runner, stateful
 
 
-def _stream(spark, sf001, scratch, parts=4, dedup=True):
+def _stream(spark, sf001, scratch, parts=4):
     table = pq.read_table(os.path.join(sf001, "sensor_readings.parquet"))
     target = os.path.join(scratch, "data", "sensor_readings.parquet")
     os.makedirs(target)
     step = -(-table.num_rows // parts)
-    for i in range(parts):
+    for i in (2, 0, 3, 1)[:parts]:  # files arrive in any order
         pq.write_table(table.slice(i * step, step), os.path.join(target, f"p{i:02d}.parquet"))
     src = tables.stream_table(spark, os.path.join(scratch, "data"), "sensor_readings", 1)
-    return runner.dedup_stream(src) if dedup else src
+    return ordered.landed(src, os.path.join(scratch, "input"))
 
 
 def _run(df, path, mode="append"):
@@ -59,8 +59,7 @@ def test_top_k_stream_final_state(spark, sf001, scratch):
 
 
 def test_event_timers_fire_once(spark, sf001, scratch):
-    # Copies of a reading register the same timer, which coalesces.
-    src = _stream(spark, sf001, scratch, dedup=False)
+    src = _stream(spark, sf001, scratch)
     timed = aggregates.event_time(src, delay="0 seconds")
     out = os.path.join(scratch, "timers")
     _run(stateful.event_timer_stream(timed.select("id", "timestamp", "ts"), 60), out)
@@ -68,8 +67,10 @@ def test_event_timers_fire_once(spark, sf001, scratch):
     assert fired.count() == fired.distinct().count()
     expected = tables.readings(spark, sf001, ["id", "timestamp"]).select(
         "id", (F.col("timestamp") + 60).alias("fire_at")).distinct()
-    # Timers at or before the final watermark have fired; later ones wait for more input.
-    assert fired.subtract(expected).count() == 0
+    # Timers up to the final watermark have fired; later ones wait for more input.
+    last = expected.agg(F.max("fire_at")).first()[0] - 60
+    assert sorted(map(tuple, fired.collect())) == sorted(
+        map(tuple, expected.where(F.col("fire_at") <= last).collect()))
 
 
 def test_windows_and_counts_stream(spark, sf001, scratch):
@@ -83,7 +84,7 @@ def test_windows_and_counts_stream(spark, sf001, scratch):
     batch = tables.distinct_readings(tables.readings(spark, sf001, ["seq", "id"])) \
         .groupBy("id").count().collect()
     assert got == {r.id: r["count"] for r in batch}
-    timed = aggregates.event_time(_stream(spark, sf001, os.path.join(scratch, "e"), dedup=False),
+    timed = aggregates.event_time(_stream(spark, sf001, os.path.join(scratch, "e")),
                                   delay="1 second").dropDuplicatesWithinWatermark(["seq"])
     wins = os.path.join(scratch, "wins")
     _run(aggregates.window_stream(timed, "10 seconds", [F.count(F.lit(1)).alias("cnt")]), wins)
@@ -94,7 +95,7 @@ def test_windows_and_counts_stream(spark, sf001, scratch):
 def test_rising_alert_stream_matches_table_form(spark, sf001, scratch):
     from kelvin.operators.alerts import rising_alerts
 
-    src = _stream(spark, sf001, scratch, dedup=False).where(
+    src = _stream(spark, sf001, scratch).where(
         F.col("temperature").isNotNull() & ~F.isnan("temperature"))
     clocked = src.withWatermark("arrival_ts", "0 seconds")
     out = os.path.join(scratch, "rising")
@@ -112,7 +113,7 @@ def test_rising_alert_stream_matches_table_form(spark, sf001, scratch):
 
 
 def test_reading_state_stream_matches_table_forms(spark, sf001, scratch):
-    src = _stream(spark, sf001, scratch, dedup=False)
+    src = _stream(spark, sf001, scratch)
     out = os.path.join(scratch, "state")
     _run(stateful.reading_state_stream(src.select("seq", "id", "timestamp", "temperature")), out)
     got = {r.seq: r for r in spark.read.parquet(out).collect()}

@@ -150,16 +150,60 @@ def test_tumbling_with_lateness_stream_equals_table_form(spark, sf001, scratch):
         event_windows.tumbling_min_late_rows(spark, sf001))
 
 
-def test_deduplication_accepts_files_in_any_order(spark, sf001, scratch):
-    """Four part files, the middle two swapped, one per micro-batch: no reading is lost."""
+def _swapped(spark, sf001: str, folder: str) -> str:
+    """The readings in four part files, of which the middle two arrive in the wrong order."""
     table = spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet"))
     edges = table.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
     part = sum((table.seq > e).cast("int") for e in edges)
-    target = os.path.join(scratch, "sensor_readings.parquet")
+    target = os.path.join(folder, "sensor_readings.parquet")
     for i in (0, 2, 1, 3):
         table.where(part == i).coalesce(1).write.mode("append").parquet(target)
         time.sleep(1.1)  # Spark orders new files by their modification time
-    clean = streams.dedup_redeliveries(spark, scratch, run=os.path.join(scratch, "run"),
-                                       max_files_per_trigger=1)
-    assert sorted(r.seq for r in clean.select("seq").collect()) == sorted(
-        r.seq for r in table.select("seq").distinct().collect())
+    return folder
+
+
+def test_files_may_arrive_in_any_order(spark, sf001, scratch):
+    """One file per micro-batch: no reading is lost, and results equal the table forms."""
+    data = _swapped(spark, sf001, os.path.join(scratch, "data"))
+    for stream, table in ((streams.dedup_redeliveries, reports.dedup_redeliveries),
+                          (streams.jump_alert_checkpointed, keyed_state.jump_alerts),
+                          (streams.streaming_window_final_results,
+                           event_windows.streaming_window_final_results),
+                          (streams.rising_temperature_alert,
+                           keyed_state.rising_temperature_alert)):
+        found = stream(spark, data, run=os.path.join(scratch, stream.__name__),
+                       max_files_per_trigger=1)
+        assert spark_rows(found) == spark_rows(table(spark, sf001)), stream.__name__
+
+
+def test_readings_of_a_later_run_that_come_too_late_are_listed(spark, sf001, scratch):
+    data, hold = os.path.join(scratch, "data"), os.path.join(scratch, "hold")
+    target = _split(sf001, "sensor_readings", data, 3)
+    os.makedirs(hold)
+    os.rename(os.path.join(target, "part-001.parquet"), os.path.join(hold, "part-001.parquet"))
+    run = os.path.join(scratch, "run")
+    first = spark_rows(streams.jump_alert_checkpointed(spark, data, run=run))
+    _restore(target, hold)
+    assert spark_rows(streams.jump_alert_checkpointed(spark, data, run=run)) == first
+    middle = spark.read.parquet(os.path.join(target, "part-001.parquet"))
+    others = spark.read.parquet(*(os.path.join(target, f"part-00{i}.parquet") for i in (0, 2)))
+    missed = middle.join(others, "seq", "left_anti").where(
+        "temperature IS NOT NULL AND NOT isnan(temperature)")
+    late = sorted(r.seq for r in streams.late_jump_readings(spark, run).collect())
+    assert late == sorted(r.seq for r in missed.select("seq").distinct().collect())
+
+
+def test_word_count_goes_on_with_other_partitions(spark, sf001, scratch):
+    data, hold = os.path.join(scratch, "data"), os.path.join(scratch, "hold")
+    target = _split(sf001, "text_lines", data, 4)
+    _keep_first(target, 2, hold)
+    run = os.path.join(scratch, "run")
+    streams.streaming_word_count(spark, data, run=run)
+    _restore(target, hold)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        found = spark_rows(streams.streaming_word_count(spark, data, run=run))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == spark_rows(text.streaming_word_count_table(spark, sf001))
