@@ -98,6 +98,44 @@ average = ColumnAggregate(
     result=lambda acc: acc["sum"].cast("double") / acc["count"])
 
 
+@dataclass(frozen=True)
+class TableAggregate:
+    """An aggregate that gives several rows for each group, in three parts of the user's own.
+
+    ``accumulate`` names the accumulators and gives each as an aggregate of the
+    rows; ``merge`` gives each as an aggregate of partial accumulators; ``emit``
+    turns the merged accumulators into structs, one for each output row.  Any
+    split of a group's rows must lead to the same accumulators.
+    """
+
+    accumulate: Callable[[], dict[str, Column]]
+    merge: Callable[[dict[str, Column]], dict[str, Column]]
+    emit: Callable[[dict[str, Column]], list[Column]]
+
+
+_TABLE_AGGREGATES: dict[str, TableAggregate] = {}
+
+
+def register_table_aggregate(name: str, aggregate: TableAggregate) -> str:
+    """Make ``aggregate`` available to ``table_aggregate`` under ``name``."""
+    _TABLE_AGGREGATES[name] = aggregate
+    return name
+
+
+def table_aggregate(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and the emitted columns of a registered table aggregate.
+
+    Each partition's rows of a group are accumulated first, then merged.
+    """
+    found = _TABLE_AGGREGATES[name]
+    parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*keys, "_part").agg(
+        *(column.alias(field) for field, column in found.accumulate().items()))
+    fields = {field: F.col(field) for field in parts.columns if field not in (*keys, "_part")}
+    whole = parts.groupBy(*keys).agg(
+        *(column.alias(field) for field, column in found.merge(fields).items()))
+    return whole.select(*keys, F.inline(F.array(*found.emit(fields))))
+
+
 def register_pandas_aggregate(spark: SparkSession, name: str,
                               fn: Callable[[pd.Series], float],
                               return_type: str = "double") -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kelvin.plans import (event_windows, ingest, keyed_state, outputs, projections, reports,
-                          streams, text, user_functions)
+                          sensor_reports, streams, text, user_functions)
 from tests.helpers import duck, duck_rows, spark_rows
 
 CASES = {
@@ -141,6 +141,18 @@ CASES = {
     "tumbling_min_late_rows": (event_windows.tumbling_min_late_rows,
                                event_windows.TUMBLING_MIN_LATE_ROWS_SQL),
     "line_quarantine": (ingest.line_quarantine, ingest.LINE_QUARANTINE_SQL),
+    "sensor_outages": (sensor_reports.sensor_outages,
+                      sensor_reports.SENSOR_OUTAGES_SQL),
+    "high_temperature_episodes": (sensor_reports.high_temperature_episodes,
+                                 sensor_reports.HIGH_TEMPERATURE_EPISODES_SQL),
+    "daily_sensor_alert_report": (sensor_reports.daily_sensor_alert_report,
+                                 sensor_reports.DAILY_SENSOR_ALERT_REPORT_SQL),
+    "watermark_delay_coverage": (sensor_reports.watermark_delay_coverage,
+                                sensor_reports.WATERMARK_DELAY_COVERAGE_SQL),
+    "average_changelog_retract": (sensor_reports.average_changelog_retract,
+                                 sensor_reports.AVERAGE_CHANGELOG_RETRACT_SQL),
+    "extreme_temperatures_udf": (sensor_reports.extreme_temperatures_udf,
+                                sensor_reports.EXTREME_TEMPERATURES_UDF_SQL),
     "topic_quarantine": (ingest.topic_quarantine, ingest.TOPIC_QUARANTINE_SQL),
 }
 
