@@ -18,7 +18,7 @@ for it is *on time* while ``watermark < end``, a *late update* while
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvin.operators.scan import Fold, running
@@ -84,3 +84,41 @@ def too_late_sliding(marked: DataFrame, size: int, slide: int, lateness: int,
     """
     last_end = tumbling_start(F.col(seconds), slide) + size
     return F.coalesce(F.col(watermark) >= last_end + F.lit(lateness), F.lit(False))
+
+
+FIRED = ("output string, id string, window_start long, n long, temperature double, "
+         "timestamp long, seq long")
+
+
+def window_firings(classified: DataFrame, before: DataFrame) -> DataFrame:
+    """Every result of each sensor's windows, and the readings that came too late for one.
+
+    The on-time readings of a window fire one ``result`` together.  Every late
+    update then fires a corrected one over all readings accepted so far.  Too-late
+    readings are in the output ``late``.  ``classified`` comes from
+    ``classify_tumbling`` and ``before`` holds the firings of earlier runs, on
+    which new ones build.  Both have the columns of ``FIRED``.
+    """
+    window = ["output", "id", "window_start"]
+    late = F.col("output") == "late"
+    temperature = F.col("temperature")
+    rows = classified.select(
+        F.when(F.col("outcome") == TOO_LATE, "late").otherwise("result").alias("output"), "id",
+        F.col("_wstart").alias("window_start"), "seq", "timestamp", "temperature",
+        F.when(F.col("outcome") != ON_TIME, F.col("seq")).alias("alone"))
+    parts = rows.groupBy(*window, "alone").agg(
+        F.max("seq").alias("seq"), F.max_by("timestamp", "seq").alias("timestamp"),
+        F.min(F.when(~F.isnan(temperature), temperature)).alias("lowest"),
+        F.max_by("temperature", "seq").alias("temperature"))
+    last = before.groupBy(*window).agg(
+        F.max("n").alias("fired"), F.max(F.struct("seq", "timestamp")).alias("newest"),
+        F.min("temperature").alias("lowest_before"))
+    so_far = Window.partitionBy(*window).orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    newest = F.greatest(F.struct("seq", "timestamp"), "newest")
+    lowest = F.least(F.min("lowest").over(so_far), "lowest_before")
+    return parts.join(last, window, "left").select(
+        *window, (F.count("*").over(so_far) + F.coalesce("fired", F.lit(0))).alias("n"),
+        F.when(late, temperature).otherwise(lowest).alias("temperature"),
+        F.when(late, F.col("timestamp")).otherwise(newest["timestamp"]).alias("timestamp"),
+        F.when(late, F.col("seq")).otherwise(newest["seq"]).alias("seq"))

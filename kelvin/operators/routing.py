@@ -55,13 +55,6 @@ def tagged_selections(tagged: DataFrame, selections: dict[str, list[str]],
     return tagged.withColumn(out, F.explode(F.filter(names, lambda x: x.isNotNull())))
 
 
-def connect_map(high: DataFrame, low: DataFrame, high_status: str = "warning",
-                low_status: str = "normal", out: str = "status") -> DataFrame:
-    """Merge two differently tagged streams into one with a status column."""
-    return (high.withColumn(out, F.lit(high_status))
-            .unionByName(low.withColumn(out, F.lit(low_status)), allowMissingColumns=True))
-
-
 def id_prefix(df: DataFrame, prefix: str, col: str = "id") -> DataFrame:
     """Rows whose id begins with ``prefix`` exactly (case-sensitive, untrimmed)."""
     return df.where(F.col(col).startswith(prefix))

@@ -11,6 +11,8 @@ from kelvin.operators import quality, windows
 from kelvin.operators.windows import exact_avg, min_real
 from kelvin.plans.common import (DECODED_RECORDS_CTE, PARSED_LINES_CTE, decoded_records,
                                  double_text_sql, parsed_lines)
+from kelvin.session import run_dir
+from kelvin.sinks import files
 from kelvin.sources import lines as line_parser
 from kelvin.sources import tables, topic
 
@@ -18,8 +20,14 @@ from kelvin.sources import tables, topic
 
 
 def parse_lines_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its ``bad`` flag and, when good, the parsed reading."""
-    return parsed_lines(spark, folder)
+    """Every line with its ``bad`` flag and, when good, the parsed reading.
+
+    One pass writes the readings and the quarantine, which keeps the bad lines' text.
+    """
+    parsed = parsed_lines(spark, folder, ["line_id", "line"])
+    written = files.write_outputs(parsed.withColumn("line", F.when(F.col("bad"), F.col("line"))),
+                                  "bad", f"{run_dir(spark, 'parsed-lines')}/out")
+    return written.drop("line")
 
 
 PARSE_LINES_WITH_QUARANTINE_SQL = f"""WITH {PARSED_LINES_CTE}
@@ -61,9 +69,6 @@ SELECT p_id AS id, p_temp AS temp FROM parsed_typed WHERE NOT bad AND p_id = 'se
 def csv_table_select_to_csv(spark: SparkSession, folder: str,
                             out_path: str | None = None) -> DataFrame:
     """sensor_1's ``id, temperature`` appended by position into a CSV table, read back."""
-    from kelvin.session import run_dir
-    from kelvin.sinks import files
-
     rows = _sensor_1_lines(spark, folder).select("id", "temperature")
     target = out_path or f"{run_dir(spark, 'csv-table')}/out"
     files.insert_into_csv_table(rows, target, ["id", "temperature"])

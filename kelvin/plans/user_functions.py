@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -12,15 +13,13 @@ from pyspark.sql import functions as F
 from kelvin.functions import hashing, user
 from kelvin.operators import topk
 from kelvin.operators.words import split_keep_inner
-from kelvin.plans.common import READINGS_CTE, delivered, readings
+from kelvin.plans.common import READINGS_CTE, readings
 
 
 def hash_code_udf(spark: SparkSession, folder: str, factor: int = 23) -> DataFrame:
     """Each reading with ``hash_code(id)``: string hash times ``factor`` minus 10000."""
-    raw = delivered(spark, folder, ["seq", "id", "timestamp"])
-    out = hashing.with_scaled_hash(raw.distinct(), "id", "hash_code", factor,
-                                   values=raw)
-    return out.select("seq", "id", "timestamp", "hash_code")
+    df = readings(spark, folder, ["seq", "id", "timestamp"])
+    return df.withColumn("hash_code", hashing.scaled_hash(F.col("id"), factor))
 
 
 # The JVM string hash over UTF-16 code units (a character above U+FFFF is two
@@ -127,6 +126,9 @@ class _Converter:
         self.task = uuid.uuid4().hex[:8]
         self.rows = 0
 
+    def close(self) -> None:
+        logging.getLogger(__name__).info("task %s converted %d readings", self.task, self.rows)
+
 
 def _to_fahrenheit(conv: _Converter, batch: pd.DataFrame) -> pd.DataFrame:
     kept = batch[batch["temperature"].notna()]
@@ -142,7 +144,8 @@ def rich_map_setup_teardown(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = readings(spark, folder, ["seq", "id", "temperature"])
     return user.map_partitions_with_setup(
-        df, _Converter, _to_fahrenheit, "seq BIGINT, id STRING, fahrenheit DOUBLE")
+        df, _Converter, _to_fahrenheit, "seq BIGINT, id STRING, fahrenheit DOUBLE",
+        teardown=_Converter.close)
 
 
 class _LineWriter:
@@ -172,7 +175,8 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
 
     The callback opens one JSON-lines file per partition through
     ``pyarrow.fs``, so the folder may be local or on a distributed file system,
-    and the job returns what the callbacks received, read back from there.
+    and the job returns what the callbacks received, read back from there.  A
+    repeated task writes its partition's file anew, so no row is there twice.
     """
     from kelvin.session import run_dir
     from kelvin.streaming.callbacks import foreach_partition
@@ -182,10 +186,13 @@ def foreach_callback_sink(spark: SparkSession, folder: str,
 
     def open_file():
         from pyarrow import fs
+        from pyspark import TaskContext
+
         uri = target if "://" in target else "file://" + os.path.abspath(
             target.removeprefix("file:"))
         filesystem, base = fs.FileSystem.from_uri(uri)
-        return _LineWriter(filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.jsonl"))
+        part = TaskContext.get().partitionId()
+        return _LineWriter(filesystem.open_output_stream(f"{base}/part-{part:05d}.jsonl"))
 
     def handle(writer, row):
         import json

@@ -74,3 +74,12 @@ def stream_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start(path)
+
+
+def write_outputs(df: DataFrame, by: str, path: str) -> DataFrame:
+    """Write the rows of every value of ``by`` into a folder of its own, in one pass.
+
+    ``path`` must not exist yet.  Returns what was written.
+    """
+    df.write.mode("errorifexists").partitionBy(by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

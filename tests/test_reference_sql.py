@@ -141,6 +141,9 @@ CASES = {
     "tumbling_min_late_rows": (event_windows.tumbling_min_late_rows,
                                event_windows.TUMBLING_MIN_LATE_ROWS_SQL),
     "line_quarantine": (ingest.line_quarantine, ingest.LINE_QUARANTINE_SQL),
+    "streaming_tumbling_min_with_late_output": (
+        streams.streaming_tumbling_min_with_late_output,
+        streams.STREAMING_TUMBLING_MIN_WITH_LATE_OUTPUT_SQL),
     "sensor_outages": (sensor_reports.sensor_outages,
                       sensor_reports.SENSOR_OUTAGES_SQL),
     "high_temperature_episodes": (sensor_reports.high_temperature_episodes,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import time
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 
 from kelvin.plans import event_windows, keyed_state, streams, text
 from kelvin.plans import reports
+from kelvin.sources.tables import READINGS_SCHEMA
 from tests.helpers import spark_rows
 
 
@@ -207,3 +209,25 @@ def test_word_count_goes_on_with_other_partitions(spark, sf001, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found == spark_rows(text.streaming_word_count_table(spark, sf001))
+
+
+def test_window_firings_over_two_runs(spark, scratch):
+    """Later runs go on counting firings; a correction covers the readings of earlier runs."""
+    at = datetime.datetime(2025, 6, 1, tzinfo=datetime.timezone.utc)
+    target = os.path.join(scratch, "sensor_readings.parquet")
+    run = os.path.join(scratch, "run")
+
+    def fired(*rows):
+        table = spark.createDataFrame([(s, "a", t, v, at) for s, t, v in rows],
+                                      READINGS_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(target)
+        found = streams.streaming_tumbling_min_with_late_output(spark, scratch, run=run)
+        return sorted(((r.output, int(r.window_start.replace(
+            tzinfo=datetime.timezone.utc).timestamp()), r.n, r.temperature, r.timestamp)
+            for r in found.collect()), key=str)
+
+    first = [("result", 0, 1, 5.0, 14), ("result", 0, 2, 4.0, 3), ("result", 15, 1, None, 20)]
+    assert fired((1, 2, 5.0), (2, 14, 7.0), (3, 20, None), (4, 3, 4.0)) == first
+    assert fired((5, 1, 9.0), (6, 90, 1.0), (7, 2, 0.5), (7, 2, 0.5)) == sorted(
+        [*first, ("result", 0, 3, 4.0, 1), ("result", 90, 1, 1.0, 90), ("late", 0, 1, 0.5, 2)],
+        key=str)
