@@ -12,9 +12,10 @@ prefix scan:
    the window inside each ``(key, bucket)`` group.
 3. Fold each group into one partial row, take the prefix of those partials
    across earlier buckets of the same key (a table of at most
-   ``keys x buckets`` rows), and join it back.
+   ``keys x buckets`` rows), and join it back.  Where copies are dropped, both
+   steps read the same shuffled rows, so the input is scanned once.
 
-The aggregates are associative (sum, count, min, max, last), so combining the
+The aggregates are associative (sum, count, min, max, last, recent), so combining the
 prefix of earlier buckets with the in-bucket window gives exactly the
 single-window result.  When the data fits one bucket the plain window is used.
 """
@@ -28,28 +29,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+# Key and bucket in one struct.  It is never null, so a join on it adds no filters to one of its
+# sides, which would keep the sides from sharing a shuffle; and null keys meet like others.
+GROUP = "_bucket_group"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-_OPS = ("sum", "count", "min", "max", "last")
+_OPS = ("sum", "count", "min", "max", "last", "recent")
 
 
 @dataclass(frozen=True)
 class Fold:
     """One running aggregate.
 
-    ``op`` is ``sum``, ``count``, ``min``, ``max`` or ``last`` (the value of
-    ``expr`` on the latest row of the frame, nulls included).  With
+    ``op`` is ``sum``, ``count``, ``min``, ``max``, ``last`` (the value of
+    ``expr`` on the latest row of the frame, nulls included) or ``recent`` (the
+    values on its latest ``size`` rows, oldest first, nulls included).  With
     ``inclusive=False`` the frame ends at the row before the current one, which
-    gives "previous" and "greatest so far, before this row".
+    gives "previous" and "greatest so far, before this row"; ``recent`` always
+    includes the current row.  ``expr`` must not use the key columns.
     """
 
     name: str
     op: str
     expr: Column | str
     inclusive: bool = True
+    size: int = 0
 
     def __post_init__(self):
         if self.op not in _OPS:
             raise ValueError(f"unknown fold {self.op!r}; use one of {_OPS}")
+        if self.op == "recent" and (self.size < 1 or not self.inclusive):
+            raise ValueError("recent needs a size of 1 or more and includes the current row")
 
     def column(self) -> Column:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
@@ -78,17 +87,25 @@ def _over(fold: Fold, order: list[str], w) -> Column:
     if fold.op == "last":
         current = F.struct(*[F.col(c) for c in order], fold.column().alias("v"))
         return current if fold.inclusive else F.lag(current).over(w)
+    if fold.op == "recent":
+        return F.collect_list(F.struct(fold.column().alias("v"))).over(
+            w.rowsBetween(1 - fold.size, Window.currentRow))
     frame = w.rowsBetween(Window.unboundedPreceding,
                           Window.currentRow if fold.inclusive else -1)
     return _agg(fold, order).over(frame)
 
 
-def _prefix(fold: Fold, total: Column) -> Column:
+def _prefix(fold: Fold, total: Column, w) -> Column:
+    """The totals of all earlier buckets, combined; ``w`` holds a key's buckets in order."""
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    if fold.op == "recent":
+        # Every bucket has a row at least, so ``size`` buckets have enough of them.
+        return F.flatten(F.collect_list(total).over(w.rowsBetween(-fold.size, -1)))
     if fold.op in ("sum", "count"):
-        return F.sum(total)
+        return F.sum(total).over(before)
     if fold.op == "min":
-        return F.min(total)
-    return F.max(total)
+        return F.min(total).over(before)
+    return F.max(total).over(before)
 
 
 def _combine(fold: Fold, before: Column, within: Column) -> Column:
@@ -100,11 +117,14 @@ def _combine(fold: Fold, before: Column, within: Column) -> Column:
                 .otherwise(before + within))
     if fold.op == "min":
         return F.least(before, within)
+    if fold.op == "recent":
+        both = F.concat(before, within)
+        return F.slice(both, F.greatest(F.size(both) - fold.size, F.lit(0)) + 1, fold.size)
     return F.greatest(before, within)
 
 
 def _finish(fold: Fold, value: Column) -> Column:
-    return value.getField("v") if fold.op == "last" else value
+    return value.getField("v") if fold.op in ("last", "recent") else value
 
 
 def bucket_count(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -160,13 +180,13 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
     extra exchange.  With no ``keys`` the
     scan runs over the whole table, still split into balanced buckets.
 
-    A frame that already carries a bucket column (``keep_bucket=True`` on an
-    earlier scan) is scanned with those buckets, so chained scans share one
-    bucketing and one partitioning.
+    A frame from an earlier scan with ``keep_bucket=True`` is scanned with the
+    same buckets, so chained scans share one bucketing and one partitioning.
     """
     keys = list(keys)
     order = list(order)
-    reuse = BUCKET in df.columns
+    columns = [c for c in df.columns if c != GROUP]
+    reuse = GROUP in df.columns
     nb = 2 if reuse else (buckets if buckets is not None
                           else bucket_count(df, rows_per_bucket, min_buckets, rows))
     if nb <= 1 and keys:
@@ -178,31 +198,31 @@ def running(df: DataFrame, keys: list[str], order: list[str], folds: list[Fold],
             parts = parts.withColumn(fold.name, _finish(fold, _over(fold, order, w)))
         return parts
 
-    bucketed = df if reuse else add_bucket(df, order[0], max(nb, 1))
-    group = keys + [BUCKET]
-    parts = bucketed
+    parts = df.drop(*keys)
+    if not reuse:
+        parts = add_bucket(df, order[0], max(nb, 1)).withColumn(
+            GROUP, F.struct(*keys, BUCKET)).drop(*keys, BUCKET)
     if distinct_on:
-        parts = bucketed.repartition(*group).distinct()
+        parts = parts.repartition(GROUP).distinct()
 
-    w = Window.partitionBy(*group).orderBy(*order)
+    w = Window.partitionBy(GROUP).orderBy(*order)
     within = parts
     for i, fold in enumerate(folds):
         within = within.withColumn(f"_within_{i}", _over(fold, order, w))
 
-    totals = parts.groupBy(*group).agg(
-        *[_agg(fold, order).alias(f"_total_{i}") for i, fold in enumerate(folds)])
-    across = (Window.partitionBy(*keys) if keys else Window).orderBy(BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1)
-    prefix = totals.select(
-        *group,
-        *[_prefix(fold, F.col(f"_total_{i}")).over(across).alias(f"_before_{i}")
-          for i, fold in enumerate(folds)])
-
-    out = within.join(prefix, on=group, how="left")
-    for i, fold in enumerate(folds):
-        value = _combine(fold, F.col(f"_before_{i}"), F.col(f"_within_{i}"))
-        out = out.withColumn(fold.name, _finish(fold, value))
-    drop = [f"_within_{i}" for i in range(len(folds))] + [
-        f"_before_{i}" for i in range(len(folds))]
-    out = out.drop(*drop)
-    return out if keep_bucket else out.drop(BUCKET)
+    last = F.struct(*order)
+    totals = within.groupBy(GROUP).agg(*[
+        (F.max_by(f"_within_{i}", last) if fold.op == "recent" else _agg(fold, order))
+        .alias(f"_total_{i}") for i, fold in enumerate(folds)])
+    across = Window.partitionBy(*keys).orderBy(BUCKET)
+    prefix = totals.select("*", f"{GROUP}.*").select(GROUP, *[
+        _prefix(fold, F.col(f"_total_{i}"), across).alias(f"_before_{i}")
+        for i, fold in enumerate(folds)])
+
+    out = within.join(prefix, GROUP, "left")
+    new = {fold.name: _finish(fold, _combine(fold, F.col(f"_before_{i}"), F.col(f"_within_{i}")))
+           for i, fold in enumerate(folds)}
+    return out.select(
+        *[F.col(f"{GROUP}.{c}").alias(c) if c in keys else F.col(c)
+          for c in columns if c not in new],
+        *[value.alias(name) for name, value in new.items()], *([GROUP] if keep_bucket else []))

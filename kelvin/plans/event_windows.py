@@ -226,10 +226,7 @@ def table_over_rows_avg(spark: SparkSession, folder: str, delay: int = 1,
                         **scan) -> DataFrame:
     """Count and average over each reading and the two before it, in event-time order.
 
-    Late readings (at or behind the watermark) are dropped first.  The frame
-    holds at most three rows, so it is computed by numbering each sensor's
-    readings in event-time order (a skew-safe running count) and sending each
-    reading to its own frame and the next two.
+    Late readings (at or behind the watermark) are dropped first.
     """
     from kelvin.operators.scan import Fold, running
 
@@ -237,17 +234,15 @@ def table_over_rows_avg(spark: SparkSession, folder: str, delay: int = 1,
     kept = marked.where(F.col("watermark").isNull()
                         | (F.col("timestamp") > F.col("watermark")))
     scan.setdefault("rows", tables.row_count(spark, folder, "sensor_readings"))
-    numbered = running(kept, ["id"], ["timestamp", "seq"], [Fold("_n", "count", F.lit(1))],
-                       **scan)
-    fanned = numbered.select("id", "seq", "timestamp", "temperature", "_n",
-                             F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_j"))
-    t = F.col("temperature")
-    frames = fanned.groupBy("id", (F.col("_n") + F.col("_j")).alias("_target")).agg(
-        F.max(F.when(F.col("_j") == 0, F.col("seq"))).alias("seq"),
-        F.max(F.when(F.col("_j") == 0, F.col("timestamp"))).alias("_ts"),
-        F.count(F.lit(1)).alias("cnt"), exact_avg(t).alias("avg_temp"))
-    return frames.where(F.col("seq").isNotNull()).select(
-        "seq", "id", F.timestamp_seconds("_ts").alias("ts"), "cnt", "avg_temp")
+    frames = running(kept, ["id"], ["timestamp", "seq"],
+                     [Fold("_frame", "recent", "temperature", size=3)], **scan)
+    real = F.filter("_frame", lambda t: t.isNotNull() & ~F.isnan(t))
+    exact = "decimal(38,18)"
+    total = F.aggregate(real, F.lit(0).cast(exact), lambda a, t: (a + t.cast(exact)).cast(exact))
+    return frames.select(
+        "seq", "id", F.timestamp_seconds("timestamp").alias("ts"),
+        F.size("_frame").cast("long").alias("cnt"),
+        F.when(F.size(real) > 0, total.cast("double") / F.size(real)).alias("avg_temp"))
 
 
 TABLE_OVER_ROWS_AVG_SQL = f"""WITH {READINGS_CTE}, {_WATERMARK_CTE.format(delay=1)},

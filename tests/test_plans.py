@@ -32,3 +32,11 @@ def test_keyed_scan_partitions_by_key(spark, sf01):
 def test_dedup_is_a_hash_aggregate(spark, sf01):
     plan = _plan(projections.reading_label_projection(spark, sf01))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_bucketed_scan_reads_its_input_once(spark, sf01):
+    found = keyed_state.running_min_by(spark, sf01, rows_per_bucket=12_000)
+    assert found.count() > 0
+    found.collect()
+    plan = _plan(found).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan

@@ -16,7 +16,7 @@ def _frame(spark, n=3000, keys=5, seed=7):
     rows = []
     for seq in range(n):
         # One hot key holds most rows, as a hot sensor does.
-        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(keys)}"
+        key = "hot" if rnd.random() < 0.5 else rnd.choice([None, *(f"k{i}" for i in range(keys))])
         temp = None if rnd.random() < 0.05 else round(rnd.uniform(-20, 40), 1)
         rows.append((seq * 10 + rnd.randrange(3), key, temp))
     # Repeated deliveries of a few rows (identical copies).
@@ -27,7 +27,8 @@ def _frame(spark, n=3000, keys=5, seed=7):
 def _folds():
     return [Fold("cnt", "count", F.lit(1)), Fold("s", "sum", "temperature"),
             Fold("lo", "min", "temperature"), Fold("hi_before", "max", "temperature", False),
-            Fold("prev", "last", "temperature", False), Fold("cur", "last", "temperature")]
+            Fold("prev", "last", "temperature", False), Fold("cur", "last", "temperature"),
+            Fold("last3", "recent", "temperature", size=3)]
 
 
 def _expected(df, keys):
@@ -40,7 +41,9 @@ def _expected(df, keys):
                     F.min("temperature").over(inc).alias("lo"),
                     F.max("temperature").over(exc).alias("hi_before"),
                     F.lag("temperature").over(w).alias("prev"),
-                    F.col("temperature").alias("cur"))
+                    F.col("temperature").alias("cur"),
+                    F.transform(F.collect_list(F.struct("temperature")).over(
+                        w.rowsBetween(-2, 0)), lambda x: x.temperature).alias("last3"))
 
 
 def _rows(df):
@@ -53,7 +56,7 @@ def _rows(df):
 def test_running_matches_window(spark, buckets, keys):
     df = _frame(spark)
     got = running(df, keys, ["seq"], _folds(), distinct_on=["seq"], buckets=buckets)
-    cols = ["seq", "cnt", "s", "lo", "hi_before", "prev", "cur"]
+    cols = ["seq", "cnt", "s", "lo", "hi_before", "prev", "cur", "last3"]
     assert _rows(got.select(*cols)) == _rows(_expected(df, keys).select(*cols))
 
 
