@@ -32,24 +32,37 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(F.col("_language") != languages.UNDETERMINED).select(*docs.columns)
 
 
+def _new_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have: it is longer than all of its names."""
+    return "_" + max(docs.columns, key=len)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies: the one with the smallest id.
 
-    Of rows that share an id, one stays.
+    If some ids are null or repeat, rows are told apart by a hash of id and text,
+    and the smallest hash stays.  Rows equal in both count as one.
     """
-    found = near_copies.classes(near_copies.find_copies(docs))
-    kept = docs.join(found.where(F.col("class_id") != F.col("doc_id")), "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
+    unclear = not docs.groupBy("doc_id").count().where(
+        F.col("doc_id").isNull() | (F.col("count") > 1)).isEmpty()
+    key = _new_name(docs)
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text") if unclear else F.col("doc_id"))
+    found = near_copies.classes(near_copies.find_copies(rows, key), key)
+    kept = rows.join(found.where(F.col("class_id") != F.col(key)), key, "left_anti")
+    if unclear:
+        kept = kept.dropDuplicates([key])
     return kept.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *docs.columns)
+    """Drop documents that hold a passage of a benchmark item.
+
+    Rows are told apart by a hash of id and text, as ids may be null or repeat.
+    """
+    key = _new_name(docs)
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    leaks = benchmark_leaks.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), key)
+    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
