@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.functions import formatting
@@ -12,7 +12,7 @@ from kelvin.operators.windows import exact_avg, min_real
 from kelvin.plans.common import (DECODED_RECORDS_CTE, PARSED_LINES_CTE, decoded_records,
                                  double_text_sql, parsed_lines)
 from kelvin.session import run_dir
-from kelvin.sinks import files
+from kelvin.sinks import files, stores
 from kelvin.sources import lines as line_parser
 from kelvin.sources import tables, topic
 
@@ -81,10 +81,14 @@ WHERE NOT bad AND p_id = 'sensor_1'"""
 
 
 def count_per_sensor_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid lines per sensor; one JSON document ``{"id", "count"}`` per sensor."""
+    """Valid lines per sensor, kept as one JSON document ``{"id", "count"}`` per sensor."""
     good = line_parser.valid_readings(parsed_lines(spark, folder, []))
     counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-    return counts
+    store = f"{run_dir(spark, 'sensor-counts')}/out"
+    stores.put_in_folder(counts.select("id", F.to_json(F.struct("id", "count")).alias("doc")),
+                         store)
+    documents = stores.read_folder(spark, store, "id string, doc string", "id")
+    return documents.select(F.inline(F.array(F.from_json("doc", "id string, count long"))))
 
 
 COUNT_PER_SENSOR_UPSERT_INDEX_SQL = f"""WITH {PARSED_LINES_CTE}
@@ -126,6 +130,26 @@ def _valid_records(spark: SparkSession, folder: str) -> DataFrame:
     return recs.where(~F.col("bad"))
 
 
+def _publish(spark: SparkSession, folder: str, topic_name: str, columns: dict[str, Column],
+             kept: Column | None = None) -> DataFrame:
+    """Write valid records to a landed topic and bad ones to a quarantine, in one pass.
+
+    ``columns`` are what the topic's records carry beside their position, and
+    ``kept`` selects valid records.  The quarantine keeps the raw payload.
+    Returns what the topic holds.
+    """
+    bad = F.col("bad")
+    records = decoded_records(spark, folder, ["partition", "offset", "value"])
+    if kept is not None:
+        records = records.where(bad | kept)
+    routed = records.select(
+        "partition", "offset", *[F.when(~bad, c).alias(name) for name, c in columns.items()],
+        F.when(bad, F.col("value")).alias("payload"),
+        F.when(bad, "quarantine").otherwise(topic_name).alias("output"))
+    written = files.write_outputs(routed, "output", f"{run_dir(spark, 'topic')}/out")
+    return written.where(F.col("output") == topic_name).select("partition", "offset", *columns)
+
+
 def topic_text_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its payload as UTF-8 text (null when undecodable)."""
     src = tables.read_table(spark, folder, "sensor_messages", ["partition", "offset", "value"])
@@ -138,9 +162,8 @@ FROM sensor_messages"""
 
 def topic_readings_reformat(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records re-published as ``SensorReading(id,ts,temp)`` text."""
-    recs = _valid_records(spark, folder)
-    return recs.select("partition", "offset", formatting.scala_record(
-        F.col("id"), F.col("timestamp"), F.col("temperature")).alias("value"))
+    return _publish(spark, folder, "sinktest", {"value": formatting.scala_record(
+        F.col("id"), F.col("timestamp"), F.col("temperature"))})
 
 
 TOPIC_READINGS_REFORMAT_SQL = f"""WITH {DECODED_RECORDS_CTE}
@@ -151,9 +174,8 @@ FROM records_typed WHERE NOT bad"""
 
 def topic_readings_to_text_and_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records as ``SensorReading1{...}`` lines for a text folder and a topic."""
-    recs = _valid_records(spark, folder)
-    return recs.select("partition", "offset", formatting.java_record(
-        F.col("id"), F.col("timestamp"), F.col("temperature")).alias("line"))
+    return _publish(spark, folder, "sinktest", {"line": formatting.java_record(
+        F.col("id"), F.col("timestamp"), F.col("temperature"))})
 
 
 TOPIC_READINGS_TO_TEXT_AND_TOPIC_SQL = f"""WITH {DECODED_RECORDS_CTE}
@@ -163,10 +185,11 @@ FROM records_typed WHERE NOT bad"""
 
 
 def topic_filter_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """sensor_1's valid records as ``id,temp`` CSV values."""
-    recs = _valid_records(spark, folder).where(F.col("id") == "sensor_1")
-    return recs.select("partition", "offset", "id", F.col("temperature").alias("temp"),
-                       formatting.csv_pair(F.col("id"), F.col("temperature")).alias("value"))
+    """sensor_1's valid records published as ``id,temp`` CSV values."""
+    return _publish(spark, folder, "sinktest", {
+        "id": F.col("id"), "temp": F.col("temperature"),
+        "value": formatting.csv_pair(F.col("id"), F.col("temperature"))},
+        kept=F.col("id") == "sensor_1")
 
 
 TOPIC_FILTER_TO_TOPIC_SQL = f"""WITH {DECODED_RECORDS_CTE}
@@ -185,7 +208,7 @@ SELECT p_id AS id, count(*) AS cnt FROM records_typed WHERE NOT bad GROUP BY p_i
 
 
 def topic_jump_alerts(spark: SparkSession, folder: str, **scan) -> DataFrame:
-    """Jumps above 10 per sensor in producer-time order, from topic records.
+    """Jumps above 10 per sensor in producer-time order, published to topic ``alerts``.
 
     The order is producer time, then partition, then offset, packed into one
     sortable number per record: microseconds, then partition and offset as
@@ -199,8 +222,10 @@ def topic_jump_alerts(spark: SparkSession, folder: str, **scan) -> DataFrame:
     marked = running(staged, ["id"], ["_t", "partition", "offset"],
                      [Fold("_prev", "last", "temperature", inclusive=False)], **scan)
     jump = F.abs(F.col("temperature") - F.col("_prev")) > 10
-    return marked.where(F.col("_prev").isNotNull() & jump).select(
+    alerts = marked.where(F.col("_prev").isNotNull() & jump).select(
         "partition", "offset", "id", F.col("_prev").alias("prev_temperature"), "temperature")
+    return files.write_outputs(alerts.withColumn("output", F.lit("alerts")), "output",
+                               f"{run_dir(spark, 'topic')}/out").drop("output")
 
 
 TOPIC_JUMP_ALERTS_SQL = f"""WITH {DECODED_RECORDS_CTE}, r AS (

@@ -1,9 +1,9 @@
 """Jobs whose result is what a sink finally holds: keyed tables, hashes,
 search indexes and file folders.
 
-Each job computes the final content with Spark (one row per key where the
-last write wins), so the result can be checked without the external store,
-and ``kelvin.sinks`` writes the same rows to a real store.
+Each job writes to a store in a folder of the run and returns what it holds.
+``kelvin.sinks.stores`` has the writers for a real hash or search index and
+``kelvin.sinks.jdbc`` the one for a database; they take the same rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kelvin.functions import dates, formatting
 from kelvin.plans.common import READINGS_CTE, delivered, double_text_sql, readings
+from kelvin.session import run_dir
 from kelvin.sinks import files, stores
 from kelvin.sources import tables
 
@@ -26,10 +27,10 @@ def readings_upsert_last_temperature(spark: SparkSession, folder: str) -> DataFr
     df = delivered(spark, folder, ["seq", "id", "temperature"]).where(
         F.col("temperature").isNotNull())
     last = stores.last_per_key(df, "id", "seq", ["temperature"])
-    target = tables.read_table(spark, folder, "sensor_temp", ["id", "temp"])
-    merged = target.join(last, "id", "full_outer")
-    return merged.select("id", F.when(F.col("temperature").isNotNull(), F.col("temperature"))
-                         .otherwise(F.col("temp")).alias("temp"))
+    store = f"{run_dir(spark, 'sensor-temp')}/out"
+    stores.put_in_folder(tables.read_table(spark, folder, "sensor_temp", ["id", "temp"]), store)
+    stores.put_in_folder(last.toDF("id", "temp"), store, batch=1)
+    return stores.read_folder(spark, store, "id string, temp double", "id")
 
 
 READINGS_UPSERT_LAST_TEMPERATURE_SQL = """WITH last AS (
@@ -45,8 +46,11 @@ def readings_to_hash_store(spark: SparkSession, folder: str) -> DataFrame:
     df = delivered(spark, folder, ["seq", "id", "temperature"]).where(
         F.col("temperature").isNotNull())
     last = stores.last_per_key(df, "id", "seq", ["temperature"])
-    return last.select(F.col("id").alias("field"),
-                       formatting.double_text(F.col("temperature")).alias("value"))
+    store = f"{run_dir(spark, 'hash')}/sensor_temp"
+    stores.put_in_folder(last.select(
+        F.col("id").alias("field"),
+        formatting.double_text(F.col("temperature")).alias("value")), store)
+    return stores.read_folder(spark, store, "field string, value string", "field")
 
 
 READINGS_TO_HASH_STORE_SQL = f"""WITH last AS (
@@ -56,13 +60,20 @@ SELECT id AS field, {double_text_sql('temperature')} AS value FROM last"""
 
 
 def readings_to_search_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One all-string document per reading, under an id derived from the reading."""
-    df = readings(spark, folder, ["seq", "id", "timestamp", "temperature"]).where(
+    """One all-string document per reading, under an id derived from the reading.
+
+    Copies of a reading are written under the same id, so the index keeps one.
+    """
+    df = delivered(spark, folder, ["seq", "id", "timestamp", "temperature"]).where(
         F.col("temperature").isNotNull())
-    return df.select("seq", F.concat(F.lit("reading-"), F.col("seq").cast("string"))
-                     .alias("doc_id"), "id",
-                     formatting.double_text(F.col("temperature")).alias("temperature"),
-                     F.col("timestamp").cast("string").alias("ts"))
+    store = f"{run_dir(spark, 'index')}/sensor"
+    stores.put_in_folder(df.select(
+        "seq", F.concat(F.lit("reading-"), F.col("seq").cast("string")).alias("doc_id"), "id",
+        formatting.double_text(F.col("temperature")).alias("temperature"),
+        F.col("timestamp").cast("string").alias("ts")), store)
+    return stores.read_folder(
+        spark, store, "seq long, doc_id string, id string, temperature string, ts string",
+        "doc_id")
 
 
 READINGS_TO_SEARCH_INDEX_SQL = f"""WITH {READINGS_CTE}
@@ -82,8 +93,11 @@ def readings_versioned_index(spark: SparkSession, folder: str) -> DataFrame:
         F.col("temperature").isNotNull())
     best = F.max_by(F.struct("timestamp", "temperature"),
                     F.struct(F.col("timestamp"), (-F.col("seq")))).alias("_b")
-    return df.groupBy("id").agg(best).select(
-        "id", F.col("_b.timestamp").alias("version"), F.col("_b.temperature").alias("temperature"))
+    store = f"{run_dir(spark, 'versioned-index')}/out"
+    stores.put_in_folder(df.groupBy("id").agg(best).select(
+        "id", F.col("_b.timestamp").alias("version"), "_b.temperature"), store)
+    return stores.read_folder(spark, store, "id string, version long, temperature double", "id",
+                              version="version")
 
 
 READINGS_VERSIONED_INDEX_SQL = """SELECT id, max(timestamp) AS version,
@@ -97,8 +111,6 @@ def readings_csv_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     The job writes into a folder it creates for the run; ``sinks.files.write_csv``
     is the overwriting sink for a folder the caller owns.
     """
-    from kelvin.session import run_dir
-
     df = readings(spark, folder, ["seq", "id", "timestamp", "temperature"])
     target = f"{run_dir(spark, 'csv-overwrite')}/out"
     files.write_csv(df.select("id", "timestamp", "temperature"), target, "overwrite")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.session import ship_package
@@ -109,3 +109,26 @@ def upsert_documents_stream(df: DataFrame, index: str, client_factory: Callable[
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def put_in_folder(df: DataFrame, path: str, batch: int = 0) -> None:
+    """Write rows to a keyed store that is a folder, for jobs without a server to write to.
+
+    Nothing is replaced on disk: ``read_folder`` picks each key's row.  So a
+    batch that is written again under its number changes nothing.
+    """
+    df.withColumn("_batch", F.lit(batch)).write.mode("append").parquet(path)
+
+
+def read_folder(spark: SparkSession, path: str, schema: str, key: str,
+                version: str | None = None) -> DataFrame:
+    """One row per key of a folder that ``put_in_folder`` wrote.
+
+    The last batch wins.  With ``version`` the greatest version does, and of
+    equal ones the first, as in a store with external versions.  The rows of
+    one key within a batch must be equal, or differ in their version.
+    """
+    rows = spark.read.schema(f"{schema}, _batch int").parquet(path)
+    columns = [c for c in rows.columns if c != "_batch"]
+    order = F.struct(version, -F.col("_batch")) if version else F.col("_batch")
+    return last_per_key(rows, key, order, [c for c in columns if c != key]).select(*columns)

@@ -145,3 +145,15 @@ def test_console_output_is_labelled(spark, capsys):
     show_labeled(spark.createDataFrame([("sensor_1", 35.8)], "id STRING, t DOUBLE"), "high")
     printed = capsys.readouterr().out
     assert "label" in printed and "high" in printed and "sensor_1" in printed
+
+
+def test_folder_store_keeps_one_row_per_key_after_replays(spark, scratch):
+    kind = "id string, version long, t double"
+    first = spark.createDataFrame([("a", 5, 1.0), ("b", 5, None)], kind)
+    second = spark.createDataFrame([("a", 4, 2.0), ("b", 5, 3.0), ("c", 1, 4.0)], kind)
+    for batch, rows in ((0, first), (1, second), (1, second), (0, first)):
+        stores.put_in_folder(rows, f"{scratch}/store", batch)
+    last = stores.read_folder(spark, f"{scratch}/store", kind, "id")
+    assert sorted(map(tuple, last.collect())) == [("a", 4, 2.0), ("b", 5, 3.0), ("c", 1, 4.0)]
+    newest = stores.read_folder(spark, f"{scratch}/store", kind, "id", version="version")
+    assert {r.id: r.t for r in newest.collect()} == {"a": 1.0, "b": None, "c": 4.0}
