@@ -45,15 +45,27 @@ SELECT file, count(*) AS lines, count(*) FILTER (WHERE NOT bad) AS valid,
 FROM parsed_typed GROUP BY file"""
 
 
+def _landed_readings(spark: SparkSession, folder: str, kept: Column | None = None) -> DataFrame:
+    """Readings of the valid lines; the pass that writes them also writes the quarantine.
+
+    ``kept`` selects valid lines; bad ones are quarantined with their text in any case.
+    """
+    bad = F.col("bad")
+    parsed = parsed_lines(spark, folder, ["line_id", "line"])
+    if kept is not None:
+        parsed = parsed.where(bad | kept)
+    written = files.write_outputs(parsed.withColumn("line", F.when(bad, F.col("line"))), "bad",
+                                  f"{run_dir(spark, 'landed-readings')}/out")
+    return line_parser.valid_readings(written.drop("line_id", "line"))
+
+
 def _sensor_1_lines(spark: SparkSession, folder: str) -> DataFrame:
-    good = line_parser.valid_readings(parsed_lines(spark, folder, []))
-    return good.where(F.col("id") == "sensor_1")
+    return _landed_readings(spark, folder, F.col("id") == "sensor_1")
 
 
 def table_select_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """``id, temp`` of sensor_1's valid lines, via a named table and SQL."""
-    line_parser.valid_readings(parsed_lines(spark, folder, [])).createOrReplaceTempView(
-        "sensor_input")
+    _landed_readings(spark, folder).createOrReplaceTempView("sensor_input")
     return spark.sql("SELECT id, temperature AS temp FROM sensor_input WHERE id = 'sensor_1'")
 
 
@@ -82,7 +94,7 @@ WHERE NOT bad AND p_id = 'sensor_1'"""
 
 def count_per_sensor_upsert_index(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines per sensor, kept as one JSON document ``{"id", "count"}`` per sensor."""
-    good = line_parser.valid_readings(parsed_lines(spark, folder, []))
+    good = _landed_readings(spark, folder)
     counts = good.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
     store = f"{run_dir(spark, 'sensor-counts')}/out"
     stores.put_in_folder(counts.select("id", F.to_json(F.struct("id", "count")).alias("doc")),
@@ -99,19 +111,18 @@ def landed_lines_hourly_stats(spark: SparkSession, folder: str,
                               out_path: str | None = None) -> DataFrame:
     """Valid lines per sensor and event hour: count, min, max and average.
 
-    With ``out_path`` (a folder that must not exist yet) the table is also
-    written as Parquet, partitioned by day.
+    The table is written as Parquet, partitioned by day, and read back.
+    ``out_path`` names its folder, which must not exist yet.
     """
-    good = line_parser.valid_readings(parsed_lines(spark, folder, []))
+    good = _landed_readings(spark, folder)
     t = F.col("temperature")
     out = windows.windowed(good, windows.event_window("timestamp", "1 hour"), ["id"], [
         F.count(F.lit(1)).alias("cnt"), min_real(t).alias("min_temp"),
         F.max(windows.real(t)).alias("max_temp"), exact_avg(t).alias("avg_temp")])
     out = out.withColumnRenamed("window_start", "hour_start").drop("window_end")
-    if out_path:
-        (out.withColumn("day", utc_parts(F.unix_seconds("hour_start"))["date"])
-         .write.mode("errorifexists").partitionBy("day").parquet(out_path))
-    return out
+    day = utc_parts(F.unix_seconds("hour_start"))["date"]
+    return files.write_outputs(out.withColumn("day", day), "day", out_path or
+                               f"{run_dir(spark, 'hourly-stats')}/out").drop("day")
 
 
 LANDED_LINES_HOURLY_STATS_SQL = f"""WITH {PARSED_LINES_CTE}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kelvin.operators import words
+from kelvin.session import run_dir
 from kelvin.sources import tables
 
 
@@ -13,8 +14,11 @@ def _lines(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count every space-separated token (inner empty tokens included)."""
-    return words.word_count(_lines(spark, folder, ["line"]), keep_empty=True)
+    """Count every space-separated token (inner empty tokens included), written as a table."""
+    counts = words.word_count(_lines(spark, folder, ["line"]), keep_empty=True)
+    path = run_dir(spark, "word-counts")
+    counts.write.mode("append").parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
 
 
 BATCH_WORD_COUNT_SQL = """SELECT word, count(*) AS count FROM (
