@@ -3,14 +3,17 @@
 1.  Documents with the same set of runs form one group, so thousands of exact
     copies are one candidate.
 2.  Each group gets a MinHash signature.  Groups that agree on a whole band of
-    it share a bucket.  In small buckets all pairs are candidates.  In large
-    ones every member is paired with the bucket's first, in the bucket itself
-    and in finer buckets made from more of the signature, so the number of
-    candidates grows with the members and not with their square.
+    it share a bucket.  In small buckets all pairs are candidates.  In crowded
+    ones every member is first paired with the bucket's first only, in the
+    bucket itself and in finer buckets made from more of the signature.
 3.  A candidate's signatures are compared a few values at a time.  As soon as
     the posterior probability that the pair reaches the threshold is below a
     tolerance, it is dropped.  The rest are verified by their exact sets.
 4.  Linked groups are joined into classes.
+5.  Members of a crowded bucket that are still in different classes are compared
+    in blocks.  A block returns only links that join two classes, never all
+    pairs.  The largest class of a bucket is not compared with itself, so a
+    bucket that is one class by then costs nothing.
 
 ``link_counts`` then counts each document's links exactly: members of a class
 are compared in blocks that return counts, never pairs.
@@ -182,8 +185,8 @@ def _buckets(groups: DataFrame, extra: int) -> DataFrame:
     return groups.select("group", F.explode(keys).alias("bucket"))
 
 
-def _candidates(groups: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of groups to compare."""
+def _candidates(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a < b`` of groups to compare, and ``group, bucket`` of the crowded buckets."""
     buckets = _buckets(groups, 0)
     shared = (buckets.groupBy("bucket").agg(F.min("group").alias("a"), F.count("*").alias("n"))
               .where(F.col("n") > 1))
@@ -192,14 +195,59 @@ def _candidates(groups: DataFrame) -> DataFrame:
     small = placed.where(F.col("n").between(3, SMALL_BUCKET))
     pairs = pairs.union(small.select("bucket", F.col("group").alias("a")).join(
         small.select("bucket", F.col("group").alias("b")), "bucket").select("a", "b"))
-    crowded = groups.join(placed.where(F.col("n") > SMALL_BUCKET).select("group").distinct(),
-                          "group", "left_semi")
+    crowded = placed.where(F.col("n") > SMALL_BUCKET).select("group", "bucket")
+    within = groups.join(crowded.select("group").distinct(), "group", "left_semi")
     for extra in FINER:
-        finer = _buckets(crowded, extra)
+        finer = _buckets(within, extra)
         first = (finer.groupBy("bucket").agg(F.min("group").alias("a"), F.count("*").alias("n"))
                  .where(F.col("n") > 1).select("bucket", "a"))
         pairs = pairs.union(finer.join(first, "bucket").select("a", F.col("group").alias("b")))
-    return pairs.where(F.col("a") < F.col("b")).distinct()
+    return pairs.where(F.col("a") < F.col("b")).distinct(), crowded
+
+
+def _joining_links(crowded: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join different classes of ``known`` within a crowded bucket.
+
+    Members outside a bucket's largest class fill the first blocks, those of the
+    largest class the others.  Each of the first blocks meets every block.
+    """
+    rows = crowded.join(known, "group", "left").withColumn("class", F.coalesce("class", "group"))
+    sizes = (rows.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
+             .where(F.col("size") > F.col("main.n"))
+             .select("bucket", F.col("main.class").alias("main"),
+                     F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("first_blocks"),
+                     F.ceil(F.col("main.n") / BLOCK).alias("main_blocks")))
+    outside, place = F.col("class") != F.col("main"), F.xxhash64("group")
+    blocks = (rows.join(sizes, "bucket")
+              .withColumn("own", F.when(outside, F.pmod(place, "first_blocks")).otherwise(
+                  F.col("first_blocks") + F.pmod(place, "main_blocks")))
+              .withColumn("last", F.col("first_blocks") - 1
+                          + F.when(outside, F.col("main_blocks")).otherwise(0))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+              .join(sets, "group")
+              .select("bucket", F.least("own", "other").alias("low"),
+                      F.greatest("own", "other").alias("high"), "own", "group", "class", "runs"))
+
+    def link(block: pa.Table) -> pa.Table:
+        group, part, own = (block.column(c).to_numpy() for c in ("group", "class", "own"))
+        low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
+        sets = [np.frombuffer(x, np.uint64) for x in block.column("runs").to_pylist()]
+        signatures = minhash(sets)
+        part, found = part.copy(), []
+        for i in np.flatnonzero(own == low):
+            others = np.flatnonzero((own == high) & (part != part[i])
+                                    & ((low != high) | (group > group[i])))
+            near = others[plausible(np.broadcast_to(signatures[i], (len(others), VALUES)),
+                                    signatures[others])]
+            for j in near:
+                if part[j] != part[i] and similar(sets[i], sets[j]):
+                    part[part == part[j]] = part[i]
+                    found.append((group[i], group[j]))
+        ends = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+    return blocks.groupBy("bucket", "low", "high").applyInArrow(link, "a long, b long").distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -244,7 +292,8 @@ def find_copies(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Co
         return pa.array(plausible(*(_rows(x, np.uint32, VALUES) for x in (left, right))))
 
     signature = groups.select("group", "signature")
-    pairs = _staged(_candidates(signature), "candidates")
+    pairs, crowded = _candidates(signature)
+    pairs = _staged(pairs, "candidates")
     near = _only(signature, _ends(pairs), "group")
     pairs = _staged(pairs.join(near.toDF("a", "left"), "a").join(near.toDF("b", "right"), "b")
                     .where(F.arrow_udf(likely, T.BooleanType())("left", "right"))
@@ -259,13 +308,19 @@ def find_copies(texts: DataFrame, key: str = "doc_id", text: str = "text") -> Co
         return pa.array([similar(*(np.frombuffer(x, np.uint64) for x in pair)) for pair in
                          zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
 
-    sets = _staged(_only(source, _ends(pairs), "key").select(
+    compared = _staged(_ends(pairs).union(crowded.select("group")).distinct(), "compared")
+    sets = _staged(_only(source, compared, "key").select(
         F.col("key").alias("group"), F.arrow_udf(read, T.BinaryType())("text").alias("runs"))
         .groupBy("group").agg(F.min("runs").alias("runs")), "sets")
     links = _staged(pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
                     .where(F.arrow_udf(verify, T.BooleanType())("left", "right"))
                     .select("a", "b"), "links")
-    return Copies(members, groups.select("group", "copies", "signature"), sets, connect(links))
+    known = connect(links)
+    more = _staged(_joining_links(crowded, known, sets), "links")
+    if not more.isEmpty():
+        known = connect(known.select(F.col("class").alias("a"), F.col("group").alias("b"))
+                        .union(more))
+    return Copies(members, groups.select("group", "copies", "signature"), sets, known)
 
 
 def classes(copies: Copies, key: str = "doc_id") -> DataFrame:
