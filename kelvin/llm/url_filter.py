@@ -7,8 +7,9 @@ together (``cheappillsonline``), so each part of a host or path is cut into the
 most probable sequence of dictionary words (unigram Viterbi) before it is
 scored.
 
-The dictionary is a word list in order of frequency; its probabilities follow
-from the ranks and from how often each word stands alone in the addresses.
+The dictionary is a word list in order of frequency, with the words for unwanted
+topics added; its probabilities follow from the ranks and from how often each
+word stands alone in the addresses.
 The classifier is trained on all addresses: those with a word that names an
 unwanted topic are examples to block, the others to allow.  So it learns the
 words that go along with such topics.  A null address, or one without ``://``,
@@ -143,6 +144,16 @@ def word_costs(urls: DataFrame, url: str, words: Sequence[str]) -> dict[str, flo
     return {w: math.log(total / n) for w, n in counts.items()}
 
 
+def keep_whole(costs: dict[str, float], words: Sequence[str]) -> dict[str, float]:
+    """``costs`` with each of ``words`` cheap enough not to be cut into others."""
+    costs, letter = dict(costs), max(costs.values(), default=1.0)
+    for word in words:
+        parts = segment(word, costs)
+        if parts != [word]:
+            costs[word] = 0.9 * sum(costs.get(p, letter * len(p)) for p in parts)
+    return costs
+
+
 def train(urls: DataFrame, words: Sequence[str], url: str = "url",
           unwanted: Sequence[str] = UNWANTED_WORDS, size: int = 1 << 16,
           background: float = 100.0) -> UrlModel:
@@ -153,7 +164,9 @@ def train(urls: DataFrame, words: Sequence[str], url: str = "url",
     """
     spark = urls.sparkSession
     ship_package(spark)
-    costs = word_costs(urls, url, words)
+    known = set(words)
+    costs = keep_whole(word_costs(urls, url, [*words, *(w for w in unwanted if w not in known)]),
+                       unwanted)
     shared = spark.sparkContext.broadcast(costs)
     topics = frozenset(unwanted)
 
