@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"[A-Za-z0-9_%+][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+"
-PHONE = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
 ABROAD = r"\+[2-9]\d{0,2}[ .-]?(?:\(?\d{1,4}\)?[ .-]?){2,5}\d{2,4}"
 CARD = r"\d{13,19}|(?:\d{4} ){3}\d{1,7}|(?:\d{4}-){3}\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
@@ -124,18 +124,30 @@ def _card(key: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Area codes and exchanges begin with 2 to 9; the country code stays."""
+    """The country code stays.
+
+    Numbers whose area code and exchange both begin with 2 to 9 are permuted
+    among themselves, and so are all others.
+    """
     digits = _digits(value)
     own = F.substring(digits, -10, 10)
 
     def part(first: int, size: int) -> Column:
         return F.substring(own, first, size).cast("long")
 
-    moved = permute(key, part(1, 3) - 200, (part(4, 3) - 200) * 10_000 + part(7, 4),
-                    800, 8_000_000)
+    area, exchange, line = part(1, 3), part(4, 3), part(7, 4)
+    moved = permute(key, area - 200, (exchange - 200) * 10_000 + line, 800, 8_000_000)
+    usual = F.concat((moved.high + 200).cast("string"), (moved.low + 2_000_000).cast("string"))
+    # The others: 200 areas with 1000 exchanges each, then 800 areas with 200 each.
+    other = permute(key, F.when(area < 200, area * 1000 + exchange).otherwise(
+        200_000 + (area - 200) * 200 + exchange), line, 360_000, 10_000)
+    late = other.high - 200_000
+    front = F.when(late < 0, other.high).otherwise(
+        (F.floor(late / 200) + 200) * 1000 + late % 200)
     return _fill(value, F.concat(
         F.substring(digits, F.lit(1), F.length(digits) - 10),
-        (moved.high + 200).cast("string"), (moved.low + 2_000_000).cast("string")))
+        F.when((area >= 200) & (exchange >= 200), usual).otherwise(
+            F.format_string("%06d%04d", front, other.low))))
 
 
 def _abroad(key: str, value: Column) -> Column:
