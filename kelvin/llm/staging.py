@@ -1,0 +1,14 @@
+"""Intermediate tables that outlive the executors that made them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from kelvin.session import run_dir
+
+
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written below the shared work folder and read back, which cuts their lineage."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
