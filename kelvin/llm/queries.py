@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm import (benchmark_leaks, languages, main_text, near_copies, nearest, ngram_scores,
-                        packing, pseudonyms, shards, url_filter)
+from kelvin.llm import (benchmark_leaks, languages, main_text, near_copies, near_dedup, nearest,
+                        ngram_scores, packing, pseudonyms, ranked_search, shards, url_filter)
 from kelvin.llm.url_filter import Rule
 from kelvin.sources.tables import read_table
 
@@ -113,3 +113,14 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"))
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its near-duplicate component and whether it is the one kept."""
+    return near_dedup.deduplicate(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return ranked_search.rank(read_table(spark, folder, "documents", ["doc_id", "text"]),
+                              read_table(spark, folder, "benchmark", ["item_id", "text"]), k=50)

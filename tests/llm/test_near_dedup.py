@@ -92,7 +92,7 @@ def test_repeated_ids_stay_documents_of_their_own(spark):
             (None, "a text without id " * 9, "", ""), (None, "a text without id " * 8, "", "")]
     got = near_dedup.deduplicate(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in got), key=str) == [
-        (0, 4, None), (0, 4, None), (0, 28, 1), (1, 3, 1), (1, 28, 1), (1, 28, 1), (2, 28, 1)]
+        (0, 28, 1), (0, 4, None), (0, 4, None), (1, 28, 1), (1, 28, 1), (1, 3, 1), (2, 28, 1)]
 
 
 def test_no_documents(spark):
