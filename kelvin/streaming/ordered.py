@@ -18,19 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from kelvin.streaming import runner
 
 
-def landed(source: DataFrame, base: str) -> DataFrame:
+def landed(source: DataFrame, base: str, **identity) -> DataFrame:
     """Land what ``source`` has to offer, each row once, and return the landed rows as a stream.
 
     A run that reads this stream to its end gets all new rows in one micro-batch.
+    ``identity`` tells ``runner.write_once`` which columns identify and date a row.
     """
-    runner.finish(runner.write_once(source, f"{base}/landed", f"{base}/chk-landed"))
+    runner.finish(runner.write_once(source, f"{base}/landed", f"{base}/chk-landed", **identity))
     rows = source.sparkSession.readStream.schema(runner.with_hour(source.schema))
     return rows.parquet(f"{base}/landed").select(*source.columns)
 
 
-def each_run(source: DataFrame, base: str, step: Callable[[DataFrame, int], None]) -> None:
+def each_run(source: DataFrame, base: str, step: Callable[[DataFrame, int], None],
+             **identity) -> None:
     """Call ``step(rows, number)`` with all rows that landed since the last run, if any."""
-    runner.finish(landed(source, base).writeStream.foreachBatch(step)
+    runner.finish(landed(source, base, **identity).writeStream.foreachBatch(step)
                   .option("checkpointLocation", f"{base}/chk-steps")
                   .trigger(availableNow=True).start())
 

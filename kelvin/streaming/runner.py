@@ -43,29 +43,36 @@ def with_hour(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("hour", LongType())])
 
 
-def write_once(df: DataFrame, path: str, checkpoint: str, key: str = "seq",
+def write_once(df: DataFrame, path: str, checkpoint: str, key: tuple[str, ...] = ("seq",),
                clock: str = "arrival_ts") -> StreamingQuery:
     """Append a stream to Parquet files, leaving out rows whose ``key`` is there already.
 
-    Copies of a row share its ``clock``, so each micro-batch is compared with
-    the rows written for its own hours only.  No row is late: files may arrive
-    in any order.  A batch that is repeated after a restart adds what is missing.
+    Copies of a row share its ``clock``, which is never null, so each micro-batch
+    is compared with the rows written for its own hours only.  No row is late:
+    files may arrive in any order.  A batch that is repeated after a restart adds
+    what is missing.
     """
     schema = with_hour(df.schema)
     df.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(
         "hour").parquet(path)
 
     def append(batch: DataFrame, _: int) -> None:
-        rows = batch.distinct().withColumn(
-            "hour", F.floor(F.unix_seconds(clock) / 3600).cast("long"))
-        written = batch.sparkSession.read.schema(schema).parquet(path).select("hour", key)
-        (rows.join(written, ["hour", key], "left_anti").select(*schema.names)
-         .write.mode("append").partitionBy("hour").parquet(path))
+        hour = F.floor(F.unix_seconds(clock) / 3600).cast("long").alias("hour")
+        rows = batch.distinct().select("*", hour)
+        written = hours_of(batch.sparkSession.read.schema(schema).parquet(path),
+                           [r.hour for r in batch.select(hour).distinct().collect()])
+        (rows.join(written.select("hour", *key), ["hour", *key], "left_anti")
+         .select(*schema.names).write.mode("append").partitionBy("hour").parquet(path))
 
     return (df.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def hours_of(landed: DataFrame, hours: list[int]) -> DataFrame:
+    """The rows of some hours; Spark opens no other hour's folder."""
+    return landed.where(F.col("hour").isin(hours))
+
+
 def write_parquet(df: DataFrame, path: str, checkpoint: str,
                   partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to Parquet files, exactly once per committed micro-batch."""
