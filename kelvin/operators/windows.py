@@ -68,26 +68,39 @@ def window_min_by(df: DataFrame, window: Column, key: str = "id",
                       F.col("_best.ts").alias("timestamp"), F.col("_best.t").alias(temp))
 
 
-def sessions(df: DataFrame, gap: int = 1, key: str = "id", seconds: str = "timestamp",
-             temp: str = "temperature", order: str = "seq", **scan) -> DataFrame:
-    """Event-time sessions per key: readings at most ``gap`` seconds apart merge.
-
-    A session spans ``[first, last + gap)``.  Readings are ordered by event
-    time (then arrival) inside each key; a reading more than ``gap`` after the
-    previous one opens a session, and a running sum of those openings numbers
-    the sessions.  The final grouping combines partial aggregates, so even a
-    session that holds most of a hot key's readings is summed map-side.
+def number_sessions(df: DataFrame, gap: int = 1, key: str = "id", seconds: str = "timestamp",
+                    order: str = "seq", end: str | None = None, out: str = "_session",
+                    **scan) -> DataFrame:
+    """Number each key's event-time sessions: rows at most ``gap`` seconds apart share one.
+
+    Rows are ordered by event time (then ``order``) inside each key; a row more
+    than ``gap`` after all earlier ones opens a session, and a running sum of
+    those openings numbers the sessions.  Rows that last for a while, such as
+    sessions to be merged, have their last second in ``end``.
     """
     scan = dict(scan)
     distinct_on = scan.pop("distinct_on", None)
     nb = scan.pop("buckets", None) or bucket_count(
         df, scan.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET), rows=scan.pop("rows", None))
-    marked = running(df, [key], [seconds, order],
-                     [Fold("_prev", "last", seconds, inclusive=False)],
-                     distinct_on=distinct_on, buckets=nb, keep_bucket=True, **scan)
+    before = (Fold("_prev", "max", end, inclusive=False) if end
+              else Fold("_prev", "last", seconds, inclusive=False))
+    marked = running(df, [key], [seconds, order], [before], distinct_on=distinct_on, buckets=nb,
+                     keep_bucket=True, **scan)
     opens = (F.col("_prev").isNull() | (F.col(seconds) - F.col("_prev") > gap)).cast("int")
     numbered = running(marked.withColumn("_open", opens), [key], [seconds, order],
-                       [Fold("_session", "sum", "_open")], buckets=nb, **scan)
+                       [Fold(out, "sum", "_open")], buckets=nb, **scan)
+    return numbered.select(*df.columns, out)
+
+
+def sessions(df: DataFrame, gap: int = 1, key: str = "id", seconds: str = "timestamp",
+             temp: str = "temperature", order: str = "seq", **scan) -> DataFrame:
+    """Event-time sessions per key: readings at most ``gap`` seconds apart merge.
+
+    A session spans ``[first, last + gap)``.  The grouping combines partial
+    aggregates, so even a session that holds most of a hot key's readings is
+    summed map-side.
+    """
+    numbered = number_sessions(df, gap, key, seconds, order, **scan)
     out = numbered.groupBy(key, "_session").agg(
         F.min(seconds).alias("_first"), F.max(seconds).alias("_last"),
         F.count(F.lit(1)).alias("cnt"), exact_avg(F.col(temp)).alias("avg_temperature"))
