@@ -14,6 +14,7 @@ from kelvin.operators import lateness, running
 from kelvin.operators.routing import is_above
 from kelvin.operators.scan import Fold
 from kelvin.operators.scan import running as scan_running
+from kelvin.operators.windows import exact_avg
 from kelvin.plans.common import READINGS_CTE, delivered, readings
 from kelvin.session import run_dir
 from kelvin.sources import tables
@@ -186,3 +187,53 @@ EXTREME_TEMPERATURES_UDF_SQL = f"""WITH {_REAL_CTE}, o AS (
         row_number() OVER (PARTITION BY id ORDER BY temperature DESC, seq) AS high FROM r)
 SELECT id, 'lowest' AS extreme, temperature, timestamp FROM o WHERE low = 1
 UNION ALL SELECT id, 'highest', temperature, timestamp FROM o WHERE high = 1"""
+
+
+def top2_changelog_retract(spark: SparkSession, folder: str, **scan) -> DataFrame:
+    """Changes of each sensor's two highest temperatures: old ranks retracted, new ones added."""
+    real = running.real_temperature(delivered(spark, folder, ["seq", "id", "temperature"]))
+    return running.top_changelog(real, 2, **(_scan(spark, folder) | scan))
+
+
+TOP2_CHANGELOG_RETRACT_SQL = f"""WITH {_REAL_CTE}, h AS (
+    SELECT seq, id, max(temperature) OVER w AS new_1,
+        max(temperature) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old_1,
+        list_sort(list(temperature) OVER w, 'DESC')[2] AS new_2
+    FROM r WINDOW w AS (PARTITION BY id ORDER BY seq)
+), o AS (SELECT *, lag(new_2) OVER (PARTITION BY id ORDER BY seq) AS old_2 FROM h), c AS (
+    SELECT id, seq, 1 AS place, false AS is_add, old_1 AS temp, 1 AS rank FROM o
+        WHERE old_1 IS NOT NULL AND old_1 <> new_1
+    UNION ALL SELECT id, seq, 2, true, new_1, 1 FROM o WHERE old_1 IS DISTINCT FROM new_1
+    UNION ALL SELECT id, seq, 3, false, old_2, 2 FROM o WHERE old_2 IS NOT NULL AND old_2 <> new_2
+    UNION ALL SELECT id, seq, 4, true, new_2, 2 FROM o
+        WHERE new_2 IS NOT NULL AND old_2 IS DISTINCT FROM new_2)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY seq, place) AS change_no, is_add, temp, rank
+FROM c"""
+
+
+def hourly_stats_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose figures changed after they were published at the hour's end, and how."""
+    hour = F.col("timestamp") - F.pmod("timestamp", F.lit(3600))
+    rows = readings(spark, folder).select(
+        "id", "temperature", hour.alias("hour"),
+        (F.unix_micros("arrival_ts") < (hour + 3600) * 1_000_000).alias("in_time"))
+    temperature = F.col("temperature")
+    found = rows.groupBy("id", "hour").agg(
+        F.count_if("in_time").alias("published"), F.count_if(~F.col("in_time")).alias("late"),
+        exact_avg(F.when(F.col("in_time"), temperature)).alias("published_avg"),
+        exact_avg(temperature).alias("final_avg"))
+    return found.where("late > 0").select("id", F.timestamp_seconds("hour").alias("hour_start"),
+                                          "published", "late", "published_avg", "final_avg")
+
+
+HOURLY_STATS_RESTATEMENTS_SQL = f"""WITH {READINGS_CTE}, h AS (
+    SELECT id, timestamp - timestamp % 3600 AS hour,
+        epoch_us(arrival_ts) < (timestamp - timestamp % 3600 + 3600) * 1000000 AS in_time,
+        CAST(CASE WHEN NOT isnan(temperature) THEN temperature END AS DECIMAL(38,6)) AS t
+    FROM readings)
+SELECT id, to_timestamp(hour) AS hour_start, count(*) FILTER (WHERE in_time) AS published,
+    count(*) FILTER (WHERE NOT in_time) AS late,
+    CAST(sum(t) FILTER (WHERE in_time) AS DOUBLE) / count(t) FILTER (WHERE in_time)
+        AS published_avg,
+    CAST(sum(t) AS DOUBLE) / count(t) AS final_avg
+FROM h GROUP BY id, hour HAVING count(*) FILTER (WHERE NOT in_time) > 0"""

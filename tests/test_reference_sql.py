@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import pytest
 
-from kelvin.plans import (event_windows, ingest, keyed_state, outputs, projections, reports,
-                          sensor_reports, streams, text, user_functions)
+from kelvin.plans import (event_windows, ingest, keyed_state, outputs, projections,
+                          reading_streams, reports, sensor_reports, streams, text, topics,
+                          user_functions)
 from tests.helpers import duck, duck_rows, spark_rows
 
 CASES = {
+    "topic_count_window_summaries": (topics.topic_count_window_summaries,
+                                     topics.TOPIC_COUNT_WINDOW_SUMMARIES_SQL),
+    "top2_changelog_retract": (sensor_reports.top2_changelog_retract,
+                               sensor_reports.TOP2_CHANGELOG_RETRACT_SQL),
+    "hourly_stats_restatements": (sensor_reports.hourly_stats_restatements,
+                                  sensor_reports.HOURLY_STATS_RESTATEMENTS_SQL),
+    "sensor_silence_alert": (reading_streams.sensor_silence_alert,
+                             reading_streams.SENSOR_SILENCE_ALERT_SQL),
+    "stream_sql_stored_deviations": (reading_streams.stream_sql_stored_deviations,
+                                     reading_streams.STREAM_SQL_STORED_DEVIATIONS_SQL),
     "batch_word_count": (text.batch_word_count, text.BATCH_WORD_COUNT_SQL),
     "streaming_word_count": (streams.streaming_word_count, text.STREAMING_WORD_COUNT_SQL),
     "streaming_word_count_table": (text.streaming_word_count_table,
