@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kelvin.functions.accumulators import Accumulator, MeanTemperature
 from kelvin.operators import lateness
-from kelvin.session import run_dir
+from kelvin.session import run_dir, staged
 from kelvin.sources import tables
 from kelvin.streaming import corrected_sessions, ordered
 
@@ -35,7 +35,7 @@ def streaming_session_corrections(spark: SparkSession, folder: str, run: str | N
     def publish(readings: DataFrame, step: int) -> None:
         session = readings.sparkSession
         earlier = steps.read(session, "clock", "latest long").agg(F.max("latest")).first()[0]
-        marked = lateness.with_watermark(readings, delay)
+        marked = staged(lateness.with_watermark(readings, delay), "marked-readings")
         end = F.col("timestamp") + gap + allowed
         late = F.coalesce(F.greatest("watermark", F.lit(earlier).cast("long") - delay) >= end,
                           F.lit(False))
@@ -43,7 +43,7 @@ def streaming_session_corrections(spark: SparkSession, folder: str, run: str | N
             marked.where(~late).drop("watermark"),
             steps.latest(session, "open", corrected_sessions.SESSIONS), gap, value)
         # A session stays open while a reading that is not too late can still touch it.
-        latest = max(filter(None, (earlier, readings.agg(F.max("timestamp")).first()[0])))
+        latest = max(filter(None, (earlier, marked.agg(F.max("timestamp")).first()[0])))
         steps.write(session, step, changes=changes.withColumn("publication", F.lit(step)),
                     open=sessions.where(F.col("last") + 2 * gap + allowed > latest - delay),
                     late=marked.where(late).drop("watermark"),

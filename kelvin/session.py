@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -84,6 +84,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written below the work folder and read back, which cuts their lineage.
+
+    What is used several times is then computed once, and survives lost executors.
+    """
+    path = run_dir(rows.sparkSession, name)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package's functions and classes usable in Python workers.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kelvin.functions.accumulators import STATE, Accumulator, merged, partial_values
 from kelvin.operators.windows import number_sessions
+from kelvin.session import staged
 
 # Sessions in epoch seconds, from their first reading to their last.
 SESSIONS = f"id string, first long, last long, {STATE} binary"
@@ -36,17 +37,18 @@ def correct(readings: DataFrame, before: DataFrame, gap: int, accumulator: Accum
     Changes have ``is_add, id, first, last`` and the accumulator's result:
     taken-back sessions with ``is_add`` false, published ones with true.
     """
-    numbered = number_sessions(readings, gap, **scan)
+    numbered = staged(number_sessions(readings, gap, **scan), "numbered-readings")
     keys = ["id", "_session"]
     fresh = _spans(numbered, keys, "timestamp", "timestamp", accumulator,
                    partial_values(numbered.drop("seq", "timestamp"), keys, accumulator))
-    known = (fresh.withColumn("old", F.lit(False)).union(before.withColumn("old", F.lit(True)))
+    known = (staged(fresh, "new-sessions").withColumn("old", F.lit(False)).union(before.withColumn("old", F.lit(True)))
              .withColumn("order", F.struct("last", "old")))
     joined = number_sessions(known, gap, "id", "first", "order", end="last", **scan)
     changed = F.min("old").over(Window.partitionBy(*keys))
-    joined = joined.withColumn("kept", changed)
+    joined = staged(joined.withColumn("kept", changed), "joined-sessions")
     touched = joined.where("not kept")
-    after = _spans(touched, keys, "first", "last", accumulator, touched.select(*keys, STATE))
+    after = staged(_spans(touched, keys, "first", "last", accumulator,
+                          touched.select(*keys, STATE)), "changed-sessions")
     columns = ["is_add", "id", "first", "last"]
     changes = (touched.where("old").withColumn("is_add", F.lit(False)).select(*columns, STATE)
                .union(after.withColumn("is_add", F.lit(True)).select(*columns, STATE)))
