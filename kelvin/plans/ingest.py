@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,11 +82,14 @@ SELECT p_id AS id, p_temp AS temp FROM parsed_typed WHERE NOT bad AND p_id = 'se
 
 def csv_table_select_to_csv(spark: SparkSession, folder: str,
                             out_path: str | None = None) -> DataFrame:
-    """sensor_1's ``id, temperature`` appended by position into a CSV table, read back."""
-    rows = _sensor_1_lines(spark, folder).select("id", "temperature")
+    """sensor_1's ``id, temperature`` inserted by position into a declared CSV table."""
     target = out_path or f"{run_dir(spark, 'csv-table')}/out"
-    files.insert_into_csv_table(rows, target, ["id", "temperature"])
-    return files.read_csv_table(spark, target, "id STRING, temperature DOUBLE")
+    table = files.declare_csv_table(spark, f"sensor_output_{uuid.uuid4().hex[:12]}",
+                                    "id STRING, temperature DOUBLE", target)
+    _landed_readings(spark, folder).createOrReplaceTempView("sensor_input")
+    spark.sql(f"INSERT INTO {table} SELECT id, temperature FROM sensor_input "
+              "WHERE id = 'sensor_1'")
+    return spark.table(table)
 
 
 CSV_TABLE_SELECT_TO_CSV_SQL = f"""WITH {PARSED_LINES_CTE}

@@ -105,14 +105,14 @@ READINGS_VERSIONED_INDEX_SQL = """SELECT id, max(timestamp) AS version,
 FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY id"""
 
 
-def readings_csv_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+def readings_csv_overwrite(spark: SparkSession, folder: str,
+                           out_path: str | None = None) -> DataFrame:
     """Readings written as ``id,timestamp,temperature`` CSV in overwrite mode, read back.
 
-    The job writes into a folder it creates for the run; ``sinks.files.write_csv``
-    is the overwriting sink for a folder the caller owns.
+    What ``out_path`` holds is replaced.  By default the job writes into a new folder.
     """
     df = readings(spark, folder, ["seq", "id", "timestamp", "temperature"])
-    target = f"{run_dir(spark, 'csv-overwrite')}/out"
+    target = out_path or f"{run_dir(spark, 'csv-overwrite')}/out"
     files.write_csv(df.select("id", "timestamp", "temperature"), target, "overwrite")
     return files.read_csv_table(spark, target, "id STRING, timestamp BIGINT, temperature DOUBLE")
 

@@ -7,6 +7,8 @@ goes on with the records that came since.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,48 @@ TOPIC_COUNT_WINDOW_SUMMARIES_SQL = f"""WITH {DECODED_RECORDS_CTE}, once AS (
 SELECT id, window_no, min(p_temp) FILTER (WHERE NOT isnan(p_temp)) AS min_temperature,
     arg_max(p_ts, (timestamp, partition, "offset")) AS last_timestamp
 FROM numbered GROUP BY id, window_no HAVING count(*) = 10"""
+
+
+REPLAY_FROM = datetime(2025, 6, 3, tzinfo=timezone.utc)
+_READ = "partition int, offset long, id string, timestamp long, temperature double"
+
+
+def topic_replay_from_time(spark: SparkSession, folder: str, run: str | None = None,
+                           start: str | datetime | dict[int, int] = REPLAY_FROM,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings of a topic from a chosen place on, such as a time before a faulty run.
+
+    ``start`` also takes ``earliest``, ``latest`` or an offset for each partition
+    (``topic.first_offsets``).  It counts where a partition is first read.  From then on
+    the job keeps the partition's next offset, together with what it wrote up to
+    there, so a stop loses and repeats nothing.  Bad records go to the quarantine.
+    A partition's records may land in any order within a run, but not across runs.
+    """
+    base = run or run_dir(spark, "topic-replay")
+    steps = ordered.Steps(spark, base)
+
+    def read(records: DataFrame, number: int) -> None:
+        session = records.sparkSession
+        if steps.done(session, number):
+            return
+        progress = dict(map(tuple, steps.latest(session, "progress", _PROGRESS).collect()))
+        offsets = topic.first_offsets(records, start, begun=bool(progress)) | progress
+        new = topic.unread(records, offsets)
+        ends = dict(map(tuple, new.groupBy("partition").agg(F.max("offset") + 1).collect()))
+        parsed = topic.decode_records(new, ["partition", "offset"])
+        steps.write(session, number, readings=parsed.where("not bad").drop("text", "bad"),
+                    quarantine=_quarantined(new), progress=session.createDataFrame(
+                        list((offsets | ends).items()), _PROGRESS))
+
+    ordered.each_run(tables.stream_table(spark, folder, "sensor_messages", max_files_per_trigger),
+                     base, read, **RECORD)
+    return steps.read(spark, "readings", _READ)
+
+
+_PROGRESS = "partition int, next long"
+
+TOPIC_REPLAY_FROM_TIME_SQL = f"""WITH {DECODED_RECORDS_CTE}, starts AS (
+    SELECT partition, min("offset") AS first FROM sensor_messages
+    WHERE timestamp >= TIMESTAMPTZ '2025-06-03 00:00:00+00' GROUP BY partition)
+SELECT partition, "offset", p_id AS id, p_ts AS timestamp, p_temp AS temperature
+FROM records_typed JOIN starts USING (partition) WHERE NOT bad AND "offset" >= first"""

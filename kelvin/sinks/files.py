@@ -9,17 +9,35 @@ when a batch is replayed after a restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+# Every text comes back as it was: with its spaces, quotes and line breaks, and empty if it was
+# empty.  Only a text of exactly \N reads back as null.
+CSV_OPTIONS = {"header": "false", "nullValue": "\\N", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV.  ``mode="overwrite"``, on request, replaces what an earlier run left there."""
-    df.write.mode(mode).option("header", "false").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A headerless CSV folder read with a declared schema; bad rows fail the read."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+
+
+def declare_csv_table(spark: SparkSession, name: str, schema: str, path: str) -> str:
+    """Declare a CSV folder as table ``name``, which SQL can then read and insert into.
+
+    Inserts append and go by position.  The folder need not exist yet, and stays
+    if the table is dropped.
+    """
+    spark.catalog.createTable(name, path, "csv", T.DataType.fromDDL(schema), **CSV_OPTIONS)
+    return name
 
 
 def insert_into_csv_table(df: DataFrame, path: str, columns: list[str],
@@ -37,12 +55,12 @@ def insert_into_csv_table(df: DataFrame, path: str, columns: list[str],
         raise ValueError(f"table has {len(columns)} columns, query gives {len(df.columns)}")
     rows = df.toDF(*columns)
     if not df.isStreaming:
-        rows.write.mode("append").option("header", "false").csv(path)
+        rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
         return None
     if checkpoint is None:
         raise ValueError("a streaming insert needs a checkpoint folder")
     return (rows.writeStream.format("csv").outputMode("append")
-            .option("header", "false").option("checkpointLocation", checkpoint)
+            .options(**CSV_OPTIONS).option("checkpointLocation", checkpoint)
             .start(path))
 
 

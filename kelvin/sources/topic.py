@@ -8,6 +8,8 @@ live topic (``kafka_stream``) and on landed copies of a topic alike.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,34 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, group_id: str,
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def first_offsets(records: DataFrame, start: str | datetime | dict[int, int],
+                  begun: bool = False) -> dict[int, int]:
+    """Where to begin in each topic partition of ``records``: one number for each partition.
+
+    ``start`` is ``earliest``, ``latest`` (only what comes after these records), a time
+    (the first record sent at or after it, and all behind it) or the offsets
+    themselves; partitions that they leave out begin at their earliest record.
+    ``begun`` tells that reading began before these records came, so a partition that
+    is new by then is read from its beginning even with ``latest``.
+    """
+    offset, partitions = F.col("offset"), records.groupBy("partition")
+    if isinstance(start, datetime):
+        found = partitions.agg(F.min(F.when(F.col("timestamp") >= F.lit(start), offset)))
+    elif start == "latest" and not begun:
+        found = partitions.agg(F.max(offset) + 1)
+    elif start in ("earliest", "latest") or isinstance(start, dict):
+        found = partitions.agg(F.min(offset))
+    else:
+        raise ValueError(f"no place to start from: {start!r}")
+    given = start if isinstance(start, dict) else {}
+    return {p: given.get(p, first) for p, first in found.collect() if first is not None}
+
+
+def unread(records: DataFrame, offsets: dict[int, int]) -> DataFrame:
+    """Records at or after their partition's offset; partitions without one give nothing."""
+    if not offsets:
+        return records.where(F.lit(False))
+    place = F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair))
+    return records.where(F.col("offset") >= F.try_element_at(place, F.col("partition")))

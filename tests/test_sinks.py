@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from kelvin.plans import outputs
 from kelvin.sinks import files, stores
 
 
@@ -85,6 +86,29 @@ def test_csv_overwrite_replaces_earlier_files(spark, scratch):
     assert sorted(r.id for r in back.collect()) == ["y", "y"]
 
 
+def test_csv_tables_keep_every_text(spark, scratch):
+    # Made-up ids with characters that have a meaning in CSV.
+    ids = ["", " ", " a ", "\ttab\t", 'say "x"', '"', "a,b", "line\nbreak", "\r\n", "back\\slash\\",
+           "\\", "\\n", "null", "#x", "é漢", None]
+    rows = spark.createDataFrame([(i, float(n)) for n, i in enumerate(ids)], "a string, b double")
+    files.write_csv(rows, os.path.join(scratch, "plain"))
+    plain = files.read_csv_table(spark, os.path.join(scratch, "plain"), "id string, t double")
+    files.insert_into_csv_table(rows, os.path.join(scratch, "path"), ["id", "t"])
+    table = files.declare_csv_table(spark, "texts_kept", "id string, t double",
+                                    os.path.join(scratch, "table"))
+    rows.createOrReplaceTempView("texts_given")
+    spark.sql(f"INSERT INTO {table} SELECT a, b FROM texts_given")
+    for found in (plain, spark.table(table), files.read_csv_table(
+            spark, os.path.join(scratch, "path"), "id string, t double")):
+        assert {r.t: r.id for r in found.collect()} == {float(n): i for n, i in enumerate(ids)}
+
+
+def test_readings_replace_what_a_folder_held(spark, sf001, scratch):
+    target = os.path.join(scratch, "out")
+    counts = [outputs.readings_csv_overwrite(spark, sf001, target).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+
+
 def test_upsert_documents_stream_keeps_latest_per_key(spark, sf001, scratch):
     import pyarrow.parquet as pq
 

@@ -41,3 +41,27 @@ def test_count_windows_go_on_in_the_middle_of_a_group(spark, sf001, scratch, mix
     assert bad.count() == bad.distinct().count() == con.execute(
         f"WITH {topics.DECODED_RECORDS_CTE} SELECT count(*) FROM records_typed WHERE bad"
     ).fetchone()[0]
+
+
+@pytest.mark.parametrize("start", ["time", "earliest", "latest", "offsets"])
+def test_reading_starts_anywhere_and_goes_on_after_a_stop(spark, sf001, scratch, start):
+    table = pq.read_table(os.path.join(sf001, "sensor_messages.parquet")).sort_by("offset")
+    rows = table.select(["partition", "offset", "timestamp"]).to_pylist()
+    half = table.num_rows // 2
+    chosen = {"time": topics.REPLAY_FROM, "offsets": {0: 70, 1: 5}}.get(start, start)
+    for i in range(2):
+        deal(table.slice(i * half, half + i), os.path.join(scratch, "sensor_messages.parquet"),
+             2, seed=i)
+        found = topics.topic_replay_from_time(spark, scratch, run=os.path.join(scratch, "run"),
+                                              start=chosen)
+    firsts = {}
+    for place, row in enumerate(rows):
+        begins = {"time": row["timestamp"] >= topics.REPLAY_FROM, "earliest": True,
+                  "latest": place >= half,
+                  "offsets": row["offset"] >= {0: 70, 1: 5}.get(row["partition"], 0)}[start]
+        if begins:
+            firsts.setdefault(row["partition"], row["offset"])
+    valid = spark_rows(topics.topic_replay_from_time(spark, sf001, start="earliest"))
+    assert spark_rows(found) == [r for r in valid if r[1] >= firsts.get(r[0], 1 << 60)]
+    if start == "time":
+        assert spark_rows(found) == duck_rows(duck(sf001), topics.TOPIC_REPLAY_FROM_TIME_SQL)[1]
