@@ -10,9 +10,12 @@ without configuration.  On a cluster the setting is required.
 from __future__ import annotations
 
 import os
+import shutil
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -95,15 +98,21 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package's functions and classes usable in Python workers.
+    """Make this package usable in Python workers.
 
-    Operators that run Python outside the driver (stateful stream
-    processors, per-task maps, callbacks, pandas aggregates) refer to classes
-    in this package.  They are serialised by value, so executors and stream
-    runners need not have the package installed.
+    Operators that run Python outside the driver refer to functions and classes
+    in this package, and some broadcast them.  Executors and stream runners need
+    not have it installed: they get a copy with the session's files.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    name = __name__.split(".")[0]
+    cloudpickle.register_pickle_by_value(sys.modules[name])
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        source = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix=f'{name}-')}/{name}", "zip",
+                                      os.path.dirname(source), name)
+        context.addPyFile(archive)
+        _SHIPPED.add(context.applicationId)
+
+
+_SHIPPED: set[str] = set()
