@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,8 +29,12 @@ from kelvin.session import ship_package
 
 # The split pattern that belongs to the 50,257-token byte-level vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# White space that is too long for the split pattern's look-ahead.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
 
@@ -40,14 +45,32 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encoder(ranks: bytes):
-    """A tokenizer from a rank file.  Strings of special tokens are ordinary text to it."""
-    import tiktoken
+class Tokeniser:
+    """Token ids of whole texts; a special token's text gives that token."""
+
+    def __init__(self, ranks: bytes) -> None:
+        import tiktoken
+
+        table = {base64.b64decode(token): int(rank)
+                 for token, rank in (line.split() for line in ranks.splitlines() if line)}
+        self._texts, self._gaps = (
+            tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table,
+                              special_tokens=SPECIAL_TOKENS)
+            for pattern in (SPLIT_PATTERN, r"(?s).+"))
 
-    table = {base64.b64decode(token): int(rank)
-             for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                             special_tokens={})
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self._texts.encode(text, allowed_special="all")
+        except ValueError:
+            pass
+        # The pattern takes a gap as one piece, but leaves its last character to what follows.
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            ids += self._texts.encode(text[at:gap.start()], allowed_special="all")
+            ids += self._gaps.encode_ordinary(text[gap.start():end])
+            at = end
+        return ids + self._texts.encode(text[at:], allowed_special="all")
 
 
 class SequencePacker:
@@ -154,7 +177,7 @@ def pack(texts: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text"
         return pa.RecordBatch.from_arrays(columns, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(shared.value)
+        tokenise = Tokeniser(shared.value)
         packer = SequencePacker(capacity)
         number = TaskContext.get().partitionId() << 40
         kind = None
@@ -162,7 +185,7 @@ def pack(texts: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text"
         for batch in batches:
             kind = batch.column(0).type
             for owner, value in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoding.encode_ordinary(value.as_py() or "")
+                ids = tokenise(value.as_py() or "")
                 ids.append(end_id)
                 for sequence in packer.add(owner.as_py(), np.array(ids, "<u4")):
                     ready.append((number, sequence))
