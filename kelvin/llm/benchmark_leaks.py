@@ -15,7 +15,8 @@ Windows are placed where they can match at all.  An edit breaks at most three
 of an item's runs of three words, so a passage within the allowed edits keeps
 all the others, nearly in line; a window starts where such runs put it.
 
-Items of fewer than ``LEAST_WORDS`` words say too little to be searched for.
+An item of fewer than ``EDITED_WORDS`` words says too little to be told from chance
+if it is changed, so it is searched for as it is.
 Words are runs of bytes other than white space, with A-Z lower-cased.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from kelvin.llm.text_arrays import CHUNK_BYTES, WordHasher, chunks, mix, runs
 from kelvin.session import ship_package
 
-LEAST_WORDS = 8
+EDITED_WORDS = 8
 EDIT_SHARE = 0.2
 RUN = 3
 WALKS = 8
@@ -102,13 +103,14 @@ class Items:
     run_places: np.ndarray
     keys: np.ndarray
     key_items: np.ndarray
+    short: tuple[tuple[int, np.ndarray, np.ndarray], ...]
 
     @classmethod
-    def build(cls, ids: np.ndarray, texts: pa.Array) -> Items:
+    def build(cls, ids: np.ndarray, texts: pa.Array, least_words: int = 1) -> Items:
         hasher = WordHasher()
         parts = [hasher(data, offsets) for _, _, data, offsets in chunks(texts)]
         found = [words[f[i]:f[i + 1]] for words, f in parts for i in range(len(f) - 1)]
-        kept = [i for i, words in enumerate(found) if len(words) >= LEAST_WORDS]
+        kept = [i for i, words in enumerate(found) if len(words) >= EDITED_WORDS]
         sizes = np.array([len(found[i]) for i in kept], np.int64)
         firsts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         words = np.concatenate([found[i] for i in kept] or [np.zeros(0, np.uint64)])
@@ -120,9 +122,19 @@ class Items:
         keys = np.concatenate([embed(words, firsts[:-1], firsts[1:], sizes, w)
                                for w in range(WALKS)]).ravel()
         by_key = np.argsort(keys, kind="stable")
-        return cls(ids[kept], words, firsts, known, three[order], owner[order],
+        # Short items by their number of words: hashes of the whole item, and where its id is.
+        short, all_ids = [], [ids[kept]]
+        for size in range(max(least_words, 1), EDITED_WORDS):
+            own = [i for i, item in enumerate(found) if len(item) == size]
+            if own:
+                whole, _ = runs(np.concatenate([found[i] for i in own]),
+                                np.arange(len(own) + 1) * size, size)
+                sort = np.argsort(whole, kind="stable")
+                short.append((size, whole[sort], sort + sum(map(len, all_ids))))
+                all_ids.append(ids[own])
+        return cls(np.concatenate(all_ids), words, firsts, known, three[order], owner[order],
                    (np.arange(len(three)) - begins[owner])[order], keys[by_key],
-                   np.tile(np.arange(len(kept)), WALKS * SAMPLES)[by_key])
+                   np.tile(np.arange(len(kept)), WALKS * SAMPLES)[by_key], tuple(short))
 
 
 def _matches(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +145,19 @@ def _matches(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(np.arange(len(keys)), n), np.arange(len(first)) - first + np.repeat(left, n)
 
 
+def search_short(words: np.ndarray, firsts: np.ndarray, items: Items) -> list[tuple]:
+    """The first exact copy of each short item in each text, as ``search`` returns them."""
+    out = []
+    for size, keys, owners in items.short:
+        hashes, begins = runs(words, firsts, size)
+        hit, entry = _matches(hashes, keys)
+        text = np.searchsorted(begins, hit, side="right") - 1
+        pairs, first = np.unique(np.stack([text, owners[entry]]), axis=1, return_index=True)
+        out += [(t, i, place, size, 0) for t, i, place in
+                zip(*pairs.tolist(), (hit - begins[text])[first].tolist(), strict=True)]
+    return out
+
+
 def search(words: np.ndarray, firsts: np.ndarray, items: Items) -> list[tuple]:
     """Leaks in a chunk of texts: ``(text, item, first word, words, edits)``, best per pair."""
     three, begins = runs(words, firsts, RUN)
@@ -186,14 +211,16 @@ def search(words: np.ndarray, firsts: np.ndarray, items: Items) -> list[tuple]:
 
 def find_leaks(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text",
-               items_at_once: int = 20_000) -> DataFrame:
+               items_at_once: int = 20_000, least_words: int = 1) -> DataFrame:
     """One row per document and benchmark item it contains.
 
     Returns the document's key, the item's key, the passage's first word (from
     0) and number of words, and its edits.  A benchmark of more than
     ``items_at_once`` items is searched for in several passes, so what is sent
     to the executors stays bounded.  Null texts contain nothing; items that
-    occur twice are found twice.
+    occur twice are found twice.  Items of fewer than ``least_words`` words are
+    left out: by default none are, but an item of a word or two is in many
+    documents that have nothing to do with it.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -209,7 +236,7 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
         columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c
                    for c in table.columns]
         items = spark.sparkContext.broadcast(
-            Items.build(columns[0].to_numpy(zero_copy_only=False), columns[1]))
+            Items.build(columns[0].to_numpy(zero_copy_only=False), columns[1], least_words))
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             hasher = WordHasher()
@@ -217,8 +244,9 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text
             for batch in batches:
                 rows = []
                 for first, _, data, offsets in chunks(batch.column(1), 4 * CHUNK_BYTES):
+                    text = hasher(data, offsets)
                     rows += [(first + owner, *rest) for owner, *rest in
-                             search(*hasher(data, offsets), known)]
+                             search(*text, known) + search_short(*text, known)]
                 if rows:
                     found = np.array(rows, np.int64)
                     yield pa.RecordBatch.from_arrays(

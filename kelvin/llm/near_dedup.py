@@ -36,9 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kelvin.llm.near_copies import connect
-from kelvin.llm.staging import staged
 from kelvin.llm.text_arrays import WordHasher, chunks, mix, runs
-from kelvin.session import ship_package
+from kelvin.session import ship_package, staged
 
 RUN = 3
 PERCENT = 85
@@ -47,6 +46,7 @@ ROWS = 6
 BINS = BANDS * ROWS
 STARS = 16
 BLOCK = 256
+SENT_ROWS = 200_000
 
 # Row i is the order in which bin i asks the others for a value; it asks itself first.
 _ORDER = mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
@@ -119,6 +119,11 @@ def _signed(texts: DataFrame) -> DataFrame:
                                  "buckets array<long>")
 
 
+def _sent_if_few(buckets: DataFrame) -> DataFrame:
+    """A short table (at most 8 MB) goes to every executor, so that no bucket is gathered."""
+    return F.broadcast(buckets) if buckets.count() <= SENT_ROWS else buckets
+
+
 def _stars(placed: DataFrame) -> DataFrame:
     """Candidate pairs ``a < b``: members of a bucket with a centre, and centres with theirs."""
     part = F.pmod(F.xxhash64("node"), F.lit(STARS))
@@ -159,28 +164,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(F.arrow_udf(check, T.BooleanType())("left", "right")).select("a", "b"))
 
 
-def _joining_links(placed: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
+def _joining_links(groups: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between members of one bucket that are in different components so far.
 
     Buckets of two were compared in full.  Elsewhere, members outside the
     largest component fill the first blocks and the others the rest; each of the
     first blocks meets every block.
     """
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 2")
-    rows = (placed.join(shared, "bucket").drop("size")
-            .join(known.toDF("node", "class"), "node", "left")
-            .withColumn("class", F.coalesce("class", "node")))
-    rows = staged(rows, "shared-buckets")
-    mixed = (rows.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
-             .agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
-             .where("size > main.n")
-             .select("bucket", F.col("main.class").alias("main"),
-                     F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("first"),
-                     F.ceil(F.col("main.n") / BLOCK).alias("rest")))
+    rows = groups.join(known.toDF("node", "class"), "node", "left").select(
+        "node", F.coalesce("class", "node").alias("class"), F.explode("buckets").alias("bucket"))
+    several = staged(rows.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("size > 2 and low < high").select("bucket"), "mixed-buckets")
+    rows = staged(rows.join(_sent_if_few(several), "bucket"), "mixed-members")
+    mixed = staged(
+        rows.groupBy("bucket", "class").agg(F.count("*").alias("n")).groupBy("bucket")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "class")).alias("main"))
+        .select("bucket", F.col("main.class").alias("main"),
+                F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("first"),
+                F.ceil(F.col("main.n") / BLOCK).alias("rest")), "mixed-buckets")
     outside, place = F.col("class") != F.col("main"), F.xxhash64("node")
     own = F.when(outside, F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, "rest"))
     last = F.col("first") - 1 + F.when(outside, F.col("rest")).otherwise(0)
-    blocks = (rows.join(mixed, "bucket").withColumn("own", own)
+    blocks = (rows.join(_sent_if_few(mixed), "bucket").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
               .join(sets, "node")
               .select("bucket", F.least("own", "other").alias("low"),
@@ -222,7 +228,7 @@ def deduplicate(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     sets = staged(_sets(texts, groups.drop("buckets"), ends), "sets")
     links = staged(_confirmed(pairs, sets), "links")
     known = connect(links)
-    more = staged(_joining_links(placed, known, sets), "links")
+    more = staged(_joining_links(groups, known, sets), "links")
     if not more.isEmpty():
         known = connect(links.union(more))
     linked = groups.select("set_a", "set_b", "node", "key").join(

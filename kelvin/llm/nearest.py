@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kelvin.session import ship_package
+from kelvin.session import ship_package, staged
 
 
 def integer_vectors(vector: Column, scale: int = 64) -> Column:
@@ -92,11 +92,17 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20,
 
     Both inputs have the columns ``vec_id`` and ``vector`` (whole numbers).  A
     query's own id is no candidate.  Returns ``query_id, rank, vec_id, score``,
-    ranks from 1, ties in order of ``vec_id``.
+    ranks from 1, ties in order of ``vec_id``.  Vectors without an id take no part.
     """
     ship_package(queries.sparkSession)
-    pairs = (_tiles(candidates.select("vec_id", "vector"), tile_rows, "c")
-             .crossJoin(_tiles(queries.select("vec_id", "vector"), tile_rows, "q")))
+
+    def tiles(vectors: DataFrame, prefix: str) -> DataFrame:
+        # Written once: each pair of partitions would build them anew.
+        known = vectors.where(F.col("vec_id").isNotNull())
+        return staged(_tiles(known.select(F.col("vec_id").cast("long"), "vector"), tile_rows,
+                             prefix), "tiles")
+
+    pairs = tiles(candidates, "c").crossJoin(tiles(queries, "q"))
     none = -np.iinfo(np.int64).max
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

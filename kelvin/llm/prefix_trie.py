@@ -37,9 +37,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvin.llm.staging import staged
 from kelvin.operators.scan import Fold, running
-from kelvin.session import ship_package
+from kelvin.session import ship_package, staged
 
 # Ids of conversations that end at one node are hashed in portions of this range of ids.
 IDS_AT_ONCE = 4096

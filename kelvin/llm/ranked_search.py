@@ -33,9 +33,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelvin.llm.staging import staged
 from kelvin.llm.text_arrays import WordHasher, chunks
-from kelvin.session import ship_package
+from kelvin.session import ship_package, staged
 
 ITEMS_AT_ONCE = 20_000
 LEAF = 32
