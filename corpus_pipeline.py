@@ -57,7 +57,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item of eight words or more.
 
-    Shorter items are in too many clean documents.  Rows are told apart by a hash of id and text, as ids may be null or repeat.
+    Shorter items are in too many clean documents.  Rows are told apart by a
+    hash of id and text, as ids may be null or repeat.
     """
     key = _new_name(docs)
     rows = docs.withColumn(key, F.xxhash64("doc_id", "text"))
