@@ -121,12 +121,15 @@ READINGS_CSV_OVERWRITE_SQL = f"""WITH {READINGS_CTE}
 SELECT id, timestamp, temperature FROM readings"""
 
 
-def reading_lines_by_hour(df: DataFrame) -> DataFrame:
-    """``seq, bucket, line``: each reading's record text under its arrival hour."""
+def reading_lines_by_hour(df: DataFrame, *more: str) -> DataFrame:
+    """``seq, bucket, line``: each reading's record text under its arrival hour.
+
+    ``more`` columns of the readings follow.
+    """
     return df.select(
         "seq", dates.utc_hour_text(F.unix_seconds("arrival_ts")).alias("bucket"),
         formatting.java_record(F.col("id"), F.col("timestamp"), F.col("temperature"))
-        .alias("line"))
+        .alias("line"), *more)
 
 
 READINGS_TO_HOURLY_FILES_SQL = f"""WITH {READINGS_CTE}

@@ -76,24 +76,6 @@ def write_text_lines(df: DataFrame, path: str, line: str = "line",
     writer.text(path)
 
 
-def stream_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                 partition_by: list[str] | None = None,
-                 max_records_per_file: int | None = None,
-                 available_now: bool = True, trigger_seconds: int | None = None) -> StreamingQuery:
-    """Start a file sink for a stream; files roll per micro-batch and at the record cap."""
-    writer = (df.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path)
-
-
 def write_outputs(df: DataFrame, by: str, path: str) -> DataFrame:
     """Write the rows of every value of ``by`` into a folder of its own, in one pass.
 
