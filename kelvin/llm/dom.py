@@ -3,7 +3,9 @@
 The parser keeps what a browser would show: scripts, styles, comments and the
 head are left out, and character references are decoded.  Inline elements such
 as ``b`` or ``a`` are part of the text around them.  Unclosed and misplaced
-tags are accepted: an end tag closes whatever is still open inside its element.
+tags are accepted: an end tag closes whatever is still open inside its element,
+hidden elements included, and an open head ends where something follows that
+cannot be in one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ BLOCKS = frozenset((
     "li main menu nav ol option p pre search section select summary table tbody td textarea "
     "tfoot th thead tr ul").split())
 HIDDEN = frozenset("canvas head noscript object script style svg template title video".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements that end an open paragraph or list item of the same kind when a new one starts.
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,7 +46,9 @@ class Page(HTMLParser):
         self.texts: list[tuple[int, str]] = []
         self._stack = [0]
         self._run: list[str] = []
-        self._links = self._linked = self._hidden = 0
+        self._links = self._linked = 0
+        # Open hidden elements: tag, and how many blocks were open around it.
+        self._hidden: list[tuple[str, int]] = []
         self.feed(html)
         self.close()
         self._flush()
@@ -59,10 +64,12 @@ class Page(HTMLParser):
         self._run, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._hidden.clear()
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in HIDDEN:
-            self._hidden += 1
-        elif tag == "body":
-            self._hidden = 0  # an unclosed head ends here
+            self._hidden.append((tag, len(self._stack)))
         if tag == "a":
             self._links += 1
         if tag == "br":
@@ -85,8 +92,10 @@ class Page(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HIDDEN:
-            self._hidden = max(0, self._hidden - 1)
+        for at in range(len(self._hidden) - 1, -1, -1):
+            if self._hidden[at][0] == tag:
+                del self._hidden[at:]
+                break
         if tag == "a":
             self._links = max(0, self._links - 1)
         if tag in BLOCKS:
@@ -94,9 +103,16 @@ class Page(HTMLParser):
             for at in range(len(self._stack) - 1, 0, -1):
                 if self.nodes[self._stack[at]].tag == tag:
                     del self._stack[at:]
+                    self._hidden = [h for h in self._hidden if h[1] <= at]
                     break
 
+    def _end_head(self) -> None:
+        if self._hidden and self._hidden[-1][0] == "head":
+            self._hidden.pop()
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             self._run.append(data)
             if self._links:

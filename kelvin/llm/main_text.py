@@ -12,7 +12,8 @@ also used in variants: with other element and class names, and with reader
 comments, notices, forms, sidebars and headers whose text is taken from the
 page itself.
 
-A null page gives an empty text.
+A null page gives an empty text.  If no sampled page marks its parts, nothing
+can be learned, and all visible text is kept.
 """
 
 from __future__ import annotations
@@ -161,16 +162,23 @@ def variant(html: str, choose: random.Random) -> str:
 
 def train(pages: DataFrame, html: str = "html", sample: int = 150,
           variants: int = 2) -> boosting.Trees:
-    """Fit the trees to ``sample`` pages, chosen by a hash of their content."""
-    rows = (pages.where(F.length(html).between(1, 100_000)).select(html)
-            .orderBy(F.xxhash64(html), html).limit(sample).collect())
+    """Fit the trees to ``sample`` different pages, chosen by a hash of their content.
+
+    Pages of more than 100,000 characters are not used for training.  Only the
+    chosen pages come to the driver.
+    """
+    code = F.xxhash64(html)
+    usable = pages.where(F.length(html).between(1, 100_000)).select(html)
+    first = usable.select(code.alias("code")).distinct().orderBy("code").limit(sample)
+    chosen = [row["code"] for row in first.collect()]
+    rows = usable.where(code.isin(chosen)).distinct().orderBy(code, html).collect()
     choose = random.Random(7)
     read = [Page(x) for (text,) in rows
             for x in (text, *(variant(text, choose) for _ in range(variants)))]
     marked = [(features(p), labels(p)) for p in read]
     marked = [(x, y) for x, y in marked if y.any()]
     if not marked:
-        return boosting.Trees(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
+        return boosting.Trees(np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)), 1.0)
     return boosting.fit(*(np.concatenate(part) for part in zip(*marked, strict=True)))
 
 
