@@ -181,3 +181,35 @@ def test_folder_store_keeps_one_row_per_key_after_replays(spark, scratch):
     assert sorted(map(tuple, last.collect())) == [("a", 4, 2.0), ("b", 5, 3.0), ("c", 1, 4.0)]
     newest = stores.read_folder(spark, f"{scratch}/store", kind, "id", version="version")
     assert {r.id: r.t for r in newest.collect()} == {"a": 1.0, "b": None, "c": 4.0}
+
+
+class VersionedIndexClient:
+    """One file per document, replaced only by a greater version, as a search store does it."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def bulk(self, index, docs):
+        for doc in docs:
+            path = os.path.join(self.folder, f"{index}-{doc['_id']}.json")
+            if os.path.exists(path):
+                with open(path, encoding="utf-8") as fh:
+                    if json.load(fh)["_version"] >= doc["_version"]:
+                        continue
+            with open(path, "w", encoding="utf-8") as fh:
+                json.dump(doc, fh)
+
+    def close(self):
+        pass
+
+
+def test_versioned_index_keeps_the_newest_document(spark, scratch):
+    batches = ([("a", 5, 20.0), ("b", 3, 21.0)], [("a", 4, 99.0), ("b", 7, 22.5), ("c", 1, None)],
+               [("a", 5, 98.0)])
+    for rows in batches:  # the second batch brings an older "a", the third a repeated version
+        df = spark.createDataFrame(rows, "doc_id string, ts long, temperature double")
+        stores.write_index(df, "sensor", lambda: VersionedIndexClient(scratch), version="ts")
+    docs = _read_all(scratch)
+    assert {d["_id"]: (d["_version"], d["_source"]) for d in docs} == {
+        "a": (5, {"ts": 5, "temperature": 20.0}), "b": (7, {"ts": 7, "temperature": 22.5}),
+        "c": (1, {"ts": 1, "temperature": None})}
