@@ -238,22 +238,28 @@ def pseudonym(key: str, value: Column) -> Column:
 
 def pseudonymise(texts: DataFrame, key: str, text: str = "text",
                  count: str | None = None) -> DataFrame:
-    """Replace personal data in ``text``; ``count`` names a column for the number of changes."""
+    """Replace personal data in ``text``; ``count`` names a column for the number of changes.
+
+    A column of that name is replaced; all other columns stay as they are.
+    """
     column = F.col(text)
+    # Longer than every other name, so no column of the input is in the way.
+    longest = max([*texts.columns, count or ""], key=len)
+    old, new = f"{longest}_old", f"{longest}_new"
     # Without a digit or an at sign there is nothing to look for.
     private = column.rlike("[0-9@]|(?i:password|passwd|pwd|secret|token|api_?key) ?[=:]")
     found = F.when(private, F.regexp_extract_all(column, F.lit(ANY), F.lit(0)))
-    kept = [F.col(c) for c in texts.columns if c not in ("_found", "_new", count)]
-    marked = texts.select(*kept, found.alias("_found")).select(
-        *kept, "_found", F.transform("_found", lambda v: pseudonym(key, v)).alias("_new"))
+    kept = [F.col(c) for c in texts.columns if c != count]
+    marked = texts.select(*kept, found.alias(old)).select(
+        *kept, old, F.transform(old, lambda v: pseudonym(key, v)).alias(new))
     joined = F.array_join(F.zip_with(
-        F.split(column, ANY, -1), F.col("_new"),
-        lambda between, new: F.concat(between, F.coalesce(new, F.lit("")))), "")
-    changed = F.when(F.size("_found") > 0, joined).otherwise(column)
+        F.split(column, ANY, -1), F.col(new),
+        lambda between, value: F.concat(between, F.coalesce(value, F.lit("")))), "")
+    changed = F.when(F.size(old) > 0, joined).otherwise(column)
     columns = [changed.alias(c) if c == text else F.col(c)
-               for c in texts.columns if c not in ("_found", "_new", count)]
+               for c in texts.columns if c != count]
     if count:
         columns.append(F.coalesce(F.size(F.filter(
-            F.zip_with("_found", "_new", lambda old, new: old != new), lambda x: x)),
+            F.zip_with(old, new, lambda was, now: was != now), lambda x: x)),
             F.lit(0)).alias(count))
     return marked.select(*columns)
