@@ -172,7 +172,10 @@ def search(ids: np.ndarray, impacts: np.ndarray, items: tuple, best: Best) -> No
     leaves = _maxima(impacts, LEAF)
     levels = [_maxima(leaves, FAN_OUT), leaves]
 
-    def visit(node: tuple, level: int, nodes: np.ndarray) -> None:
+    # A stack, as a function that calls itself would keep the portion in memory for long.
+    waiting = [(items, 0, np.arange(len(levels[0])))]
+    while waiting:
+        node, level, nodes = waiting.pop()
         own, terms, weights, children = node
         highest = weights.max(axis=0)
         bounds = _products(levels[level][np.ix_(nodes, terms)], highest)
@@ -180,13 +183,12 @@ def search(ids: np.ndarray, impacts: np.ndarray, items: tuple, best: Best) -> No
         # The most promising documents first, so that the weakest scores rise early.
         nodes = nodes[near][np.argsort(-bounds[near])]
         if not len(nodes):
-            return
+            continue
         if level == 0:
             inside = (nodes[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-            visit(node, 1, inside[inside < len(leaves)])
+            waiting.append((node, 1, inside[inside < len(leaves)]))
         elif children:
-            for child in children:
-                visit(child, level, nodes)
+            waiting += [(child, level, nodes) for child in reversed(children)]
         else:
             for leaf in nodes:
                 # The weakest scores may have risen since the leaf was chosen.
@@ -195,8 +197,6 @@ def search(ids: np.ndarray, impacts: np.ndarray, items: tuple, best: Best) -> No
                     scores = _products(impacts[rows, terms], weights.T)
                     best.add(own, ids[rows], scores.T.astype(np.int64))
 
-    visit(items, 0, np.arange(len(levels[0])))
-
 
 def impact(counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
     """What a term adds for each unit of its weight, in whole numbers.
@@ -258,7 +258,9 @@ def _rank_part(texts: DataFrame, items: DataFrame, k: int) -> DataFrame:
                 impacts[row, column] = impact(counts.astype(np.int64), n[row], documents, total)
                 # Documents with the same strongest term share many others.
                 alike = np.argsort(impacts.argmax(axis=1), kind="stable")
-                search(keys[alike], impacts[alike], tree, best)
+                impacts = impacts[alike]
+                search(keys[alike], impacts, tree, best)
+                del impacts  # before the next portion needs as much
         real = best.scores.ravel() > 0
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(ids, k)[real]), pa.array(best.ids.ravel()[real]),

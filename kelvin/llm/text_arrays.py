@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2_000_000
+# The arrays made for a chunk take about forty times its size.
+CHUNK_BYTES = 500_000
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -35,14 +36,13 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int
 
     A text longer than ``size`` is a chunk of its own and is never cut.
     """
-    data, offsets = text_bytes(column)
-    first = 0
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    first = done = 0
     while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
-        end = min(max(end, first + 1), len(column))
-        yield (first, end, data[offsets[first]:offsets[end]],
-               offsets[first:end + 1] - offsets[first])
-        first = end
+        end = max(int(np.searchsorted(ends, done + size, side="right")), first + 1)
+        yield first, end, *text_bytes(column.slice(first, end - first))
+        first, done = end, int(ends[end - 1])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -87,8 +87,10 @@ class WordHasher:
         starts = np.flatnonzero(inside & (~before | edge[:-1]))
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * self._powers[:len(data)],
-                  out=sums[1:])
+        sums[1:] = lower
+        sums[1:] += np.uint64(1)
+        sums[1:] *= self._powers[:len(data)]
+        np.cumsum(sums[1:], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * self._inverses[starts])
         return hashes, np.searchsorted(starts, offsets)
 

@@ -6,10 +6,13 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import collections
+import gc
 import math
 import random
 import re
+import weakref
 
+import numpy as np
 import pytest
 
 from kelvin.llm import ranked_search
@@ -74,3 +77,18 @@ def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a", "", "")], SCHEMA)
     assert ranked_search.rank(none, items).count() == 0
     assert ranked_search.rank(documents, items.where("item_id = 2")).count() == 0
+
+
+def test_a_searched_portion_is_freed_at_once():
+    items = ranked_search.item_tree(np.arange(100), np.arange(100) % 7, np.full(7, 5))
+    best = ranked_search.Best(100, 3)
+    impacts = np.ones((500, 7), np.float32)
+    portion = weakref.ref(impacts)
+    gc.disable()
+    try:
+        ranked_search.search(np.arange(500), impacts, items, best)
+        del impacts
+        assert portion() is None
+    finally:
+        gc.enable()
+    assert best.ids.tolist() == [[0, 1, 2]] * 100
