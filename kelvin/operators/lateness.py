@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelvin.operators.scan import Fold, running
+from kelvin.operators.scan import DEFAULT_ROWS_PER_BUCKET, TASKS_PER_BUCKET, Fold, running
 
 ON_TIME = "on_time"
 LATE_UPDATE = "late_update"
@@ -38,6 +38,8 @@ def with_watermark(df: DataFrame, delay: int, seconds: str = "timestamp",
                    distinct_on: list[str] | None = None, **scan) -> DataFrame:
     """Add the watermark before each row, in epoch seconds (null for the first)."""
     scan.setdefault("min_buckets", _parallelism(df))
+    # Without a key, a whole bucket goes to one task.
+    scan.setdefault("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET // TASKS_PER_BUCKET)
     marked = running(df, [], [order], [Fold("_seen", "max", seconds, inclusive=False)],
                      distinct_on=distinct_on, **scan)
     return marked.withColumn(out, F.col("_seen") - F.lit(delay)).drop("_seen")

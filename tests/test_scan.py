@@ -76,3 +76,15 @@ def test_chained_scans_share_buckets(spark):
     exp = (df.distinct().withColumn("cnt", F.row_number().over(w))
            .withColumn("total", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     assert _rows(second.select("seq", "total")) == _rows(exp.select("seq", "total"))
+
+
+@pytest.mark.parametrize("distinct_on", [None, ["seq"]])
+def test_tasks_grow_with_the_rows(spark, distinct_on):
+    df = _frame(spark, n=4000)
+
+    def most_rows(rows):
+        got = running(df.where(F.col("seq") < rows * 10), ["id"], ["seq"], _folds()[:1],
+                      distinct_on=distinct_on, rows_per_bucket=100)
+        return max(r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect())
+
+    assert most_rows(4000) < 2 * most_rows(1000)
