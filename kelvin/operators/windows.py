@@ -53,6 +53,27 @@ def windowed(df: DataFrame, window: Column, keys: list[str], aggs: list[Column])
                           *[c for c in grouped.columns if c not in keys and c != "_w"])
 
 
+def sliding_count_min(df: DataFrame, clock: str, size: int, slide: int, tasks: int,
+                      key: str = "id", temp: str = "temperature") -> DataFrame:
+    """Rows and lowest real temperature per key in windows of ``size`` s every ``slide`` s.
+
+    ``size`` is a multiple of ``slide``.  The rows of one slide are summed up once,
+    and each window adds up its slides.  ``tasks`` is the number of tasks that
+    suits the rows of ``df``; the windows, of which there are more, get more.
+    """
+    start = F.floor(F.unix_micros(clock) / (slide * 1_000_000)).cast("long") * slide
+    slides = df.where(F.col(clock).isNotNull()).groupBy(key, start.alias("_slide")).agg(
+        F.count(F.lit(1)).alias("cnt"), min_real(F.col(temp)).alias("_min"))
+    each = size // slide
+    starts = F.explode(F.array(*[F.col("_slide") - i * slide for i in range(each)]))
+    return (slides.select(key, starts.alias("_start"), "cnt", "_min")
+            .repartition(tasks * each, key, "_start").groupBy(key, "_start")
+            .agg(F.sum("cnt").alias("cnt"), F.min("_min").alias("min_temperature"))
+            .select(key, F.timestamp_seconds("_start").alias("window_start"),
+                    F.timestamp_seconds(F.col("_start") + size).alias("window_end"),
+                    "cnt", "min_temperature"))
+
+
 def window_min_by(df: DataFrame, window: Column, key: str = "id",
                   temp: str = "temperature", order: str = "seq") -> DataFrame:
     """The whole reading with the lowest real temperature per key and window.

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.operators import lateness, topk, windows
+from kelvin.operators.scan import bucket_count
 from kelvin.operators.windows import exact_avg, last_arrival, min_real
 from kelvin.plans.common import READINGS_CTE, delivered, readings
 from kelvin.sources import tables
 
+ROWS_PER_TASK = 250_000
 _AVG_SQL = ("CAST(sum(CAST(CASE WHEN NOT isnan(temperature) THEN temperature END "
             "AS DECIMAL(38,6))) AS DOUBLE) / count(CASE WHEN NOT isnan(temperature) "
             "THEN temperature END)")
@@ -40,10 +42,11 @@ FROM w GROUP BY id, ws"""
 
 def sliding_arrival_time_min(spark: SparkSession, folder: str) -> DataFrame:
     """15 s windows every 3 s of arrival time: reading count and lowest temperature."""
-    df = readings(spark, folder, ["seq", "id", "temperature", "arrival_ts"])
-    win = F.window("arrival_ts", "15 seconds", "3 seconds")
-    return windows.windowed(df, win, ["id"], [
-        F.count(F.lit(1)).alias("cnt"), min_real(F.col("temperature")).alias("min_temperature")])
+    df = delivered(spark, folder, ["seq", "id", "temperature", "arrival_ts"])
+    tasks = max(spark.sparkContext.defaultParallelism, bucket_count(
+        df, ROWS_PER_TASK, rows=tables.row_count(spark, folder, "sensor_readings")))
+    return windows.sliding_count_min(tables.distinct_readings(df.repartition(tasks, "seq")),
+                                     "arrival_ts", 15, 3, tasks)
 
 
 SLIDING_ARRIVAL_TIME_MIN_SQL = f"""WITH {READINGS_CTE}, b AS (
