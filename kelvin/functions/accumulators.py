@@ -77,10 +77,13 @@ def _fold(batches: Iterator[pa.RecordBatch], keys: int, start, take, finish,
             continue
         arrays = {name: batch.column(i).to_numpy(zero_copy_only=False)
                   for i, name in enumerate(batch.schema.names) if i >= keys}
-        for first, end in _groups(batch, keys):
-            name = tuple(batch.column(i)[first].as_py() for i in range(keys))
-            # NaN keys are one group, though NaN is not equal to itself.
-            if held is None or repr(name) != repr(current):
+        groups = _groups(batch, keys)
+        starts = pa.array([first for first, _ in groups])
+        own = zip(*(batch.column(i).take(starts).to_pylist() for i in range(keys)), strict=True)
+        for name, (first, end) in zip(own, groups, strict=True):
+            # Only a batch's first group can go on from the batch before.  NaN keys are one
+            # group, though NaN is not equal to itself.
+            if held is None or first or repr(name) != repr(current):
                 if held is not None:
                     names.append(current)
                     values.append(held[0])
@@ -130,6 +133,26 @@ def merged(partials: DataFrame, keys: list[str], accumulator: Accumulator,
                                                  finish, arrow), schema)
 
 
+def results(values: DataFrame, accumulator: Accumulator) -> DataFrame:
+    """``values`` with the accumulator's result in place of the pickled value of each row."""
+    ship_package(values.sparkSession)
+    keys = [c for c in values.columns if c != STATE]
+    schema = _schema(values, keys, accumulator.returns)
+    arrow = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = zip(*(accumulator.result(pickle.loads(state))
+                              for state in batch.column(len(keys)).to_pylist()), strict=True)
+                columns = [*batch.columns[:len(keys)], *found]
+                yield pa.RecordBatch.from_arrays(
+                    [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
+                     for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    return values.select(*keys, STATE).mapInArrow(convert, schema)
+
+
 def accumulate(df: DataFrame, keys: list[str], accumulator: Accumulator) -> DataFrame:
     """``keys`` and the accumulator's result for every group of ``df``.
 
@@ -151,13 +174,12 @@ class MeanTemperature(Accumulator):
         return 0, 0, 0
 
     def add(self, value: tuple, rows: dict[str, np.ndarray]) -> tuple:
-        temperatures = rows["temperature"].astype(float)
-        real = temperatures[~np.isnan(temperatures)]
-        billionths = sum(round(t * 10 ** 9) for t in real.tolist())
-        return self.merge(value, (len(temperatures), len(real), billionths))
+        temperatures = rows["temperature"].astype(float).tolist()
+        real = [round(t * 10 ** 9) for t in temperatures if t == t]  # NaN is not equal to itself
+        return self.merge(value, (len(temperatures), len(real), sum(real)))
 
     def merge(self, left: tuple, right: tuple) -> tuple:
-        return tuple(a + b for a, b in zip(left, right, strict=True))
+        return left[0] + right[0], left[1] + right[1], left[2] + right[2]
 
     def result(self, value: tuple) -> tuple:
         rows, real, billionths = value

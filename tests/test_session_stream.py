@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime
 import os
+import pickle
 import random
 
 from pyspark.sql import functions as F
 
+from kelvin.functions.accumulators import Accumulator
 from kelvin.plans import session_stream
 from kelvin.sources.tables import READINGS_SCHEMA
+from kelvin.streaming import corrected_sessions
 
 GAP, DELAY, ALLOWED, EVERY = 5, 3, 40, 200
 START = 1_748_822_400
@@ -81,3 +84,34 @@ def test_sessions_are_corrected_over_two_runs(spark, scratch):
     assert sum(not c[1] for c in changes) > 10 and late
     assert sorted(got, key=repr) == changes
     assert {r.seq for r in session_stream.late_session_readings(spark, run).collect()} == late
+
+
+class Count(Accumulator):
+    """The number of readings, for sessions that never need merging."""
+
+    returns = "cnt long"
+
+    def create(self):
+        return 0
+
+    def add(self, value, rows):
+        return value + len(rows["temperature"])
+
+    def merge(self, left, right):
+        raise AssertionError("merged a session that touches no other")
+
+    def result(self, value):
+        return (value,)
+
+
+def test_sessions_that_touch_no_other_are_not_merged(spark):
+    readings = spark.createDataFrame(
+        [(i, "a", 100 * (i // 2) + i % 2, 1.0) for i in range(20)],
+        "seq long, id string, timestamp long, temperature double").coalesce(1)
+    before = spark.createDataFrame([("a", 5000, 5003, pickle.dumps(4))],
+                                   corrected_sessions.SESSIONS)
+    changes, after = corrected_sessions.correct(readings, before, GAP, Count())
+    fresh = {(100 * i, 100 * i + 1) for i in range(10)}
+    assert {tuple(r) for r in changes.collect()} == {(True, "a", *f, 2) for f in fresh}
+    assert {(r.first, r.last) for r in after.select("first", "last").collect()} == {
+        *fresh, (5000, 5003)}
