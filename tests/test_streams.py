@@ -83,6 +83,14 @@ def test_transactional_insert_replay(spark, sf001, scratch):
     assert out.count() == reports.dedup_redeliveries(spark, sf001).count()
 
 
+def test_transactional_insert_into_a_folder_given_as_an_address(spark, scratch):
+    at = datetime.datetime(2025, 6, 2, tzinfo=datetime.timezone.utc)
+    rows = [(1, "a", 10, 1.5, at), (2, "b", 11, None, at), (2, "b", 11, None, at)]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{scratch}/sensor_readings.parquet")
+    out = streams.readings_transactional_insert(spark, scratch, run=f"file://{scratch}/run")
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 10, 1.5), (2, "b", 11, None)]
+
+
 def test_hourly_files_hold_the_lines(spark, sf001, scratch):
     run = os.path.join(scratch, "files")
     rows = streams.readings_to_hourly_files(spark, sf001, run=run)
